@@ -32,7 +32,7 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
-def _try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -69,7 +69,7 @@ def replace_snapshot(
 
 def current_run(spark: SparkSession, table_path: str) -> str | None:
     """The last committed run id of a snapshot table (one small read)."""
-    commits = _try_read(spark, f"{table_path}/{_COMMITS}", _COMMIT_SCHEMA)
+    commits = try_read(spark, f"{table_path}/{_COMMITS}", _COMMIT_SCHEMA)
     if commits is None:
         return None
     last = (
@@ -107,7 +107,7 @@ def read_appended(
     table as it stood before its own batch.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.StringType())])
-    df = _try_read(spark, table_path, full)
+    df = try_read(spark, table_path, full)
     if df is None:
         return spark.createDataFrame([], schema)
     if exclude_batch is not None:
