@@ -9,6 +9,7 @@ same annotation serves batch runs, streams and data-quality reports.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +48,54 @@ def mark_versions(raw: DataFrame, key: str) -> DataFrame:
     )
 
 
+def wall_clock_micros(col: str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, read from its
+    calendar fields so that no time-zone conversion can create ties."""
+    ts = F.col(col)
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return days * 86_400_000_000 + clock * 1_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def first_versions(raw: DataFrame, key: str) -> DataFrame:
+    """The original version of every key, as one aggregate per key.
+
+    Per key, the minimum of ``(created_at, other columns)`` is the earliest
+    version and the maximum of ``(-created_at, other columns)`` is the last
+    of the versions sharing that earliest time; they agree exactly when the
+    earliest version is unique, which is when the key has an original. Both
+    are combined map-side, so exact re-deliveries and keys delivered many
+    times shrink before the shuffle, and one shuffle on the key replaces a
+    distinct followed by a window. Equals ``mark_versions`` restricted to
+    originals.
+    """
+    cols = [c for c in raw.columns if c not in (key, "created_at")]
+    first = F.min(F.struct(F.col("created_at").alias("_at"), *cols)).alias("_first")
+    twin = F.max(F.struct((-wall_clock_micros("created_at")).alias("_neg"), *cols)).alias("_twin")
+    per_key = raw.where(F.col("created_at").isNotNull()).groupBy(key).agg(first, twin)
+    unique = reduce(
+        lambda a, b: a & b,
+        [F.col(f"_first.{c}").eqNullSafe(F.col(f"_twin.{c}")) for c in cols],
+        F.lit(True),
+    )
+    return per_key.where(unique).select(
+        *[
+            F.col("_first._at").alias(c) if c == "created_at"
+            else F.col(key) if c == key
+            else F.col(f"_first.{c}").alias(c)
+            for c in raw.columns
+        ]
+    )
+
+
 def conform_customers(raw_customers: DataFrame) -> DataFrame:
     """Customers with their dimension key, status and rule breaks.
 
     Rules, in reason order: ``too_long`` (name 255; gender 50; country, city
     and channel 100 characters) and ``age_under_18`` (a NULL age passes).
-    Accepted rows get ``customer_status = 'ACTIVE'`` and a dense
-    ``customer_sk`` 1..n ordered by customer id; rejected rows get NULLs.
+    Accepted rows get ``customer_status = 'ACTIVE'``, rejected rows NULL;
+    ``with_customer_keys`` adds the dimension key where it is published.
     """
     base = raw_customers.select(
         norm_id("customer_id").alias("customer_id"),
@@ -66,15 +108,25 @@ def conform_customers(raw_customers: DataFrame) -> DataFrame:
             ("age_under_18", F.col("age") < 18),
         ],
     )
+    return annotated.withColumn(
+        "customer_status", F.when(F.col("accepted"), F.lit("ACTIVE"))
+    ).select(
+        "customer_id", "full_name", "gender", "age", "country", "city", "signup_date",
+        "acquisition_channel", "customer_status", "accepted", "reasons",
+    )
+
+
+def with_customer_keys(conformed_customers: DataFrame) -> DataFrame:
+    """Add the dimension key: accepted customers get distinct ``customer_sk``
+    1..n ordered by customer id, rejected ones NULL."""
     accepted = assign_surrogate_keys(
-        annotated.where("accepted"), ["customer_id"], "customer_sk"
-    ).withColumn("customer_status", F.lit("ACTIVE"))
-    rejected = annotated.where("NOT accepted").withColumns(
-        {"customer_sk": F.lit(None).cast("bigint"), "customer_status": F.lit(None).cast("string")}
-    )
-    cols = [
-        "customer_id", "customer_sk", "full_name", "gender", "age", "country", "city",
-        "signup_date", "acquisition_channel", "customer_status", "accepted", "reasons",
+        conformed_customers.where("accepted"), ["customer_id"], "customer_sk"
+    )
+    rejected = conformed_customers.where("NOT accepted").withColumn(
+        "customer_sk", F.lit(None).cast("bigint")
+    )
+    cols = ["customer_id", "customer_sk"] + [
+        c for c in conformed_customers.columns if c != "customer_id"
     ]
     return accepted.select(cols).unionByName(rejected.select(cols))
 
@@ -161,6 +213,50 @@ def conform_tickets(raw_tickets: DataFrame) -> DataFrame:
     )
 
 
+def accepted_customers(raw_customers: DataFrame) -> DataFrame:
+    """Accepted customers, as ``accepted_rows(conform_customers(...))``."""
+    return accepted_rows(conform_customers(raw_customers))
+
+
+def accepted_transactions(raw_transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Accepted payments without annotating the rejected ones: the original
+    version of each id that names a known customer, has a date inside the
+    calendar, no negative amount and no over-long text."""
+    known = known_customer_ids(dimension)
+    date = F.col("transaction_date")
+    rows = first_versions(raw_transactions, "transaction_id").withColumn(
+        "customer_id", norm_id("customer_id")
+    )
+    kept = rows.join(known, rows["customer_id"] == known["_known_id"], "left_semi").where(
+        date.between(F.lit(CALENDAR_FIRST_DAY), F.lit(CALENDAR_LAST_DAY))
+        & F.coalesce(F.col("amount") >= 0, F.lit(True))
+        & ~too_long(LENGTH_LIMITS["raw_transactions"])
+    )
+    return kept.select(
+        "transaction_id", "customer_id", "transaction_date",
+        month_of("transaction_date").alias("month"), "amount", "payment_status",
+        "subscription_type", "created_at",
+    )
+
+
+def accepted_activity(raw_activity: DataFrame) -> DataFrame:
+    """Accepted sessions: the original version of each id, feature text within limits."""
+    rows = first_versions(raw_activity, "activity_id").withColumn("customer_id", norm_id("customer_id"))
+    return rows.where(~too_long(LENGTH_LIMITS["raw_customer_activity"])).select(
+        "activity_id", "customer_id", "activity_date", "session_duration_minutes",
+        "login_count", "feature_used", "created_at",
+    )
+
+
+def accepted_tickets(raw_tickets: DataFrame) -> DataFrame:
+    """Accepted tickets: the original version of each id, texts within limits."""
+    rows = first_versions(raw_tickets, "ticket_id").withColumn("customer_id", norm_id("customer_id"))
+    return rows.where(~too_long(LENGTH_LIMITS["raw_support_tickets"])).select(
+        "ticket_id", "customer_id", "ticket_date", "issue_category", "priority_level",
+        "resolution_status", "resolution_hours", "created_at",
+    )
+
+
 def accepted_rows(annotated: DataFrame) -> DataFrame:
     return annotated.where("accepted").drop("accepted", "reasons")
 

@@ -60,14 +60,12 @@ def feature_table(
 ) -> DataFrame:
     """The feature store row of every summarized customer.
 
-    Counts are narrowed to int, the score and band are added, ``feature_id``
-    is a dense id ordered by customer and ``feature_generated_at`` is the run
-    time.
+    Counts are narrowed to int, the score and band are added and
+    ``feature_generated_at`` is the run time. ``with_feature_ids`` adds the
+    row id where the table is published.
     """
     banded = risk_band(churn_score(summary, config.weights), config.cutoffs)
-    with_ids = assign_surrogate_keys(banded, ["customer_id"], "feature_id")
-    return with_ids.select(
-        "feature_id",
+    return banded.select(
         "customer_id",
         "inactivity_days",
         "avg_monthly_spend",
@@ -80,6 +78,12 @@ def feature_table(
     )
 
 
+def with_feature_ids(features: DataFrame) -> DataFrame:
+    """Prefix the feature rows with a dense ``feature_id`` ordered by customer."""
+    with_ids = assign_surrogate_keys(features, ["customer_id"], "feature_id")
+    return with_ids.select("feature_id", *features.columns)
+
+
 def revenue_at_risk(features: DataFrame, cap: int = 100) -> DataFrame:
     """``customer_id, predicted_churn_probability, estimated_monthly_revenue_loss``.
 

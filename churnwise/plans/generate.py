@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import DEFAULT_AS_OF
 from churnwise.operators import generate as gen
-from churnwise.plans.nightly import conform_feeds
+from churnwise.operators import conform as cf
 from churnwise.sources.feeds import load_feeds
 
 
@@ -20,5 +20,6 @@ def generate_facts(spark: SparkSession, feeds_dir: str, seed: int = 0) -> DataFr
 def inject_cohort(spark: SparkSession, feeds_dir: str, seed: int = 0) -> DataFrame:
     """Stress rows for the dormant and ticket-flood cohorts of the accepted
     customers (cohorts by dimension key)."""
-    dimension = conform_feeds(load_feeds(spark, feeds_dir)).dimension
+    customers = cf.conform_customers(load_feeds(spark, feeds_dir).customers)
+    dimension = cf.accepted_rows(cf.with_customer_keys(customers))
     return gen.inject_cohort(dimension, DEFAULT_AS_OF, seed).union()

@@ -66,7 +66,7 @@ def conform_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     warehouse = warehouse_for(spark, feeds_dir)
     load_id = load_id_for(feeds_dir)
     annotated = store.replace_snapshot(
-        cf.conform_customers(load_feeds(spark, feeds_dir).customers),
+        cf.with_customer_keys(cf.conform_customers(load_feeds(spark, feeds_dir).customers)),
         f"{warehouse}/conformed/customers",
         load_id,
     )

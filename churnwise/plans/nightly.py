@@ -36,37 +36,48 @@ from churnwise.sources.schemas import INTERVENTIONS
 
 @dataclass(frozen=True)
 class Conformed:
-    """Annotated landed rows (``accepted``, ``reasons``) of the four feeds."""
+    """The four feeds after conformance, as lazy plans.
+
+    ``customers``, ``transactions``, ``activity`` and ``tickets`` hold every
+    distinct landed row annotated with ``accepted`` and ``reasons`` (for
+    quarantine and reports); ``dimension``, ``payments``, ``sessions`` and
+    ``support`` hold only the accepted rows, planned without annotating the
+    rejected ones (one shuffle per feed fewer).
+    """
 
     customers: DataFrame
     transactions: DataFrame
     activity: DataFrame
     tickets: DataFrame
-
-    @property
-    def dimension(self) -> DataFrame:
-        return cf.accepted_rows(self.customers)
-
-    @property
-    def payments(self) -> DataFrame:
-        return cf.accepted_rows(self.transactions)
-
-    @property
-    def sessions(self) -> DataFrame:
-        return cf.accepted_rows(self.activity)
-
-    @property
-    def support(self) -> DataFrame:
-        return cf.accepted_rows(self.tickets)
+    dimension: DataFrame
+    payments: DataFrame
+    sessions: DataFrame
+    support: DataFrame
 
 
 def conform_feeds(feeds: Feeds) -> Conformed:
     customers = cf.conform_customers(feeds.customers)
+    dimension = cf.accepted_rows(customers)
     return Conformed(
         customers=customers,
-        transactions=cf.conform_transactions(feeds.transactions, cf.accepted_rows(customers)),
+        transactions=cf.conform_transactions(feeds.transactions, dimension),
         activity=cf.conform_activity(feeds.activity),
         tickets=cf.conform_tickets(feeds.tickets),
+        dimension=dimension,
+        payments=cf.accepted_transactions(feeds.transactions, dimension),
+        sessions=cf.accepted_activity(feeds.activity),
+        support=cf.accepted_tickets(feeds.tickets),
+    )
+
+
+def _from_annotated(customers: DataFrame, transactions: DataFrame, activity: DataFrame,
+                    tickets: DataFrame) -> Conformed:
+    return Conformed(
+        customers, transactions, activity, tickets,
+        dimension=cf.accepted_rows(customers),
+        payments=cf.accepted_rows(transactions),
+        sessions=cf.accepted_rows(activity),
+        support=cf.accepted_rows(tickets),
     )
 
 
@@ -82,7 +93,8 @@ def nightly_features(
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     config: RetentionConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """The feature table of a nightly run, as a lazy plan."""
+    """The feature table of a nightly run, as a lazy plan (without the
+    ``feature_id`` that only the published snapshot carries)."""
     return scoring.feature_table(summary_from(conform_feeds(feeds), as_of), run_ts, config)
 
 
@@ -110,9 +122,11 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
     written = {}
     for name in ("customers", "transactions", "activity", "tickets"):
         annotated = getattr(conformed, name)
+        if name == "customers":
+            annotated = cf.with_customer_keys(annotated)
         written[name] = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
         store.append_once(cf.rejected_rows(written[name]), f"{warehouse}/quarantine/{name}", load_id)
-    landed = Conformed(**written)
+    landed = _from_annotated(**written)
     store.replace_snapshot(landed.dimension, f"{warehouse}/dim_customers", load_id)
     store.write_monthly(
         landed.payments.drop("month"), f"{warehouse}/fact_transactions", "transaction_date"
@@ -147,7 +161,7 @@ def run_nightly(
         summary_from(landed, as_of), f"{warehouse}/mv_customer_risk_summary", run_id
     )
     features = store.replace_snapshot(
-        scoring.feature_table(summary, run_ts, config),
+        scoring.with_feature_ids(scoring.feature_table(summary, run_ts, config)),
         f"{warehouse}/customer_churn_features",
         run_id,
         validate=lambda df: assert_in_range(df, "churn_risk_score", 0, 100),

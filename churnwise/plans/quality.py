@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import changes as ch
+from churnwise.operators import conform as cf
 from churnwise.operators import quality as qa
 from churnwise.operators import scoring
 from churnwise.plans.changes import LOADER, landing_audit_rows
@@ -28,7 +29,8 @@ def audit_log_rows(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
     plus the applied changes) and the dimension after the changes."""
     dimension = conform_feeds(feeds).dimension
     outcomes = ch.change_outcomes(dimension, feeds.changes)
-    audit = landing_audit_rows(dimension, LOADER, DEFAULT_RUN_TS).unionByName(
+    keyed = cf.accepted_rows(cf.with_customer_keys(cf.conform_customers(feeds.customers)))
+    audit = landing_audit_rows(keyed, LOADER, DEFAULT_RUN_TS).unionByName(
         ch.audit_changes(outcomes)
     )
     return audit, ch.apply_customer_changes(dimension, outcomes)

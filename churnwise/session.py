@@ -15,7 +15,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "churnwise.warehouse.dir"
+WAREHOUSE_CONF = "spark.churnwise.warehouse.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -32,7 +32,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("churnwise.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.churnwise.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
