@@ -222,7 +222,8 @@ def accepted_transactions(raw_transactions: DataFrame, dimension: DataFrame) ->
     """Accepted payments without annotating the rejected ones: the original
     version of each id that names a known customer, has a date inside the
     calendar, no negative amount and no over-long text."""
-    known = known_customer_ids(dimension)
+    # A semi-join never multiplies rows, so the ids need no distinct.
+    known = dimension.select(norm_id("customer_id").alias("_known_id"))
     date = F.col("transaction_date")
     rows = first_versions(raw_transactions, "transaction_id").withColumn(
         "customer_id", norm_id("customer_id")

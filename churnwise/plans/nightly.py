@@ -34,9 +34,8 @@ from churnwise.sources.feeds import Feeds, load_feeds
 from churnwise.sources.schemas import INTERVENTIONS
 
 
-@dataclass(frozen=True)
 class Conformed:
-    """The four feeds after conformance, as lazy plans.
+    """The four feeds after conformance, as lazy plans built on first use.
 
     ``customers``, ``transactions``, ``activity`` and ``tickets`` hold every
     distinct landed row annotated with ``accepted`` and ``reasons`` (for
@@ -45,39 +44,52 @@ class Conformed:
     rejected ones (one shuffle per feed fewer).
     """
 
-    customers: DataFrame
-    transactions: DataFrame
-    activity: DataFrame
-    tickets: DataFrame
-    dimension: DataFrame
-    payments: DataFrame
-    sessions: DataFrame
-    support: DataFrame
+    def __init__(self, build: dict) -> None:
+        self._build, self._built = build, {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._build[name]()
+        return self._built[name]
+
+    customers = property(lambda self: self._get("customers"))
+    transactions = property(lambda self: self._get("transactions"))
+    activity = property(lambda self: self._get("activity"))
+    tickets = property(lambda self: self._get("tickets"))
+    dimension = property(lambda self: self._get("dimension"))
+    payments = property(lambda self: self._get("payments"))
+    sessions = property(lambda self: self._get("sessions"))
+    support = property(lambda self: self._get("support"))
 
 
 def conform_feeds(feeds: Feeds) -> Conformed:
-    customers = cf.conform_customers(feeds.customers)
-    dimension = cf.accepted_rows(customers)
-    return Conformed(
-        customers=customers,
-        transactions=cf.conform_transactions(feeds.transactions, dimension),
-        activity=cf.conform_activity(feeds.activity),
-        tickets=cf.conform_tickets(feeds.tickets),
-        dimension=dimension,
-        payments=cf.accepted_transactions(feeds.transactions, dimension),
-        sessions=cf.accepted_activity(feeds.activity),
-        support=cf.accepted_tickets(feeds.tickets),
+    c: Conformed = Conformed({})
+    c._build.update(
+        customers=lambda: cf.conform_customers(feeds.customers),
+        transactions=lambda: cf.conform_transactions(feeds.transactions, c.dimension),
+        activity=lambda: cf.conform_activity(feeds.activity),
+        tickets=lambda: cf.conform_tickets(feeds.tickets),
+        dimension=lambda: cf.accepted_rows(c.customers),
+        payments=lambda: cf.accepted_transactions(feeds.transactions, c.dimension),
+        sessions=lambda: cf.accepted_activity(feeds.activity),
+        support=lambda: cf.accepted_tickets(feeds.tickets),
     )
+    return c
 
 
 def _from_annotated(customers: DataFrame, transactions: DataFrame, activity: DataFrame,
                     tickets: DataFrame) -> Conformed:
     return Conformed(
-        customers, transactions, activity, tickets,
-        dimension=cf.accepted_rows(customers),
-        payments=cf.accepted_rows(transactions),
-        sessions=cf.accepted_rows(activity),
-        support=cf.accepted_rows(tickets),
+        {
+            "customers": lambda: customers,
+            "transactions": lambda: transactions,
+            "activity": lambda: activity,
+            "tickets": lambda: tickets,
+            "dimension": lambda: cf.accepted_rows(customers),
+            "payments": lambda: cf.accepted_rows(transactions),
+            "sessions": lambda: cf.accepted_rows(activity),
+            "support": lambda: cf.accepted_rows(tickets),
+        }
     )
 
 
