@@ -91,7 +91,9 @@ def _conform_fact(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/{name}", load_id)
     accepted = cf.accepted_rows(annotated)
     if name == "transactions":
-        store.write_monthly(accepted.drop("month"), f"{warehouse}/fact_transactions", "transaction_date")
+        store.write_monthly(
+            accepted.drop("month"), f"{warehouse}/fact_transactions", "transaction_date", load_id
+        )
     else:
         table = {"activity": "fact_customer_activity", "tickets": "fact_support_interactions"}[name]
         store.append_once(accepted, f"{warehouse}/{table}", load_id)
@@ -136,7 +138,7 @@ def _stored_payments(spark: SparkSession, feeds_dir: str) -> str:
     return its path."""
     path = f"{warehouse_for(spark, feeds_dir)}/fact_transactions"
     payments = conform_feeds(load_feeds(spark, feeds_dir)).payments
-    store.write_monthly(payments.drop("month"), path, "transaction_date")
+    store.write_monthly(payments.drop("month"), path, "transaction_date", load_id_for(feeds_dir))
     return path
 
 
@@ -221,4 +223,4 @@ def append_rows_once(spark: SparkSession, feeds_dir: str) -> DataFrame:
     rows = support_escalations(conform_feeds(load_feeds(spark, feeds_dir)).support)
     for _ in range(2):
         store.append_once(rows, table, batch)
-    return spark.read.parquet(table).where(F.col("batch_id") == batch).drop("batch_id")
+    return store.read_appended(spark, table, rows.schema, batch_prefix=batch)

@@ -141,7 +141,7 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
     landed = _from_annotated(**written)
     store.replace_snapshot(landed.dimension, f"{warehouse}/dim_customers", load_id)
     store.write_monthly(
-        landed.payments.drop("month"), f"{warehouse}/fact_transactions", "transaction_date"
+        landed.payments.drop("month"), f"{warehouse}/fact_transactions", "transaction_date", load_id
     )
     store.append_once(landed.sessions, f"{warehouse}/fact_customer_activity", load_id)
     store.append_once(landed.support, f"{warehouse}/fact_support_interactions", load_id)
@@ -281,19 +281,16 @@ def export_report_csvs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the summary, at-risk list and queue as CSV under the
     warehouse's ``exports`` folder; returns the summary file's rows."""
     feeds = load_feeds(spark, feeds_dir)
+    warehouse = warehouse_for(spark, feeds_dir)
     features = store.replace_snapshot(
-        nightly_features(feeds), f"{warehouse_for(spark, feeds_dir)}/exports/_features",
-        load_id_for(feeds_dir),
+        nightly_features(feeds), f"{warehouse}/exports/_features", load_id_for(feeds_dir)
     )
-    out = f"{warehouse_for(spark, feeds_dir)}/exports"
+    out = f"{warehouse}/exports"
     summary = rp.dashboard_csv_rows(rp.executive_dashboard(features))
     store.export_csv(summary.orderBy("risk_level"), f"{out}/executive_summary")
     store.export_csv(rp.at_risk_customers(features).orderBy("position"), f"{out}/at_risk_customers")
     store.export_csv(rp.intervention_queue(feeds.queue).orderBy("position"), f"{out}/intervention_queue")
-    return spark.read.option("header", True).schema(
-        "risk_level string, customers string, avg_score string, monthly_exposure string, "
-        "annual_exposure string"
-    ).csv(f"{out}/executive_summary")
+    return summary
 
 
 __all__ = [

@@ -4,32 +4,49 @@ monthly payment store.
 Parquet folders have no transactions, so each table kind gets a write
 pattern that keeps reruns harmless and readers consistent:
 
-* snapshots are written whole into a new ``run_id=`` folder, checked, and
+* a snapshot write goes to a fresh ``version=`` folder, is checked, and
   only then recorded in the table's ``_commits`` log; readers open the last
-  committed run, never a half-written one;
-* appends go to one ``batch_id=`` partition per batch through dynamic
-  partition overwrite, so a retried batch replaces itself instead of adding
-  rows;
+  committed version, so they never see a half-written table, and a reader
+  still holding an older version keeps working because no file it lists is
+  ever rewritten;
+* an append writes one ``batch_id=`` partition and records the batch in the
+  table's ``_batches`` log; a batch already recorded is skipped, a batch that
+  failed part-way is replaced on retry (dynamic partition overwrite), and
+  readers only see recorded batches;
 * payments are stored by ``month=`` partition, so a date-range read lists
-  only the months it overlaps.
+  only the months it overlaps; each load is recorded and loads once.
+
+The logs hold one small row per write, so they grow with the number of
+runs and batches, never with the data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from churnwise.functions import month_of
 
-_COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampNTZType())]
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
 )
+_BATCH_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.StringType()), T.StructField("committed_at", T.TimestampNTZType())]
+)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -48,47 +65,61 @@ def replace_snapshot(
     run_id: str,
     validate: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as run ``run_id`` of a snapshot table and publish it.
+    """Write ``df`` as the new current version of a snapshot table.
 
     ``validate`` sees the written rows before they are published and raises
-    to stop the run; the previous snapshot then stays current. Returns the
+    to stop the run; the previous version then stays current. Returns the
     written rows, read back (lineage cut at the write).
     """
     spark = df.sparkSession
-    target = f"{table_path}/run_id={run_id}"
-    df.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target)
+    version = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    target = f"{table_path}/version={version}"
+    df.write.mode("errorifexists").parquet(target)
+    written = spark.read.schema(df.schema).parquet(target)
     if validate is not None:
         validate(written)
-    commit = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
-    )
-    commit.write.mode("append").parquet(f"{table_path}/{_COMMITS}")
+    commit = spark.createDataFrame([(run_id, version, _now())], _COMMIT_SCHEMA)
+    commit.write.mode("append").parquet(f"{table_path}/_commits")
     return written
 
 
-def current_run(spark: SparkSession, table_path: str) -> str | None:
-    """The last committed run id of a snapshot table (one small read)."""
-    commits = try_read(spark, f"{table_path}/{_COMMITS}", _COMMIT_SCHEMA)
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """The last committed version of a snapshot table (one small read)."""
+    commits = try_read(spark, f"{table_path}/_commits", _COMMIT_SCHEMA)
     if commits is None:
         return None
-    last = (
-        commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
-        .first()
-    )
-    return None if last is None else last["run_id"]
+    last = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+    return None if last is None else last["version"]
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    run_id = current_run(spark, table_path)
-    if run_id is None:
+    version = current_version(spark, table_path)
+    if version is None:
         raise FileNotFoundError(f"no committed snapshot under {table_path}")
-    return spark.read.parquet(f"{table_path}/run_id={run_id}")
+    return spark.read.parquet(f"{table_path}/version={version}")
+
 
+def _committed(spark: SparkSession, log_path: str) -> DataFrame | None:
+    return try_read(spark, log_path, _BATCH_SCHEMA)
 
-def append_once(df: DataFrame, table_path: str, batch_id: str) -> None:
-    """Append ``df`` as batch ``batch_id``; writing the same batch again
-    replaces it, so a retry adds nothing."""
+
+def is_committed(spark: SparkSession, log_path: str, batch_id: str) -> bool:
+    log = _committed(spark, log_path)
+    return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def _commit(spark: SparkSession, log_path: str, batch_id: str) -> None:
+    spark.createDataFrame([(batch_id, _now())], _BATCH_SCHEMA).write.mode("append").parquet(log_path)
+
+
+def append_once(df: DataFrame, table_path: str, batch_id: str) -> bool:
+    """Append ``df`` as batch ``batch_id`` unless that batch is already
+    recorded; returns whether it wrote. A retry after a failed attempt
+    replaces the partial batch."""
+    spark = df.sparkSession
+    log = f"{table_path}/_batches"
+    if is_committed(spark, log, batch_id):
+        return False
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -96,33 +127,50 @@ def append_once(df: DataFrame, table_path: str, batch_id: str) -> None:
         .partitionBy("batch_id")
         .parquet(table_path)
     )
+    _commit(spark, log, batch_id)
+    return True
 
 
 def read_appended(
-    spark: SparkSession, table_path: str, schema: T.StructType, exclude_batch: str | None = None
+    spark: SparkSession,
+    table_path: str,
+    schema: T.StructType,
+    exclude_batch: str | None = None,
+    batch_prefix: str | None = None,
 ) -> DataFrame:
-    """All batches of an append-only table (empty if none), without ``batch_id``.
+    """The recorded batches of an append-only table (empty if none), without
+    ``batch_id``.
 
     ``exclude_batch`` leaves out one batch, so a job can compare against the
-    table as it stood before its own batch.
+    table as it stood before its own batch; ``batch_prefix`` keeps only the
+    batches of one writer.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.StringType())])
     df = try_read(spark, table_path, full)
-    if df is None:
+    log = _committed(spark, f"{table_path}/_batches")
+    if df is None or log is None:
         return spark.createDataFrame([], schema)
+    df = df.join(log.select("batch_id"), "batch_id", "left_semi")
     if exclude_batch is not None:
         df = df.where(F.col("batch_id") != exclude_batch)
+    if batch_prefix is not None:
+        df = df.where(F.col("batch_id").startswith(batch_prefix))
     return df.drop("batch_id")
 
 
-def write_monthly(df: DataFrame, table_path: str, date_col: str) -> None:
-    """Store rows by the month of ``date_col`` (``month=YYYY-MM-01``); a
-    rerun replaces the months it writes, never doubles them. Callers reject
-    dates outside the store's calendar first.
+def write_monthly(df: DataFrame, table_path: str, date_col: str, load_id: str) -> bool:
+    """Store rows by the month of ``date_col`` (``month=YYYY-MM-01``).
 
-    The rebalance hint clusters rows by month, so each task writes few
-    files, while adaptive execution splits a month too large for one task.
+    A load already recorded is skipped; a new load replaces the months it
+    holds (it carries their full history), so no month is ever doubled.
+    Callers reject dates outside the store's calendar first. The rebalance
+    hint clusters rows by month, so each task writes few files, while
+    adaptive execution splits a month too large for one task.
     """
+    spark = df.sparkSession
+    log = f"{table_path}/_loads"
+    if is_committed(spark, log, load_id):
+        return False
     (
         df.withColumn("month", month_of(date_col))
         .hint("rebalance", "month")
@@ -131,6 +179,8 @@ def write_monthly(df: DataFrame, table_path: str, date_col: str) -> None:
         .partitionBy("month")
         .parquet(table_path)
     )
+    _commit(spark, log, load_id)
+    return True
 
 
 def scan_date_range(
@@ -161,4 +211,3 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
-
