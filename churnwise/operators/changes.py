@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions import norm_id
 from churnwise.sources.schemas import CUSTOMER_ATTRIBUTES
+from churnwise.session import materialize
 
 APPLIED, MISSING_KEY, KEY_CONFLICT = "applied", "missing_key", "key_conflict"
 DIMENSION_COLUMNS = ("customer_id", *CUSTOMER_ATTRIBUTES)
@@ -67,7 +68,7 @@ def _linked_components(moves: DataFrame) -> DataFrame:
     join per step, checkpointing each step to keep the plan short."""
     edges = moves.select(F.col("_old").alias("a"), F.col("_new").alias("b"))
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges)
     labels = edges.select(F.col("a").alias("key")).distinct().withColumn("component", F.col("key"))
     while True:
         spread = (
@@ -75,10 +76,9 @@ def _linked_components(moves: DataFrame) -> DataFrame:
             .groupBy(F.col("a").alias("key"))
             .agg(F.min("component").alias("via"))
         )
-        updated = (
+        updated = materialize(
             labels.join(spread, "key", "left")
             .select("key", F.least("component", F.coalesce("via", "component")).alias("component"))
-            .checkpoint(eager=True)
         )
         changed = (
             updated.join(labels.withColumnRenamed("component", "before"), "key")
@@ -119,41 +119,51 @@ _OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def _replay_component(changes: pd.DataFrame, present: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's changes in seq order against its keys."""
-    exists = {k: True for k in present["customer_id"]}
-    out = []
-    for row in changes.sort_values("seq").itertuples(index=False):
-        op, old, new = row.op, row.old_key, row.new_key
-        if op == "INSERT":
-            if new is None:
-                result = MISSING_KEY
-            elif exists.get(new, False):
-                result = KEY_CONFLICT
+def component_replayer():
+    """The grouped-pandas function that replays one component's changes in
+    seq order against its keys.
+
+    It is built inside this factory so that Spark ships it to the Python
+    workers by value: executors need pandas, not this package.
+    """
+    applied, missing, conflict = APPLIED, MISSING_KEY, KEY_CONFLICT
+
+    def replay(changes: pd.DataFrame, present: pd.DataFrame) -> pd.DataFrame:
+        exists = {k: True for k in present["customer_id"]}
+        out = []
+        for row in changes.sort_values("seq").itertuples(index=False):
+            op, old, new = row.op, row.old_key, row.new_key
+            if op == "INSERT":
+                if new is None:
+                    result = missing
+                elif exists.get(new, False):
+                    result = conflict
+                else:
+                    result, exists[new] = applied, True
+            elif op in ("UPDATE", "DELETE"):
+                if old is None or not exists.get(old, False):
+                    result = missing
+                elif op == "DELETE":
+                    result, exists[old] = applied, False
+                elif new is None:
+                    result = missing
+                elif new != old and exists.get(new, False):
+                    result = conflict
+                else:
+                    exists[old] = False
+                    result, exists[new] = applied, True
             else:
-                result, exists[new] = APPLIED, True
-        elif op in ("UPDATE", "DELETE"):
-            if old is None or not exists.get(old, False):
-                result = MISSING_KEY
-            elif op == "DELETE":
-                result, exists[old] = APPLIED, False
-            elif new is None:
-                result = MISSING_KEY
-            elif new != old and exists.get(new, False):
-                result = KEY_CONFLICT
-            else:
-                exists[old] = False
-                result, exists[new] = APPLIED, True
-        else:
-            result = MISSING_KEY
-        out.append((row.seq, result))
-    return pd.DataFrame(out, columns=["seq", "outcome"])
+                result = missing
+            out.append((row.seq, result))
+        return pd.DataFrame(out, columns=["seq", "outcome"])
+
+    return replay
 
 
 def change_outcomes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
     """Every distinct change with its ``outcome`` (applied, missing_key or
     key_conflict) and lower-case keys ``_old``/``_new``."""
-    distinct = distinct_changes(changes).checkpoint(eager=True)
+    distinct = materialize(distinct_changes(changes))
     present = dimension.select(norm_id("customer_id").alias("customer_id")).distinct()
     moves = distinct.where(_moves_key())
     if moves.limit(1).count() == 0:
@@ -177,7 +187,7 @@ def change_outcomes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .groupBy("_component")
         .cogroup(linked_present.groupBy("_component"))
-        .applyInPandas(lambda c, p: _replay_component(c, p), schema=_OUTCOME_SCHEMA)
+        .applyInPandas(component_replayer(), schema=_OUTCOME_SCHEMA)
     )
     outcomes = _window_outcomes(simple, present).unionByName(replayed)
     return distinct.join(outcomes, "seq")

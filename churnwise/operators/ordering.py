@@ -2,7 +2,7 @@
 
 A window with an ORDER BY but no PARTITION BY runs in a single task. Here the
 rows are range-partitioned on the sort key instead (contiguous slices of the
-order, balanced by sampling), frozen with a reliable checkpoint so the
+order, balanced by sampling), written once to the checkpoint folder so the
 sampled bounds cannot change between the two passes, counted per slice, and
 numbered within each slice; a table with one row per slice (bounded by the
 partition count) gives every slice its starting offset.
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import materialize
+
 
 def global_position(
     df: DataFrame,
@@ -27,10 +29,8 @@ def global_position(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (
-        df.repartitionByRange(max(n, 1), *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
+    sliced = materialize(
+        df.repartitionByRange(max(n, 1), *order_by).withColumn("_slice", F.spark_partition_id())
     )
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
     offsets = sizes.select(

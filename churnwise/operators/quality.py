@@ -17,6 +17,7 @@ from churnwise.config import PRIORITIES, RISK_LEVELS
 from churnwise.functions import norm_id
 from churnwise.operators.calendar import month_calendar
 from churnwise.sources.schemas import FEED_KEYS, LENGTH_LIMITS, NOT_NULL
+from churnwise.session import materialize
 
 
 class QualityCheckFailed(RuntimeError):
@@ -178,7 +179,7 @@ def quality_report(checks: list[DataFrame], strict: bool = False) -> DataFrame:
         "ordinal", "check_id", "passed", "violations", "detail"
     )
     if strict:
-        report = report.checkpoint(eager=True)
+        report = materialize(report)
         failed = report.where("NOT passed").agg(F.min("ordinal")).first()[0]
         if failed is not None:
             raise QualityCheckFailed(f"quality check {failed} failed")

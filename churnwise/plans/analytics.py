@@ -13,6 +13,7 @@ from churnwise.operators import model as ml
 from churnwise.operators.history import month_starts, point_in_time_summary
 from churnwise.plans.nightly import conform_feeds, nightly_features
 from churnwise.sources.feeds import load_feeds
+from churnwise.session import materialize
 
 # The backfill scores the first day of every month of the feeds' span.
 BACKFILL_FIRST = dt.date(2024, 2, 1)
@@ -92,6 +93,6 @@ def label_snapshot_training_set(spark: SparkSession, feeds_dir: str) -> DataFram
 def churn_probability_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Fit the churn model on the label snapshot and score every customer of
     the nightly run with today's signals."""
-    train = label_snapshot_training_set(spark, feeds_dir).checkpoint(eager=True)
+    train = materialize(label_snapshot_training_set(spark, feeds_dir))
     model = ml.fit_churn_model(train)
     return ml.churn_probability(model, nightly_features(load_feeds(spark, feeds_dir)))

@@ -28,7 +28,7 @@ from churnwise.operators import interventions as iv
 from churnwise.operators import reports as rp
 from churnwise.operators import rollups, scoring
 from churnwise.operators.quality import assert_in_range
-from churnwise.session import warehouse_for
+from churnwise.session import materialize, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import Feeds, load_feeds
 from churnwise.sources.schemas import INTERVENTIONS
@@ -77,22 +77,6 @@ def conform_feeds(feeds: Feeds) -> Conformed:
     return c
 
 
-def _from_annotated(customers: DataFrame, transactions: DataFrame, activity: DataFrame,
-                    tickets: DataFrame) -> Conformed:
-    return Conformed(
-        {
-            "customers": lambda: customers,
-            "transactions": lambda: transactions,
-            "activity": lambda: activity,
-            "tickets": lambda: tickets,
-            "dimension": lambda: cf.accepted_rows(customers),
-            "payments": lambda: cf.accepted_rows(transactions),
-            "sessions": lambda: cf.accepted_rows(activity),
-            "support": lambda: cf.accepted_rows(tickets),
-        }
-    )
-
-
 def summary_from(conformed: Conformed, as_of: dt.date) -> DataFrame:
     return rollups.customer_risk_summary(
         conformed.dimension, conformed.sessions, conformed.support, conformed.payments, as_of
@@ -124,28 +108,58 @@ def load_id_for(feeds_dir: str) -> str:
 
 
 def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Conformed:
-    """Write each annotated feed once, then split it into the fact store and
-    quarantine from the written copy (lineage cut, no recomputation).
-
-    Payments go to the monthly store; sessions and tickets are appended as
-    batch ``load_id``; rejected rows of every feed go to quarantine with
-    their reasons. Rewriting the same load replaces, never doubles, it.
+    """Land one delivery: quarantine and fact store from one annotation pass.
+
+    Each feed is annotated once and persisted (memory, spilling to executor
+    disk; a lost executor's part is recomputed from its lineage), then its
+    rejected rows go to quarantine with their reasons and its accepted rows
+    to the warehouse: customers to the dimension snapshot, payments to the
+    monthly store, sessions and tickets as batch ``load_id`` of their fact
+    tables. Landing the same load again adds nothing. Returns the landed
+    rows, read back from the warehouse, so later steps start from the
+    written tables rather than recomputing conformance.
     """
-    written = {}
+    from pyspark import StorageLevel
+
+    tables = {
+        "customers": f"{warehouse}/dim_customers",
+        "transactions": f"{warehouse}/fact_transactions",
+        "activity": f"{warehouse}/fact_customer_activity",
+        "tickets": f"{warehouse}/fact_support_interactions",
+    }
+    accepted = {}
     for name in ("customers", "transactions", "activity", "tickets"):
         annotated = getattr(conformed, name)
         if name == "customers":
             annotated = cf.with_customer_keys(annotated)
-        written[name] = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
-        store.append_once(cf.rejected_rows(written[name]), f"{warehouse}/quarantine/{name}", load_id)
-    landed = _from_annotated(**written)
-    store.replace_snapshot(landed.dimension, f"{warehouse}/dim_customers", load_id)
-    store.write_monthly(
-        landed.payments.drop("month"), f"{warehouse}/fact_transactions", "transaction_date", load_id
+        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
+        store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/{name}", load_id)
+        rows = cf.accepted_rows(annotated)
+        if name == "customers":
+            accepted[name] = store.replace_snapshot(rows, tables[name], load_id)
+        elif name == "transactions":
+            store.write_monthly(rows.drop("month"), tables[name], "transaction_date", load_id)
+            accepted[name] = store.read_appended_month_store(
+                conformed.payments.sparkSession, tables[name], rows.schema
+            )
+        else:
+            store.append_once(rows, tables[name], load_id)
+            accepted[name] = store.read_appended(
+                rows.sparkSession, tables[name], rows.schema, batch_prefix=load_id
+            )
+        annotated.unpersist()
+    return Conformed(
+        {
+            "customers": lambda: conformed.customers,
+            "transactions": lambda: conformed.transactions,
+            "activity": lambda: conformed.activity,
+            "tickets": lambda: conformed.tickets,
+            "dimension": lambda: accepted["customers"],
+            "payments": lambda: accepted["transactions"],
+            "sessions": lambda: accepted["activity"],
+            "support": lambda: accepted["tickets"],
+        }
     )
-    store.append_once(landed.sessions, f"{warehouse}/fact_customer_activity", load_id)
-    store.append_once(landed.support, f"{warehouse}/fact_support_interactions", load_id)
-    return landed
 
 
 def queue_table(warehouse: str) -> str:
@@ -190,7 +204,7 @@ def run_nightly(
     actions = iv.new_interventions(features, queue, run_ts, rules=config.rules)
     # Materialize before appending: evaluated after the append, the
     # anti-join would see the new rows and come out empty.
-    actions = actions.checkpoint(eager=True)
+    actions = materialize(actions)
     store.append_once(actions, queue_table(warehouse), batch)
     return NightlyOutputs(summary, features, revenue, actions)
 

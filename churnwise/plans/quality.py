@@ -18,6 +18,7 @@ from churnwise.plans.changes import LOADER, landing_audit_rows
 from churnwise.plans.nightly import conform_feeds, nightly_features
 from churnwise.config import DEFAULT_RUN_TS
 from churnwise.sources.feeds import Feeds, load_feeds
+from churnwise.session import materialize
 
 # The months the payment feeds span, each of which must hold a payment.
 EXPECTED_FIRST_MONTH = dt.date(2024, 1, 1)
@@ -55,7 +56,7 @@ def all_checks(feeds: Feeds, features: DataFrame) -> list[DataFrame]:
 
 def quality_report(spark: SparkSession, feeds_dir: str, strict: bool = False) -> DataFrame:
     feeds = load_feeds(spark, feeds_dir)
-    features = nightly_features(feeds).checkpoint(eager=True)
+    features = materialize(nightly_features(feeds))
     return qa.quality_report(all_checks(feeds, features), strict=strict)
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.churnwise.warehouse.dir"
 
@@ -66,3 +67,16 @@ def build_session(app_name: str = "churnwise", master: str | None = None) -> Spa
     spark = builder.getOrCreate()
     checkpoint_dir(spark)
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet into the checkpoint folder and read it
+    back, cutting the lineage.
+
+    A reliable ``checkpoint()`` computes its input twice (once to count,
+    once to save); this computes it once. The folder is unique per call.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/churnwise-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -183,6 +183,15 @@ def write_monthly(df: DataFrame, table_path: str, date_col: str, load_id: str) -
     return True
 
 
+def read_appended_month_store(
+    spark: SparkSession, table_path: str, schema: T.StructType
+) -> DataFrame:
+    """Every stored row of a monthly store, with ``month`` as stored."""
+    fields = [f for f in schema.fields if f.name != "month"]
+    full = T.StructType(fields + [T.StructField("month", T.DateType())])
+    return spark.read.schema(full).parquet(table_path).select(*[f.name for f in schema.fields])
+
+
 def scan_date_range(
     spark: SparkSession, table_path: str, schema: T.StructType, date_col: str,
     lo: dt.date, hi: dt.date,

@@ -22,6 +22,7 @@ from churnwise.operators import changes as ch
 from churnwise.sources import store
 from churnwise.sources.schemas import CUSTOMER_CHANGES
 from churnwise.streaming.common import run_to_end, stream_feed
+from churnwise.session import materialize
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -62,7 +63,7 @@ def audit_batch(batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: s
     tag = f"epoch-{epoch}"
     store.append_once(batch, t["changes"], tag)
     received = store.read_appended(spark, t["changes"], CUSTOMER_CHANGES)
-    current = ch.audit_changes(ch.change_outcomes(dimension, received)).checkpoint(eager=True)
+    current = materialize(ch.audit_changes(ch.change_outcomes(dimension, received)))
     logged = net_audit(store.read_appended(spark, t["changelog"], CHANGELOG_SCHEMA, exclude_batch=tag))
     added = current.join(logged, "seq", "left_anti").withColumn("sign", F.lit(1))
     retracted = logged.join(current, "seq", "left_anti").withColumn("sign", F.lit(-1))
@@ -84,7 +85,7 @@ def stream_customer_audit(
 
     ``dimension`` is the customer dimension the changes apply to.
     """
-    dimension = dimension.checkpoint(eager=True)
+    dimension = materialize(dimension)
     changes = stream_feed(spark, feeds_dir, "customer_changes", max_files_per_trigger)
     run_to_end(
         changes,

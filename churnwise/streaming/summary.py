@@ -28,6 +28,7 @@ from churnwise.functions import norm_id
 from churnwise.operators import conform as cf
 from churnwise.sources import store
 from churnwise.streaming.common import run_to_end, stream_feed
+from churnwise.session import materialize
 
 STATE_BUCKETS = 64
 _TAG_SCHEMA = T.StructType([T.StructField("tag", T.StringType())])
@@ -89,14 +90,14 @@ def merge_state(delta: DataFrame, merge: dict[str, Column], paths: dict[str, str
     applied = store.try_read(spark, paths["applied"], _TAG_SCHEMA)
     if applied is not None and applied.where(F.col("tag") == tag).limit(1).count():
         return
-    delta = delta.withColumn("bucket", _bucket()).checkpoint(eager=True)
+    delta = materialize(delta.withColumn("bucket", _bucket()))
     buckets = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
     if buckets:
         full = T.StructType(list(delta.schema.fields))
         old = store.try_read(spark, paths["state"], full)
         rows = delta if old is None else delta.unionByName(old.where(F.col("bucket").isin(buckets)))
         merged = rows.groupBy("customer_id", "bucket").agg(*[e.alias(n) for n, e in merge.items()])
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -119,7 +120,7 @@ def fold_batch(kind: str, batch: DataFrame, epoch: int, dimension: DataFrame, wa
         annotated = cf.conform_tickets(batch)
     else:
         annotated = cf.conform_transactions(batch, dimension)
-    fresh = annotated.join(seen_before, key, "left_anti").checkpoint(eager=True)
+    fresh = materialize(annotated.join(seen_before, key, "left_anti"))
     store.append_once(fresh.select(key).distinct(), paths["seen"], tag)
     accepted = cf.accepted_rows(fresh)
     store.append_once(accepted, paths["facts"], tag)
@@ -186,7 +187,7 @@ def stream_risk_summary(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Drain the three fact streams into the summary state; returns the summary."""
-    dimension = dimension.checkpoint(eager=True)
+    dimension = materialize(dimension)
     for kind, (feed, _) in FEEDS.items():
         run_to_end(
             stream_feed(spark, feeds_dir, feed, max_files_per_trigger),
