@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,35 @@ def headline_kpis(features: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
+def weighted_revenue_at_risk(features: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Per risk band: customers, the probability-weighted monthly loss (sum of
+    estimated losses), the unweighted exposure, and the exact mean churn
+    probability to two places."""
+    joined = features.select("customer_id", "risk_level", "avg_monthly_spend").join(
+        revenue, "customer_id"
+    )
+    return joined.groupBy("risk_level").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("estimated_monthly_revenue_loss").cast("decimal(38,2)").alias("expected_monthly_loss"),
+        F.sum("avg_monthly_spend").cast("decimal(38,2)").alias("monthly_revenue_exposure"),
+        exact_mean("predicted_churn_probability", input_type="decimal(5,2)")
+        .cast("decimal(38,2)")
+        .alias("avg_churn_probability"),
+    )
+
+
+def quarantine_report(annotated: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows per feed and reason; a row with several reasons counts
+    under each of them."""
+    parts = [
+        df.where("NOT accepted").select(F.lit(feed).alias("feed"), F.explode("reasons").alias("reason"))
+        for feed, df in annotated.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("feed", "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
 def dashboard_csv_rows(dashboard: DataFrame) -> DataFrame:
     """The executive summary as text under the export headers; decimals keep
     exactly two places and have no thousands separator."""

@@ -417,3 +417,19 @@ SELECT count(*) AS violations FROM (SELECT DISTINCT * FROM raw_transactions) t
 WHERE t.customer_id IS NULL
    OR lower(t.customer_id) NOT IN (SELECT lower(customer_id) FROM raw_customers)
 """
+
+WEIGHTED_REVENUE_AT_RISK = "WITH " + FEATURES_CTE + """,
+priced AS (
+    SELECT risk_level, score_h, avg_monthly_spend,
+           CAST(avg_monthly_spend * 100 AS HUGEINT) * least(score_h, 10000) AS loss,
+           sign(score_h) * ((2 * abs(score_h) + 100) // 200) AS prob_h
+    FROM features
+)
+SELECT risk_level, count(*) AS customers,
+       sum(CAST(sign(loss) * ((2 * abs(loss) + 10000) // 20000) AS DECIMAL(18,0)) * 0.01)
+           AS expected_monthly_loss,
+       sum(avg_monthly_spend) AS monthly_revenue_exposure,
+       CAST(sign(sum(prob_h)) * ((2 * abs(sum(prob_h)) + count(*)) // (2 * count(*)))
+            AS DECIMAL(18,0)) * 0.01 AS avg_churn_probability
+FROM priced GROUP BY 1
+"""

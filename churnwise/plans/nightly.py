@@ -291,6 +291,23 @@ def support_escalations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return iv.support_escalations(conform_feeds(load_feeds(spark, feeds_dir)).support)
 
 
+def weighted_revenue_at_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    features = _features(spark, feeds_dir)
+    return rp.weighted_revenue_at_risk(features, scoring.revenue_at_risk(features))
+
+
+def quarantine_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    c = conform_feeds(load_feeds(spark, feeds_dir))
+    return rp.quarantine_report(
+        {
+            "raw_customers": c.customers,
+            "raw_transactions": c.transactions,
+            "raw_customer_activity": c.activity,
+            "raw_support_tickets": c.tickets,
+        }
+    )
+
+
 def export_report_csvs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the summary, at-risk list and queue as CSV under the
     warehouse's ``exports`` folder; returns the summary file's rows."""

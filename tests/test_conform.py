@@ -132,3 +132,15 @@ def test_transaction_reasons(spark):
     }
     months = {r["transaction_id"]: r["month"] for r in annotated.collect()}
     assert months["fine"] == dt.date(2024, 1, 1) and months["null_date"] is None
+
+
+def test_quarantine_report_counts_each_reason(spark):
+    from churnwise.plans import nightly
+
+    path = data_dir("odd")
+    report = {(r["feed"], r["reason"]): r["rows"] for r in nightly.quarantine_report(spark, path).collect()}
+    feeds = load_feeds(spark, path)
+    annotated = cf.conform_transactions(feeds.transactions, cf.accepted_customers(feeds.customers))
+    for reason in ("duplicate_key", "unknown_customer", "negative_amount", "date_outside_calendar"):
+        expected = annotated.where(f"array_contains(reasons, '{reason}')").count()
+        assert report.get(("raw_transactions", reason), 0) == expected

@@ -40,6 +40,7 @@ CASES = {
     "backfill_risk_trend": (analytics.backfill_risk_trend, expected_sql.BACKFILL_RISK_TREND),
     "band_migration": (analytics.band_migration, expected_sql.BAND_MIGRATION),
     "score_backtest_by_band": (analytics.score_backtest_by_band, expected_sql.SCORE_BACKTEST_BY_BAND),
+    "weighted_revenue_at_risk": (nightly.weighted_revenue_at_risk, expected_sql.WEIGHTED_REVENUE_AT_RISK),
 }
 
 FOLDERS = ["sf0.01", "odd"]
