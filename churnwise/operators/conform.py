@@ -225,16 +225,14 @@ def accepted_transactions(raw_transactions: DataFrame, dimension: DataFrame) ->
     # A semi-join never multiplies rows, so the ids need no distinct.
     known = dimension.select(norm_id("customer_id").alias("_known_id"))
     date = F.col("transaction_date")
-    rows = first_versions(raw_transactions, "transaction_id").withColumn(
-        "customer_id", norm_id("customer_id")
-    )
-    kept = rows.join(known, rows["customer_id"] == known["_known_id"], "left_semi").where(
+    rows = first_versions(raw_transactions, "transaction_id").where(
         date.between(F.lit(CALENDAR_FIRST_DAY), F.lit(CALENDAR_LAST_DAY))
         & F.coalesce(F.col("amount") >= 0, F.lit(True))
         & ~too_long(LENGTH_LIMITS["raw_transactions"])
     )
+    kept = rows.join(known, norm_id(rows["customer_id"]) == known["_known_id"], "left_semi")
     return kept.select(
-        "transaction_id", "customer_id", "transaction_date",
+        "transaction_id", norm_id("customer_id").alias("customer_id"), "transaction_date",
         month_of("transaction_date").alias("month"), "amount", "payment_status",
         "subscription_type", "created_at",
     )
@@ -242,19 +240,19 @@ def accepted_transactions(raw_transactions: DataFrame, dimension: DataFrame) ->
 
 def accepted_activity(raw_activity: DataFrame) -> DataFrame:
     """Accepted sessions: the original version of each id, feature text within limits."""
-    rows = first_versions(raw_activity, "activity_id").withColumn("customer_id", norm_id("customer_id"))
+    rows = first_versions(raw_activity, "activity_id")
     return rows.where(~too_long(LENGTH_LIMITS["raw_customer_activity"])).select(
-        "activity_id", "customer_id", "activity_date", "session_duration_minutes",
-        "login_count", "feature_used", "created_at",
+        "activity_id", norm_id("customer_id").alias("customer_id"), "activity_date",
+        "session_duration_minutes", "login_count", "feature_used", "created_at",
     )
 
 
 def accepted_tickets(raw_tickets: DataFrame) -> DataFrame:
     """Accepted tickets: the original version of each id, texts within limits."""
-    rows = first_versions(raw_tickets, "ticket_id").withColumn("customer_id", norm_id("customer_id"))
+    rows = first_versions(raw_tickets, "ticket_id")
     return rows.where(~too_long(LENGTH_LIMITS["raw_support_tickets"])).select(
-        "ticket_id", "customer_id", "ticket_date", "issue_category", "priority_level",
-        "resolution_status", "resolution_hours", "created_at",
+        "ticket_id", norm_id("customer_id").alias("customer_id"), "ticket_date", "issue_category",
+        "priority_level", "resolution_status", "resolution_hours", "created_at",
     )
 
 

@@ -64,16 +64,23 @@ def feature_table(
     ``feature_generated_at`` is the run time. ``with_feature_ids`` adds the
     row id where the table is published.
     """
-    banded = risk_band(churn_score(summary, config.weights), config.cutoffs)
-    return banded.select(
+    score = score_expr(config.weights)
+    # One projection: the band is computed from the score expression itself,
+    # which keeps the plan shallow (each extra step re-analyzes it).
+    band = (
+        F.when(score >= dec(config.cutoffs.high, 5, 2), F.lit(HIGH_RISK))
+        .when(score >= dec(config.cutoffs.medium, 5, 2), F.lit(MEDIUM_RISK))
+        .otherwise(F.lit(LOW_RISK))
+    )
+    return summary.select(
         "customer_id",
         "inactivity_days",
         "avg_monthly_spend",
         F.col("failed_payments").cast("int").alias("failed_payments"),
         F.col("support_ticket_count").cast("int").alias("support_ticket_count"),
         "avg_session_duration",
-        "churn_risk_score",
-        "risk_level",
+        score.alias("churn_risk_score"),
+        band.alias("risk_level"),
         F.lit(run_ts).cast("timestamp_ntz").alias("feature_generated_at"),
     )
 
