@@ -77,7 +77,7 @@ def apply_column_defaults(spark: SparkSession, feeds_dir: str) -> DataFrame:
     defaults for the columns they omit (status and load time)."""
     changes = load_feeds(spark, feeds_dir).changes
     inserts = changes.where(F.col("op") == "INSERT").dropDuplicates(["seq"]).select(
-        "seq", F.lower("customer_id").alias("customer_id"), "age"
+        "seq", "customer_id", "age"
     )
     filled = apply_defaults(inserts, dimension_defaults(DEFAULT_RUN_TS))
     return filled.select("seq", "customer_id", "age", "customer_status", "created_at")

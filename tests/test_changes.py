@@ -142,3 +142,16 @@ def test_update_keeps_explicit_nulls(spark):
     row = ch.apply_customer_changes(dimension, ch.change_outcomes(dimension, changes)).first()
     assert row["customer_id"] == "a"
     assert all(row[a] is None for a in CUSTOMER_ATTRIBUTES)
+
+
+def test_column_defaults_fill_only_omitted_columns(spark):
+    from churnwise.config import DEFAULT_RUN_TS
+    from churnwise.plans.changes import apply_column_defaults
+
+    rows = apply_column_defaults(spark, data_dir("odd")).collect()
+    changes = load_feeds(spark, data_dir("odd")).changes
+    inserts = {r["seq"]: r for r in changes.where("op = 'INSERT'").collect()}
+    assert sorted(r["seq"] for r in rows) == sorted(inserts)
+    for r in rows:
+        assert r["customer_status"] == "ACTIVE" and r["created_at"] == DEFAULT_RUN_TS
+        assert (r["customer_id"], r["age"]) == (inserts[r["seq"]]["customer_id"], inserts[r["seq"]]["age"])
