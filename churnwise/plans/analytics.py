@@ -11,7 +11,7 @@ from churnwise.config import DEFAULT_AS_OF
 from churnwise.operators import analytics as an
 from churnwise.operators import model as ml
 from churnwise.operators.history import month_starts, point_in_time_summary
-from churnwise.plans.nightly import conform_feeds, nightly_features
+from churnwise.plans.nightly import conform_feeds, nightly_features, summary_from
 from churnwise.sources.feeds import load_feeds
 from churnwise.session import materialize
 
@@ -77,8 +77,6 @@ def approx_spend_quantiles_by_band(spark: SparkSession, feeds_dir: str) -> DataF
 def time_decayed_churn_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feeds = load_feeds(spark, feeds_dir)
     c = conform_feeds(feeds)
-    from churnwise.plans.nightly import summary_from
-
     return an.decayed_score(summary_from(c, DEFAULT_AS_OF), c.payments, c.support, DEFAULT_AS_OF)
 
 

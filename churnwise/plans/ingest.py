@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.config import DEFAULT_RUN_TS, STORE_FIRST_MONTH, STORE_LAST_MONTH
+from churnwise.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, STORE_FIRST_MONTH, STORE_LAST_MONTH
 from churnwise.operators import conform as cf
 from churnwise.operators import keys as ky
 from churnwise.operators import quality as qa
 from churnwise.operators.calendar import month_calendar
 from churnwise.plans.changes import LOADER, landing_audit_rows
-from churnwise.plans.nightly import conform_feeds, load_id_for
+from churnwise.operators.interventions import support_escalations
+from churnwise.plans.nightly import conform_feeds, load_id_for, summary_from
 from churnwise.session import warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import load_feeds, read_feed
@@ -201,9 +202,6 @@ def monthly_payment_health(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def replace_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the customer risk summary twice under one run id and return
     the current snapshot: the rerun replaces the table, it never grows."""
-    from churnwise.config import DEFAULT_AS_OF
-    from churnwise.plans.nightly import summary_from
-
     table = f"{warehouse_for(spark, feeds_dir)}/snapshots/mv_customer_risk_summary"
     run_id = f"{DEFAULT_AS_OF:%Y%m%d}-{load_id_for(feeds_dir)}"
     summary = summary_from(conform_feeds(load_feeds(spark, feeds_dir)), DEFAULT_AS_OF)
@@ -216,8 +214,6 @@ def append_rows_once(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Append the support escalations of the ticket feed to an action queue
     twice under one batch id (a retried batch) and return the queue: it
     holds every escalation once."""
-    from churnwise.operators.interventions import support_escalations
-
     table = f"{warehouse_for(spark, feeds_dir)}/appends/escalations"
     batch = f"escalations-{load_id_for(feeds_dir)}"
     rows = support_escalations(conform_feeds(load_feeds(spark, feeds_dir)).support)

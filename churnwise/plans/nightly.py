@@ -19,6 +19,7 @@ import hashlib
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,8 +120,6 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
     rows, read back from the warehouse, so later steps start from the
     written tables rather than recomputing conformance.
     """
-    from pyspark import StorageLevel
-
     tables = {
         "customers": f"{warehouse}/dim_customers",
         "transactions": f"{warehouse}/fact_transactions",
@@ -139,7 +138,7 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
             accepted[name] = store.replace_snapshot(rows, tables[name], load_id)
         elif name == "transactions":
             store.write_monthly(rows.drop("month"), tables[name], "transaction_date", load_id)
-            accepted[name] = store.read_appended_month_store(
+            accepted[name] = store.read_monthly(
                 conformed.payments.sparkSession, tables[name], rows.schema
             )
         else:

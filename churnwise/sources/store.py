@@ -183,7 +183,7 @@ def write_monthly(df: DataFrame, table_path: str, date_col: str, load_id: str) -
     return True
 
 
-def read_appended_month_store(
+def read_monthly(
     spark: SparkSession, table_path: str, schema: T.StructType
 ) -> DataFrame:
     """Every stored row of a monthly store, with ``month`` as stored."""
