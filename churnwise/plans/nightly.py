@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_RUN_TS, RetentionConfig
 from churnwise.operators import conform as cf
