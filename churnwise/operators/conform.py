@@ -1,9 +1,12 @@
 """Conformance: promote landed feeds to the warehouse under the table rules.
 
-Each function returns every distinct landed row annotated with ``accepted``
-and ``reasons`` (the broken rules, in a fixed order). Writing accepted rows
-to the warehouse and rejected rows to quarantine is the caller's job, so the
-same annotation serves batch runs, streams and data-quality reports.
+The ``conform_*`` functions return every distinct landed row annotated with
+``accepted`` and ``reasons`` (the broken rules, in a fixed order). Writing
+accepted rows to the warehouse and rejected rows to quarantine is the
+caller's job, so the same annotation serves batch runs, streams and
+data-quality reports. The ``accepted_*`` functions plan only the accepted
+rows, for jobs that never look at the rejected ones; they apply the same
+rules with one shuffle fewer.
 """
 
 from __future__ import annotations

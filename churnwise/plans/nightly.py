@@ -5,8 +5,8 @@ Spark job per consumer, nothing written. ``run_nightly`` is the production
 job: it lands conformed rows and quarantine, publishes validated snapshots
 of the summary, the features and the revenue at risk, and appends new
 actions to the queue exactly once. A rerun with the same inputs and
-parameters replaces its own snapshots and its own queue batch, so it adds
-nothing.
+parameters publishes the same snapshots again and finds its landing and
+queue batches already recorded, so it adds nothing.
 
 Functions taking ``(spark, feeds_dir)`` are the runnable jobs: they read the
 feeds from a folder and return the result as a DataFrame.
