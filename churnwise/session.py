@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise import __version__
+
 WAREHOUSE_CONF = "spark.churnwise.warehouse.dir"
 
 
@@ -40,7 +42,8 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         checkpoint_dir(spark)
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/churnwise-warehouse"
+    # Versioned, so a newer table layout never mixes with an older one.
+    return f"{checkpoint_dir(spark).rstrip('/')}/churnwise-warehouse/v{__version__}"
 
 
 def warehouse_for(spark: SparkSession, feeds_dir: str) -> str:
