@@ -143,9 +143,14 @@ def hot_accounts(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def active_customers_by_month(sessions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per month: an HyperLogLog++ estimate of distinct active customers
-    (relative standard deviation ``rsd``) and the exact session count."""
+def active_customers_by_month(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per month: an HyperLogLog++ estimate of distinct active customers and
+    the exact session count.
+
+    ``rsd`` 0.01 gives 2**14 registers (standard error about 0.86%), so about
+    98% of months fall within 2% and a 5% miss is a six-sigma event; halving
+    ``rsd`` quadruples the sketch each task carries and shuffles.
+    """
     dated = sessions.where(F.col("customer_id").isNotNull() & F.col("activity_date").isNotNull())
     return dated.groupBy(F.trunc("activity_date", "month").alias("month")).agg(
         F.approx_count_distinct(norm_id("customer_id"), rsd).alias("active_customers"),
