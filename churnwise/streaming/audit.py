@@ -3,9 +3,11 @@
 Changes may arrive out of ``seq`` order, and a late change can alter the
 outcome of a later one that was already audited (a late INSERT makes a
 later INSERT of the same key a conflict). So each micro-batch adds its
-changes to the stream's change store, recomputes the outcomes over all
-changes received so far, and appends to an audit *changelog* only the
-difference from what is already logged: ``+1`` rows for newly applied
+changes to the stream's change store and recomputes the outcomes of the
+changes whose keys it touches: a change's outcome depends only on the
+earlier changes of its keys and of keys linked to them by key-changing
+updates, so every other outcome stands. Only the difference from what is
+already logged goes to the audit *changelog*: ``+1`` rows for newly applied
 changes and ``-1`` rows retracting any that no longer apply. Audit rows are
 never rewritten, and the net log (rows whose signs sum to one) equals the
 batch audit once the stream is drained. Audit ids are change seqs, so a
@@ -57,14 +59,54 @@ def net_audit(changelog: DataFrame) -> DataFrame:
     )
 
 
+def _keys(changes: DataFrame) -> DataFrame:
+    old = changes.select(F.lower("old_customer_id").alias("key"))
+    new = changes.select(F.lower("customer_id").alias("key"))
+    return old.unionByName(new).where(F.col("key").isNotNull()).distinct()
+
+
+def affected_changes(received: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every received change on a key the batch touches, or on a key linked
+    to one through key-changing updates (found by widening the key set until
+    it stops growing)."""
+    moves = materialize(
+        received.where(
+            (F.col("op") == "UPDATE")
+            & (F.lower("old_customer_id") != F.lower("customer_id"))
+        ).select(F.lower("old_customer_id").alias("a"), F.lower("customer_id").alias("b"))
+    )
+    keys = materialize(_keys(batch))
+    size = keys.count()
+    while True:
+        linked = moves.join(keys.withColumnRenamed("key", "a"), "a", "left_semi").select(
+            F.col("b").alias("key")
+        ).unionByName(
+            moves.join(keys.withColumnRenamed("key", "b"), "b", "left_semi").select(
+                F.col("a").alias("key")
+            )
+        )
+        wider = materialize(keys.unionByName(linked).distinct())
+        grown = wider.count()
+        keys = wider
+        if grown == size:
+            break
+        size = grown
+    by_old = received.join(keys, F.lower(received["old_customer_id"]) == keys["key"], "left_semi")
+    by_new = received.join(keys, F.lower(received["customer_id"]) == keys["key"], "left_semi")
+    return by_old.unionByName(by_new).distinct()
+
+
 def audit_batch(batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: str) -> None:
     spark = batch.sparkSession
     t = _tables(warehouse)
     tag = f"epoch-{epoch}"
     store.append_once(batch, t["changes"], tag)
     received = store.read_appended(spark, t["changes"], CUSTOMER_CHANGES)
-    current = materialize(ch.audit_changes(ch.change_outcomes(dimension, received)))
-    logged = net_audit(store.read_appended(spark, t["changelog"], CHANGELOG_SCHEMA, exclude_batch=tag))
+    touched = materialize(affected_changes(received, batch))
+    current = materialize(ch.audit_changes(ch.change_outcomes(dimension, touched)))
+    logged = net_audit(
+        store.read_appended(spark, t["changelog"], CHANGELOG_SCHEMA, exclude_batch=tag)
+    ).join(touched.select("seq").distinct(), "seq", "left_semi")
     added = current.join(logged, "seq", "left_anti").withColumn("sign", F.lit(1))
     retracted = logged.join(current, "seq", "left_anti").withColumn("sign", F.lit(-1))
     store.append_once(added.unionByName(retracted), t["changelog"], tag)

@@ -27,7 +27,7 @@ from churnwise.config import NO_ACTIVITY_DAYS
 from churnwise.functions import norm_id
 from churnwise.operators import conform as cf
 from churnwise.sources import store
-from churnwise.streaming.common import run_to_end, stream_feed
+from churnwise.streaming.common import ids_seen_before, run_to_end, stream_feed
 from churnwise.session import materialize
 
 STATE_BUCKETS = 64
@@ -113,7 +113,8 @@ def fold_batch(kind: str, batch: DataFrame, epoch: int, dimension: DataFrame, wa
     paths = _paths(warehouse, kind)
     tag = f"{kind}-{epoch}"
     seen_schema = T.StructType([T.StructField(key, T.StringType())])
-    seen_before = store.read_appended(spark, paths["seen"], seen_schema, exclude_batch=tag)
+    stored = store.read_appended(spark, paths["seen"], seen_schema, exclude_batch=tag)
+    seen_before = materialize(ids_seen_before(stored, batch, key))
     if kind == "activity":
         annotated = cf.conform_activity(batch)
     elif kind == "tickets":

@@ -102,3 +102,38 @@ def test_summary_stream_across_restart_equals_batch(spark):
     batch = summary_from(conform_feeds(load_feeds(spark, data_dir(SOURCE))), DEFAULT_AS_OF)
     left, right = rows_of(got.collect()), rows_of(batch.collect())
     assert left == right, diff(left, right)
+
+
+def test_late_change_retracts_an_audited_one(spark):
+    # Made-up change history delivered out of order in two files.
+    from churnwise.sources.schemas import CUSTOMER_CHANGES, RAW_CUSTOMERS
+    import datetime as dt
+
+    folder, warehouse = tempfile.mkdtemp(prefix="churnwise-feeds-"), tempfile.mkdtemp(prefix="churnwise-wh-")
+    dimension = spark.createDataFrame(
+        [("a", "A", "F", 30, "Kenya", "Nairobi", dt.date(2024, 1, 1), "Organic", dt.datetime(2024, 1, 1))],
+        RAW_CUSTOMERS,
+    )
+
+    def change(seq, op, old, new):
+        return (seq, op, old, new, None, None, None, None, None, None, None, "t", dt.datetime(2026, 7, 1))
+
+    arrow = pa.schema(
+        [("seq", pa.int64())] + [(c, pa.string()) for c in ("op", "old_customer_id", "customer_id",
+                                                          "full_name", "gender")]
+        + [("age", pa.int32()), ("country", pa.string()), ("city", pa.string()),
+           ("signup_date", pa.date32()), ("acquisition_channel", pa.string()),
+           ("changed_by", pa.string()), ("changed_at", pa.timestamp("us"))]
+    )
+    names = [f.name for f in CUSTOMER_CHANGES.fields]
+
+    def write(rows, index):
+        table = pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=arrow)
+        _drop(folder, "customer_changes", table, index)
+
+    write([change(4, "INSERT", None, "k"), change(6, "UPDATE", "b", "c")], 0)
+    audit.stream_customer_audit(spark, folder, dimension, warehouse, max_files_per_trigger=1)
+    write([change(3, "INSERT", None, "k"), change(5, "UPDATE", "a", "b")], 1)
+    got = audit.stream_customer_audit(spark, folder, dimension, warehouse, max_files_per_trigger=1)
+    # seq 3 claims k first, so seq 4 conflicts; seq 5 moves a to b, so seq 6 applies.
+    assert sorted(r["seq"] for r in got.collect()) == [3, 5, 6]
