@@ -32,6 +32,8 @@ STATUSES = ("PENDING", "OPEN", "IN_PROGRESS", "CLOSED", "DISMISSED")
 # Statuses of a queued action that keep the nightly run from queueing another.
 SUPPRESSING_STATUSES = ("PENDING", "OPEN")
 
+# Reason text stored on queued actions: the nightly run's rows, and the prefix
+# of ticket escalations (followed by the ticket date as YYYY-MM-DD).
 BATCH_REASON = "Auto-generated by decision intelligence engine"
 ESCALATION_REASON_PREFIX = "High-priority support ticket detected on "
 
