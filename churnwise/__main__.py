@@ -4,7 +4,8 @@
     python -m churnwise nightly_retention_run /data/feeds --output /data/out/features
 
 Without ``--output`` the first rows are printed; with it the result is
-written as Parquet (or CSV with ``--format csv``).
+written as Parquet (or CSV with ``--format csv``) to a path that must not
+exist yet.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"churnwise-{args.job}")
     result = known[args.job](spark, args.feeds_dir)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.output)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -307,14 +308,14 @@ def quarantine_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def export_report_csvs(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Publish the summary, at-risk list and queue as CSV under the
-    warehouse's ``exports`` folder; returns the summary file's rows."""
+    """Publish the summary, at-risk list and queue as CSV in a new folder
+    under the warehouse's ``exports``; returns the summary file's rows."""
     feeds = load_feeds(spark, feeds_dir)
     warehouse = warehouse_for(spark, feeds_dir)
     features = store.replace_snapshot(
         nightly_features(feeds), f"{warehouse}/exports/_features", load_id_for(feeds_dir)
     )
-    out = f"{warehouse}/exports"
+    out = f"{warehouse}/exports/{load_id_for(feeds_dir)}-{uuid.uuid4().hex[:12]}"
     summary = rp.dashboard_csv_rows(rp.executive_dashboard(features))
     store.export_csv(summary.orderBy("risk_level"), f"{out}/executive_summary")
     store.export_csv(rp.at_risk_customers(features).orderBy("position"), f"{out}/at_risk_customers")

@@ -211,10 +211,10 @@ def scan_date_range(
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV; timestamps to the microsecond. Row order is kept when the
-    frame is sorted, as part files follow the sort."""
+    """Headed CSV into a new folder; timestamps to the microsecond. Row order
+    is kept when the frame is sorted, as part files follow the sort."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
