@@ -116,3 +116,37 @@ def test_report_lists_all_ten_and_strict_names_lowest_failure(spark):
     assert failing, "the delivered feeds carry orphans and negative amounts"
     with pytest.raises(qa.QualityCheckFailed, match=f"check {min(failing)} failed"):
         quality.quality_report(spark, path, strict=True)
+
+
+def test_declared_rules_report_and_strict_mode(spark):
+    # Made-up payments: a missing customer, an over-long status, and a clean row twice.
+    rows = [
+        ("t1", None, dt.date(2025, 1, 1), Decimal("1"), "SUCCESS", "Basic", dt.datetime(2025, 1, 1)),
+        ("t2", "c", dt.date(2025, 1, 1), Decimal("1"), "S" * 51, "Basic", dt.datetime(2025, 1, 1)),
+        ("t3", "c", dt.date(2025, 1, 1), Decimal("1"), "SUCCESS", "Basic", dt.datetime(2025, 1, 1)),
+        ("t3", "c", dt.date(2025, 1, 1), Decimal("1"), "SUCCESS", "Basic", dt.datetime(2025, 1, 1)),
+    ]
+    from churnwise.sources.schemas import RAW_TRANSACTIONS
+
+    feeds = {"raw_transactions": spark.createDataFrame(rows, RAW_TRANSACTIONS)}
+    got = sorted(tuple(r) for r in qa.check_constraints(feeds).collect())
+    assert got == [
+        ("raw_transactions", "t1", "customer_id:not_null"),
+        ("raw_transactions", "t2", "payment_status:max_length"),
+    ]
+    with pytest.raises(qa.QualityCheckFailed):
+        qa.check_constraints(feeds, strict=True)
+
+
+def test_unique_keys_against_batch_and_store(spark):
+    from churnwise.operators.keys import check_unique_keys
+
+    # Made-up batch: a repeated copy, two versions of one key, NULL keys, and a stored key.
+    batch = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("b", 1), ("b", 2), (None, 1), (None, 2), ("s", 1)], "k string, v int"
+    )
+    stored = spark.createDataFrame([("s", 9)], "k string, v int")
+    alone = {r["key_value"]: (r["distinct_versions"], r["copies"]) for r in check_unique_keys(batch, "k").collect()}
+    assert alone == {"b": (2, 2)}
+    with_store = {r["key_value"]: r["already_stored"] for r in check_unique_keys(batch, "k", stored).collect()}
+    assert with_store == {"b": False, "s": True}
