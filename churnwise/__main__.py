@@ -37,6 +37,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show or write its result."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="churnwise", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))

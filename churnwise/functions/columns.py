@@ -56,6 +56,7 @@ def too_long(limits: Iterable[tuple[str, int]]) -> Column:
 
 
 def iso_date(col: str | Column) -> Column:
+    """A date as ``YYYY-MM-DD`` text, NULL for a NULL date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "yyyy-MM-dd")
 

@@ -260,8 +260,10 @@ def accepted_tickets(raw_tickets: DataFrame) -> DataFrame:
 
 
 def accepted_rows(annotated: DataFrame) -> DataFrame:
+    """The accepted rows of an annotated feed, without the annotation."""
     return annotated.where("accepted").drop("accepted", "reasons")
 
 
 def rejected_rows(annotated: DataFrame) -> DataFrame:
+    """The rejected rows of an annotated feed, with their reasons."""
     return annotated.where("NOT accepted")

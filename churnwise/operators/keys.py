@@ -92,6 +92,7 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 def dimension_defaults(run_ts: dt.datetime) -> dict[str, Column]:
+    """Defaults of the customer dimension: status ``ACTIVE`` and the load time."""
     return {
         "customer_status": F.lit("ACTIVE"),
         "created_at": F.lit(run_ts).cast("timestamp_ntz"),
@@ -99,6 +100,7 @@ def dimension_defaults(run_ts: dt.datetime) -> dict[str, Column]:
 
 
 def queue_defaults(run_ts: dt.datetime) -> dict[str, Column]:
+    """Defaults of the action queue: status ``PENDING`` and the run time."""
     return {
         "intervention_status": F.lit("PENDING"),
         "created_at": F.lit(run_ts).cast("timestamp_ntz"),

@@ -36,6 +36,7 @@ def training_set(summary: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(train: DataFrame, reg_param: float = 0.0, max_iter: int = 100) -> PipelineModel:
+    """Fit a standardized logistic regression of ``label`` on the five signals."""
     assembler = VectorAssembler(inputCols=list(SIGNALS), outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,

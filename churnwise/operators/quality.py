@@ -113,6 +113,7 @@ def dq_probability_range(revenue: DataFrame) -> DataFrame:
 
 
 def dq_risk_level_domain(features: DataFrame) -> DataFrame:
+    """Feature rows whose band is not one of the three labels; NULL passes."""
     level = F.col("risk_level")
     return _count_check(
         features, "risk_level_domain", level.isNotNull() & ~level.isin(*RISK_LEVELS),
@@ -121,6 +122,7 @@ def dq_risk_level_domain(features: DataFrame) -> DataFrame:
 
 
 def dq_priority_domain(queue: DataFrame) -> DataFrame:
+    """Queued actions whose priority is not CRITICAL, HIGH or NORMAL exactly; NULL passes."""
     p = F.col("intervention_priority")
     return _count_check(
         queue, "priority_domain", p.isNotNull() & ~p.isin(*PRIORITIES),
@@ -143,6 +145,7 @@ def dq_orphan_transactions(raw_transactions: DataFrame, raw_customers: DataFrame
 
 
 def dq_negative_amounts(raw_transactions: DataFrame) -> DataFrame:
+    """Distinct incoming payments with an amount below zero; zero and NULL pass."""
     return _count_check(
         raw_transactions.distinct(), "negative_amounts", F.col("amount") < 0,
         "payments with a negative amount",

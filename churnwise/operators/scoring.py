@@ -37,6 +37,7 @@ def score_expr(weights: ScoreWeights = ScoreWeights()) -> Column:
 
 
 def band_expr(cutoffs: BandCutoffs = BandCutoffs(), score: str = "churn_risk_score") -> Column:
+    """HIGH RISK from the high cutoff, MEDIUM RISK from the medium one, else LOW RISK."""
     s = F.col(score)
     return (
         F.when(s >= dec(cutoffs.high, 5, 2), F.lit(HIGH_RISK))

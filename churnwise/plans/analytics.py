@@ -39,42 +39,51 @@ def backfill_risk_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def band_migration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers moving between bands from one quarter-end to the next."""
     history = banded_history(spark, feeds_dir, [MIGRATION_FROM, MIGRATION_TO])
     return an.band_migration(history, MIGRATION_FROM, MIGRATION_TO)
 
 
 def score_backtest_by_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Observed churn rate per band, scored the day after the label snapshot."""
     labels = load_feeds(spark, feeds_dir).labels
     return an.score_backtest(banded_history(spark, feeds_dir, [LABEL_AS_OF]), labels)
 
 
 def risk_by_segment(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bands and monthly exposure by acquisition channel and country."""
     feeds = load_feeds(spark, feeds_dir)
     return an.risk_by_segment(nightly_features(feeds), conform_feeds(feeds).dimension)
 
 
 def queue_backlog_aging(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Size and age of the action backlog by status and priority."""
     return an.queue_backlog_aging(load_feeds(spark, feeds_dir).queue, DEFAULT_AS_OF)
 
 
 def ab_offer_outcomes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Retention of offer variants against control, per action type."""
     feeds = load_feeds(spark, feeds_dir)
     return an.offer_outcomes(feeds.outcomes, feeds.queue)
 
 
 def hot_account_activity_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers holding at least 1% of the sessions, such as machine accounts."""
     return an.hot_accounts(conform_feeds(load_feeds(spark, feeds_dir)).sessions, share=0.01)
 
 
 def approx_active_customers_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct active customers and exact sessions per month."""
     return an.active_customers_by_month(conform_feeds(load_feeds(spark, feeds_dir)).sessions)
 
 
 def approx_spend_quantiles_by_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of mean spend per band."""
     return an.spend_quantiles_by_band(nightly_features(load_feeds(spark, feeds_dir)))
 
 
 def time_decayed_churn_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A churn score whose failures and tickets fade with a 90-day half-life."""
     feeds = load_feeds(spark, feeds_dir)
     c = conform_feeds(feeds)
     return an.decayed_score(summary_from(c, DEFAULT_AS_OF), c.payments, c.support, DEFAULT_AS_OF)

@@ -43,11 +43,13 @@ def _outcomes(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def apply_customer_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The customer dimension after applying the change feed in seq order."""
     dimension, outcomes = _outcomes(spark, feeds_dir)
     return ch.apply_customer_changes(dimension, outcomes)
 
 
 def audit_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One audit row per change that touched a customer row."""
     _, outcomes = _outcomes(spark, feeds_dir)
     return ch.audit_changes(outcomes)
 

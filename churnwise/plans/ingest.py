@@ -102,18 +102,22 @@ def _conform_fact(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
 
 
 def conform_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Conform payments: store accepted ones by month, quarantine the rest."""
     return _conform_fact(spark, feeds_dir, "transactions")
 
 
 def conform_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Conform sessions: append accepted ones to the fact, quarantine the rest."""
     return _conform_fact(spark, feeds_dir, "activity")
 
 
 def conform_tickets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Conform tickets: append accepted ones to the fact, quarantine the rest."""
     return _conform_fact(spark, feeds_dir, "tickets")
 
 
 def check_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Declared-rule violations of the four landed feeds."""
     return qa.check_constraints({name: read_feed(spark, feeds_dir, name) for name in RAW_FEEDS})
 
 

@@ -64,6 +64,7 @@ class Conformed:
 
 
 def conform_feeds(feeds: Feeds) -> Conformed:
+    """Lazy conformance of the four feeds (nothing runs until a view is used)."""
     c: Conformed = Conformed({})
     c._build.update(
         customers=lambda: cf.conform_customers(feeds.customers),
@@ -79,6 +80,7 @@ def conform_feeds(feeds: Feeds) -> Conformed:
 
 
 def summary_from(conformed: Conformed, as_of: dt.date) -> DataFrame:
+    """The risk summary of conformed feeds on ``as_of``."""
     return rollups.customer_risk_summary(
         conformed.dimension, conformed.sessions, conformed.support, conformed.payments, as_of
     )
@@ -162,6 +164,7 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
 
 
 def queue_table(warehouse: str) -> str:
+    """Path of the warehouse's action queue."""
     return f"{warehouse}/retention_interventions"
 
 
@@ -224,14 +227,17 @@ def _features(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def executive_dashboard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers, mean score and revenue exposure per risk band."""
     return rp.executive_dashboard(_features(spark, feeds_dir))
 
 
 def at_risk_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Medium- and high-risk customers, highest score first, numbered."""
     return rp.at_risk_customers(_features(spark, feeds_dir))
 
 
 def intervention_queue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The retention team's work list, critical first, numbered."""
     return rp.intervention_queue(load_feeds(spark, feeds_dir).queue)
 
 
@@ -244,58 +250,71 @@ def headline_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def customer_risk_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One risk-signal row per accepted customer."""
     return summary_from(conform_feeds(load_feeds(spark, feeds_dir)), DEFAULT_AS_OF)
 
 
 def activity_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Latest session date and exact mean session length per customer."""
     return rollups.activity_rollup(conform_feeds(load_feeds(spark, feeds_dir)).sessions)
 
 
 def support_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted tickets per customer."""
     return rollups.support_rollup(conform_feeds(load_feeds(spark, feeds_dir)).support)
 
 
 def payment_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Failed payments and exact mean amount per customer."""
     return rollups.payment_rollup(conform_feeds(load_feeds(spark, feeds_dir)).payments)
 
 
 def churn_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The fixed-weight churn score of every customer."""
     summary = customer_risk_summary(spark, feeds_dir)
     return scoring.churn_score(summary).select("customer_id", "churn_risk_score")
 
 
 def risk_band(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every customer's score and risk band."""
     return _features(spark, feeds_dir).select("customer_id", "churn_risk_score", "risk_level")
 
 
 def revenue_at_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Churn probability and monthly revenue loss per customer."""
     return scoring.revenue_at_risk(_features(spark, feeds_dir))
 
 
 def choose_intervention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The action and priority chosen for each medium- or high-risk customer."""
     return iv.choose_intervention(_features(spark, feeds_dir))
 
 
 def new_interventions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Actions the nightly run queues: chosen ones not already pending or open."""
     feeds = load_feeds(spark, feeds_dir)
     return iv.new_interventions(nightly_features(feeds), feeds.queue, DEFAULT_RUN_TS)
 
 
 def escalation_suppression_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per action type: chosen, queued and suppressed (by cause)."""
     feeds = load_feeds(spark, feeds_dir)
     return iv.escalation_suppression_report(nightly_features(feeds), feeds.queue)
 
 
 def support_escalations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One critical escalation per accepted ticket of priority exactly HIGH."""
     return iv.support_escalations(conform_feeds(load_feeds(spark, feeds_dir)).support)
 
 
 def weighted_revenue_at_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Probability-weighted and unweighted monthly exposure per band."""
     features = _features(spark, feeds_dir)
     return rp.weighted_revenue_at_risk(features, scoring.revenue_at_risk(features))
 
 
 def quarantine_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rejected landed rows per feed and reason."""
     c = conform_feeds(load_feeds(spark, feeds_dir))
     return rp.quarantine_report(
         {

@@ -36,6 +36,7 @@ def audit_coverage_inputs(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
 
 
 def all_checks(feeds: Feeds, features: DataFrame) -> list[DataFrame]:
+    """The ten checks in report order, sharing one feature table."""
     conformed = conform_feeds(feeds)
     audit, dimension = audit_coverage_inputs(feeds)
     return [
@@ -53,51 +54,62 @@ def all_checks(feeds: Feeds, features: DataFrame) -> list[DataFrame]:
 
 
 def quality_report(spark: SparkSession, feeds_dir: str, strict: bool = False) -> DataFrame:
+    """All ten checks after a nightly run; strict mode raises on a failure."""
     feeds = load_feeds(spark, feeds_dir)
     features = materialize(nightly_features(feeds))
     return qa.quality_report(all_checks(feeds, features), strict=strict)
 
 
 def dq_feature_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every accepted customer has a feature row."""
     feeds = load_feeds(spark, feeds_dir)
     return qa.dq_feature_coverage(conform_feeds(feeds).dimension, nightly_features(feeds))
 
 
 def dq_score_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Scores lie in [0, 100] and at least one exists."""
     return qa.dq_score_range(nightly_features(load_feeds(spark, feeds_dir)))
 
 
 def dq_probability_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Probabilities lie in [0, 1] and at least one exists."""
     features = nightly_features(load_feeds(spark, feeds_dir))
     return qa.dq_probability_range(scoring.revenue_at_risk(features))
 
 
 def dq_risk_level_domain(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bands are one of the three labels."""
     return qa.dq_risk_level_domain(nightly_features(load_feeds(spark, feeds_dir)))
 
 
 def dq_priority_domain(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Queued priorities are CRITICAL, HIGH or NORMAL."""
     return qa.dq_priority_domain(load_feeds(spark, feeds_dir).queue)
 
 
 def dq_unique_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """No customer has two feature rows."""
     return qa.dq_unique_customer(nightly_features(load_feeds(spark, feeds_dir)))
 
 
 def dq_orphan_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Incoming payments of unknown customers."""
     feeds = load_feeds(spark, feeds_dir)
     return qa.dq_orphan_transactions(feeds.transactions, feeds.customers)
 
 
 def dq_negative_amounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Incoming payments with negative amounts."""
     return qa.dq_negative_amounts(load_feeds(spark, feeds_dir).transactions)
 
 
 def dq_audit_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The audit log holds at least as many rows as the dimension."""
     audit, dimension = audit_coverage_inputs(load_feeds(spark, feeds_dir))
     return qa.dq_audit_coverage(audit, dimension)
 
 
 def dq_month_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every month of the feeds' span holds an accepted payment."""
     payments = conform_feeds(load_feeds(spark, feeds_dir)).payments
     return qa.dq_month_coverage(payments, EXPECTED_FIRST_MONTH, EXPECTED_LAST_MONTH)

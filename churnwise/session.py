@@ -38,6 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
+    """The folder under which the engine keeps its tables."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         checkpoint_dir(spark)

@@ -93,6 +93,7 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last committed version of a snapshot table."""
     version = current_version(spark, table_path)
     if version is None:
         raise FileNotFoundError(f"no committed snapshot under {table_path}")
@@ -104,6 +105,7 @@ def _committed(spark: SparkSession, log_path: str) -> DataFrame | None:
 
 
 def is_committed(spark: SparkSession, log_path: str, batch_id: str) -> bool:
+    """Whether a batch id is recorded in a commit log."""
     log = _committed(spark, log_path)
     return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 

@@ -97,6 +97,7 @@ def affected_changes(received: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def audit_batch(batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: str) -> None:
+    """One micro-batch: store the changes, recompute what they affect, log the difference."""
     spark = batch.sparkSession
     t = _tables(warehouse)
     tag = f"epoch-{epoch}"
@@ -113,6 +114,7 @@ def audit_batch(batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: s
 
 
 def audit_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The net audit rows written so far."""
     return net_audit(store.read_appended(spark, _tables(warehouse)["changelog"], CHANGELOG_SCHEMA))
 
 

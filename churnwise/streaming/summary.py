@@ -108,6 +108,7 @@ def merge_state(delta: DataFrame, merge: dict[str, Column], paths: dict[str, str
 
 
 def fold_batch(kind: str, batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: str) -> None:
+    """One micro-batch: conform, set aside seen ids, store, fold into the state."""
     spark = batch.sparkSession
     feed, key = FEEDS[kind]
     paths = _paths(warehouse, kind)
