@@ -8,6 +8,7 @@ from churnwise.functions.columns import (
     norm_id,
     priority_rank,
     reasons,
+    timestamp_ntz,
     too_long,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "norm_id",
     "priority_rank",
     "reasons",
+    "timestamp_ntz",
     "too_long",
 ]

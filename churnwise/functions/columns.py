@@ -6,6 +6,7 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from decimal import Decimal
 
@@ -55,6 +56,15 @@ def too_long(limits: Iterable[tuple[str, int]]) -> Column:
     return out
 
 
+def timestamp_ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the given wall-clock time.
+
+    ``lit(datetime)`` would pass through the Python process's local zone and
+    then the session's, which shifts the value when the two differ.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def iso_date(col: str | Column) -> Column:
     """A date as ``YYYY-MM-DD`` text, NULL for a NULL date."""
     c = F.col(col) if isinstance(col, str) else col

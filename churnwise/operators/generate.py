@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.functions import timestamp_ntz
 from churnwise.sources.schemas import RAW_ACTIVITY, RAW_CUSTOMERS, RAW_TICKETS, RAW_TRANSACTIONS
 
 # Value lists of the sample data, in the order the draws index them.
@@ -73,7 +74,7 @@ def generate_customers(spark: SparkSession, n: int, as_of: dt.date, seed: int =
         cycled(CITIES).alias("city"),
         F.date_sub(F.lit(as_of), (g % 730).cast("int")).alias("signup_date"),
         cycled(CHANNELS).alias("acquisition_channel"),
-        F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz").alias("created_at"),
+        timestamp_ntz(dt.datetime.combine(as_of, dt.time())).alias("created_at"),
     ).select(*[f.name for f in RAW_CUSTOMERS.fields])
 
 
@@ -117,7 +118,8 @@ def _u(seed: int, column: str) -> Column:
 
 
 def _load_time(date: Column) -> Column:
-    return F.to_timestamp(date).cast("timestamp_ntz")
+    """Midnight of the fact's date, as a zone-less load time."""
+    return date.cast("timestamp_ntz")
 
 
 def generate_facts(

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions import timestamp_ntz
+
 DEFAULT_ID_BUCKETS = 1024
 
 
@@ -95,7 +97,7 @@ def dimension_defaults(run_ts: dt.datetime) -> dict[str, Column]:
     """Defaults of the customer dimension: status ``ACTIVE`` and the load time."""
     return {
         "customer_status": F.lit("ACTIVE"),
-        "created_at": F.lit(run_ts).cast("timestamp_ntz"),
+        "created_at": timestamp_ntz(run_ts),
     }
 
 
@@ -103,5 +105,5 @@ def queue_defaults(run_ts: dt.datetime) -> dict[str, Column]:
     """Defaults of the action queue: status ``PENDING`` and the run time."""
     return {
         "intervention_status": F.lit("PENDING"),
-        "created_at": F.lit(run_ts).cast("timestamp_ntz"),
+        "created_at": timestamp_ntz(run_ts),
     }

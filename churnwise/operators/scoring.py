@@ -16,7 +16,7 @@ from churnwise.config import (
     RetentionConfig,
     ScoreWeights,
 )
-from churnwise.functions import dec
+from churnwise.functions import dec, timestamp_ntz
 from churnwise.operators.keys import assign_surrogate_keys
 
 
@@ -82,7 +82,7 @@ def feature_table(
         "avg_session_duration",
         score.alias("churn_risk_score"),
         band.alias("risk_level"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("feature_generated_at"),
+        timestamp_ntz(run_ts).alias("feature_generated_at"),
     )
 
 

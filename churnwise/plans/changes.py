@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.functions import timestamp_ntz
+
 from churnwise.config import DEFAULT_RUN_TS
 from churnwise.operators import changes as ch
 from churnwise.operators import conform as cf
@@ -31,7 +33,7 @@ def landing_audit_rows(dimension: DataFrame, actor: str, run_ts: dt.datetime) ->
         F.lit("dim_customers").alias("table_name"),
         F.lit("INSERT").alias("operation_type"),
         F.lit(actor).alias("changed_by"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("changed_at"),
+        timestamp_ntz(run_ts).alias("changed_at"),
         F.col("customer_id").alias("record_reference"),
     )
 

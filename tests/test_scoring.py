@@ -114,3 +114,14 @@ def test_suppression_by_status(spark):
     assert sorted(r["customer_id"] for r in new) == ["c", "d", "e", "f", "g"]
     assert sorted(r["intervention_id"] for r in new) == [7, 8, 9, 10, 11]
     assert {r["intervention_status"] for r in new} == {"PENDING"}
+
+
+def test_run_time_is_kept_whatever_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        summary = spark.createDataFrame([("a", 1, 0, 0, Decimal("1.00"), Decimal("1.00"))], SUMMARY_SCHEMA)
+        row = scoring.feature_table(summary, RUN_TS).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["feature_generated_at"] == RUN_TS
