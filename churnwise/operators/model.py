@@ -59,3 +59,16 @@ def auc(scored: DataFrame, score_col: str, label_col: str = "label") -> float:
         rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC"
     )
     return evaluator.evaluate(scored.withColumn(score_col, F.col(score_col).cast("double")))
+
+
+def calibration(scored: DataFrame, bands: int = 10, score_col: str = "churn_probability") -> DataFrame:
+    """Observed churn per fixed-width probability band: ``band`` (0 covers
+    [0, 1/bands)), customers, mean predicted probability and observed churn
+    rate. Fixed bands need no global ranking, so this is one grouped
+    aggregate however many customers are scored."""
+    band = F.least(F.floor(F.col(score_col) * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.col(score_col).cast("double")).alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("observed_churn_rate"),
+    )

@@ -103,3 +103,13 @@ def churn_probability_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     train = materialize(label_snapshot_training_set(spark, feeds_dir))
     model = ml.fit_churn_model(train)
     return ml.churn_probability(model, nightly_features(load_feeds(spark, feeds_dir)))
+
+
+def churn_model_calibration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Observed churn rate per tenth of the learned probability for labelled
+    customers at the label snapshot: are the probabilities calibrated, not
+    only well ranked?"""
+    train = materialize(label_snapshot_training_set(spark, feeds_dir))
+    model = ml.fit_churn_model(train)
+    scored = ml.churn_probability(model, train).join(train.select("customer_id", "label"), "customer_id")
+    return ml.calibration(scored)

@@ -72,3 +72,14 @@ def test_spend_quantiles_rank_within_one_percent(spark):
             target = q * n
             distance = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert distance <= 0.01 * n, (band, q)
+
+
+def test_calibration_bands_cover_every_labelled_customer(spark):
+    path = data_dir("sf0.01")
+    bands = analytics.churn_model_calibration(spark, path).collect()
+    labelled = analytics.label_snapshot_training_set(spark, path).count()
+    assert sum(r["customers"] for r in bands) == labelled
+    for r in bands:
+        assert 0 <= r["band"] <= 9
+        assert r["band"] / 10 <= r["mean_probability"] <= (r["band"] + 1) / 10
+        assert 0.0 <= r["observed_churn_rate"] <= 1.0
