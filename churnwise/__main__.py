@@ -45,9 +45,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument(
+        "--strict", action="store_true", help="fail when a check fails (jobs that take it)"
+    )
     args = parser.parse_args(argv)
     spark = build_session(f"churnwise-{args.job}")
-    result = known[args.job](spark, args.feeds_dir)
+    job = known[args.job]
+    if args.strict:
+        if "strict" not in job.__annotations__:
+            parser.error(f"{args.job} has no strict mode")
+        result = job(spark, args.feeds_dir, strict=True)
+    else:
+        result = job(spark, args.feeds_dir)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
