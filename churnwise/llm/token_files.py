@@ -7,7 +7,6 @@ skip most pages of those. Ids are dictionary- or delta-encoded integers.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -87,19 +86,3 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     slices = slices.select("slice", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("slice_offset"))
     return stored.join(slices, "slice").select(
         "doc_id", (F.col("slice_offset") + F.col("slice_start")).alias("start"), "n_tokens", "token_ids")
-
-
-def token_checksums(stored: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``: the CRC-32 of
-    each document's ids as little-endian unsigned 32-bit integers."""
-
-    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            ids, ends = rows.column("token_ids"), rows.column("token_ids").offsets.to_numpy()
-            flat = ids.values.to_numpy().astype("<u4", copy=False)
-            sums = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return stored.mapInArrow(summed, "doc_id long, start long, n_tokens long, ids_crc32 long")
