@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
@@ -16,25 +17,64 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-#: Pieces remembered per worker, and the length beyond which none is.
+#: Pieces in each of a worker's two generations, and the length beyond which
+#: none is remembered.
 REMEMBERED, LONGEST = 400_000, 64
 
+#: Marks that always end a run of letters; an apostrophe may go on as "'s".
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+#: How byte-level vocabularies write each byte: printable Latin-1 characters
+#: stand for themselves, all other bytes for characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class PieceEncoder(dict):
     """Maps pieces of text to their ids as little-endian 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.with_space = self._encode(" a") != self._encode("a")
+
+    def _encode(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Ids of letters after at most one space: the vocabulary's model
+        alone suffices where nothing is left to split."""
+        if self.normalizer:
+            word = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
+            if not word.strip(" ").isalpha():  # a letter that became several characters
+                return self._encode(word)
+        if not self.with_space:
+            word = word.lstrip(" ")
+        if word.isascii():
+            name = word.replace(" ", chr(_BYTE_NAMES[32]))
+        else:
+            name = word.encode("utf-8").decode("latin-1").translate(_BYTE_NAMES)
+        return [token.id for token in self.model.tokenize(name)]
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        word = piece.rstrip(_MARKS)
+        if (ids := self.older.get(piece)) is not None:
+            pass
+        elif word != piece and word[-1:].isalpha():  # the marks after a word are a token of their own
+            ids = self[word] + self[piece[len(word):]]
+        else:
+            encode = self._encode_word if piece[piece[0] == " ":].isalpha() else self._encode
+            ids = pack(f"<{len(found := encode(piece))}I", *found)
         if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED:  # what is used again moves on from the older generation
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
