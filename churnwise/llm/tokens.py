@@ -1,7 +1,8 @@
 """Token ids of whole texts by a tokenizer file, quickly and exactly.
 
-A tokenizer never joins text across the start of a word's own leading space,
-so a text is cut there and each different piece is encoded once per worker.
+A tokenizer never joins text across the start of a word's own leading space, nor
+letters with marks. So a text is cut there, and each different piece is encoded
+once per worker.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ from struct import pack
 import numpy as np
 
 # White space as Unicode defines it, which is what tokenizer patterns split at.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters and marks that fill most texts. Between a run of one and a run of the
+# other no token goes on; an apostrophe is no such mark, as it may start "'s".
+_LETTERS, _MARKS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"""!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"""
+_PIECES = re.compile(
+    f" ?[{_LETTERS}]++(?![^{_SPACE}{_MARKS}'])|[{_MARKS}]++(?=[{_SPACE}{_LETTERS}]|\\Z)"
+    f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 #: Pieces in each of a worker's two generations, and the length beyond which
 #: none is remembered.
 REMEMBERED, LONGEST = 400_000, 64
 
-#: Marks that always end a run of letters; an apostrophe may go on as "'s".
-_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
 #: How byte-level vocabularies write each byte: printable Latin-1 characters
 #: stand for themselves, all other bytes for characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -64,12 +66,7 @@ class PieceEncoder(dict):
         return [token.id for token in self.model.tokenize(name)]
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece.rstrip(_MARKS)
-        if (ids := self.older.get(piece)) is not None:
-            pass
-        elif word != piece and word[-1:].isalpha():  # the marks after a word are a token of their own
-            ids = self[word] + self[piece[len(word):]]
-        else:
+        if (ids := self.older.get(piece)) is None:
             encode = self._encode_word if piece[piece[0] == " ":].isalpha() else self._encode
             ids = pack(f"<{len(found := encode(piece))}I", *found)
         if len(piece) <= LONGEST:
