@@ -13,8 +13,7 @@ from churnwise.config import DEFAULT_RUN_TS
 from churnwise.operators import changes as ch
 from churnwise.operators import conform as cf
 from churnwise.operators.keys import apply_defaults, dimension_defaults
-from churnwise.plans.nightly import load_id_for
-from churnwise.session import warehouse_for
+from churnwise.session import delivery_id, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import load_feeds
 
@@ -38,6 +37,19 @@ def landing_audit_rows(dimension: DataFrame, actor: str, run_ts: dt.datetime) ->
     )
 
 
+def log_landed_customers(dimension: DataFrame, audit_log: str, load_id: str) -> None:
+    """Log the landing of customers that no earlier delivery has landed; their
+    audit ids go on after the last one given."""
+    rows = landing_audit_rows(dimension, LOADER, DEFAULT_RUN_TS)
+    logged = store.read_appended(dimension.sparkSession, audit_log, rows.schema, exclude_batch=f"landing-{load_id}")
+    logged = logged.where("seq IS NULL")
+    last = logged.agg(F.coalesce(F.max("audit_id") - LANDING_AUDIT_BASE, F.lit(0)).cast("bigint")).first()[0]
+    new = rows.join(logged.select("record_reference"), "record_reference", "left_anti")
+    store.append_once(
+        new.withColumn("audit_id", F.col("audit_id") + last).select(*rows.columns), audit_log, f"landing-{load_id}"
+    )
+
+
 def _outcomes(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame]:
     feeds = load_feeds(spark, feeds_dir)
     dimension = cf.accepted_rows(cf.conform_customers(feeds.customers))
@@ -61,13 +73,13 @@ def customer_change_capture(spark: SparkSession, feeds_dir: str) -> DataFrame:
     snapshot, quarantine rejected changes and append the audit rows once.
     Returns each distinct change with its outcome."""
     warehouse = warehouse_for(spark, feeds_dir)
-    batch = f"changes-{load_id_for(feeds_dir)}"
+    batch = f"changes-{delivery_id(spark, feeds_dir)}"
     dimension, outcomes = _outcomes(spark, feeds_dir)
     outcomes = store.replace_snapshot(outcomes, f"{warehouse}/staging/change_outcomes", batch)
     store.replace_snapshot(
         ch.apply_customer_changes(dimension, outcomes), f"{warehouse}/dim_customers_current", batch
     )
-    store.append_once(ch.audit_changes(outcomes), f"{warehouse}/audit_log", batch)
+    store.append_new(ch.audit_changes(outcomes), f"{warehouse}/audit_log", "seq", batch)
     store.append_once(
         outcomes.where(F.col("outcome") != ch.APPLIED).drop("_old", "_new"),
         f"{warehouse}/quarantine/customer_changes",

@@ -13,10 +13,10 @@ from churnwise.operators import conform as cf
 from churnwise.operators import keys as ky
 from churnwise.operators import quality as qa
 from churnwise.operators.calendar import month_calendar
-from churnwise.plans.changes import LOADER, landing_audit_rows
+from churnwise.plans.changes import log_landed_customers
 from churnwise.operators.interventions import support_escalations
-from churnwise.plans.nightly import conform_feeds, load_id_for, summary_from
-from churnwise.session import warehouse_for
+from churnwise.plans.nightly import conform_feeds, store_accepted, summary_from
+from churnwise.session import delivery_id, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import load_feeds, read_feed
 from churnwise.sources.schemas import FEED_KEYS, RAW_FEEDS, RAW_TRANSACTIONS
@@ -32,7 +32,7 @@ def feed_profile(name: str, df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_versions")
     )
     totals = versions.agg(
-        F.sum("_copies").alias("rows_read"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_copies"))), F.lit(0)).alias("null_keys"),
     )
@@ -50,7 +50,7 @@ def land_raw_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Read the four raw feeds with their declared schemas, land each as a
     staging snapshot (a rerun replaces it) and profile what was landed."""
     warehouse = warehouse_for(spark, feeds_dir)
-    load_id = load_id_for(feeds_dir)
+    load_id = delivery_id(spark, feeds_dir)
     profiles = []
     for name in RAW_FEEDS:
         landed = store.replace_snapshot(
@@ -63,9 +63,9 @@ def land_raw_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def conform_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Conform landed customers: publish the accepted dimension, quarantine
     rule breakers with reasons and append one INSERT audit row per accepted
-    customer (once per load)."""
+    customer that the log does not have yet."""
     warehouse = warehouse_for(spark, feeds_dir)
-    load_id = load_id_for(feeds_dir)
+    load_id = delivery_id(spark, feeds_dir)
     annotated = store.replace_snapshot(
         cf.with_customer_keys(cf.conform_customers(load_feeds(spark, feeds_dir).customers)),
         f"{warehouse}/conformed/customers",
@@ -74,30 +74,20 @@ def conform_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     dimension = cf.accepted_rows(annotated)
     store.replace_snapshot(dimension, f"{warehouse}/dim_customers", load_id)
     store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/customers", load_id)
-    store.append_once(
-        landing_audit_rows(dimension, LOADER, DEFAULT_RUN_TS), f"{warehouse}/audit_log",
-        f"landing-{load_id}",
-    )
+    log_landed_customers(dimension, f"{warehouse}/audit_log", load_id)
     return annotated
 
 
 def _conform_fact(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     warehouse = warehouse_for(spark, feeds_dir)
-    load_id = load_id_for(feeds_dir)
+    load_id = delivery_id(spark, feeds_dir)
     annotated = store.replace_snapshot(
         getattr(conform_feeds(load_feeds(spark, feeds_dir)), name),
         f"{warehouse}/conformed/{name}",
         load_id,
     )
     store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/{name}", load_id)
-    accepted = cf.accepted_rows(annotated)
-    if name == "transactions":
-        store.write_monthly(
-            accepted.drop("month"), f"{warehouse}/fact_transactions", "transaction_date", load_id
-        )
-    else:
-        table = {"activity": "fact_customer_activity", "tickets": "fact_support_interactions"}[name]
-        store.append_once(accepted, f"{warehouse}/{table}", load_id)
+    store_accepted(name, cf.accepted_rows(annotated), warehouse, load_id)
     return annotated
 
 
@@ -143,7 +133,7 @@ def _stored_payments(spark: SparkSession, feeds_dir: str) -> str:
     return its path."""
     path = f"{warehouse_for(spark, feeds_dir)}/fact_transactions"
     payments = conform_feeds(load_feeds(spark, feeds_dir)).payments
-    store.write_monthly(payments.drop("month"), path, "transaction_date", load_id_for(feeds_dir))
+    store.write_monthly(payments.drop("month"), path, "transaction_date", delivery_id(spark, feeds_dir))
     return path
 
 
@@ -207,7 +197,7 @@ def replace_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the customer risk summary twice under one run id and return
     the current snapshot: the rerun replaces the table, it never grows."""
     table = f"{warehouse_for(spark, feeds_dir)}/snapshots/mv_customer_risk_summary"
-    run_id = f"{DEFAULT_AS_OF:%Y%m%d}-{load_id_for(feeds_dir)}"
+    run_id = f"{DEFAULT_AS_OF:%Y%m%d}-{delivery_id(spark, feeds_dir)}"
     summary = summary_from(conform_feeds(load_feeds(spark, feeds_dir)), DEFAULT_AS_OF)
     for _ in range(2):
         store.replace_snapshot(summary, table, run_id)
@@ -219,7 +209,7 @@ def append_rows_once(spark: SparkSession, feeds_dir: str) -> DataFrame:
     twice under one batch id (a retried batch) and return the queue: it
     holds every escalation once."""
     table = f"{warehouse_for(spark, feeds_dir)}/appends/escalations"
-    batch = f"escalations-{load_id_for(feeds_dir)}"
+    batch = f"escalations-{delivery_id(spark, feeds_dir)}"
     rows = support_escalations(conform_feeds(load_feeds(spark, feeds_dir)).support)
     for _ in range(2):
         store.append_once(rows, table, batch)

@@ -15,12 +15,9 @@ feeds from a folder and return the result as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_RUN_TS, RetentionConfig
@@ -29,7 +26,7 @@ from churnwise.operators import interventions as iv
 from churnwise.operators import reports as rp
 from churnwise.operators import rollups, scoring
 from churnwise.operators.quality import assert_in_range
-from churnwise.session import materialize, warehouse_for
+from churnwise.session import delivery_id, materialize, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import Feeds, load_feeds
 from churnwise.sources.schemas import INTERVENTIONS
@@ -105,50 +102,24 @@ class NightlyOutputs:
     new_actions: DataFrame
 
 
-def load_id_for(feeds_dir: str) -> str:
-    """Identity of one delivery of the feeds: reloading it replaces its batch."""
-    return hashlib.sha1(os.path.abspath(feeds_dir).encode()).hexdigest()[:12]
-
-
 def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Conformed:
-    """Land one delivery: quarantine and fact store from one annotation pass.
-
-    Each feed is annotated once and persisted (memory, spilling to executor
-    disk; a lost executor's part is recomputed from its lineage), then its
-    rejected rows go to quarantine with their reasons and its accepted rows
-    to the warehouse: customers to the dimension snapshot, payments to the
-    monthly store, sessions and tickets as batch ``load_id`` of their fact
-    tables. Landing the same load again adds nothing. Returns the landed
-    rows, read back from the warehouse, so later steps start from the
-    written tables rather than recomputing conformance.
+    """Land one delivery; returns its accepted rows, read back.
+
+    Each annotated feed is written once, and all else starts from that copy:
+    rejected rows go to quarantine with their reasons, customers to the
+    dimension snapshot, payments to the monthly store, and sessions and
+    tickets whose ids are not stored yet to their fact tables. Landing the
+    same delivery again adds nothing.
     """
-    tables = {
-        "customers": f"{warehouse}/dim_customers",
-        "transactions": f"{warehouse}/fact_transactions",
-        "activity": f"{warehouse}/fact_customer_activity",
-        "tickets": f"{warehouse}/fact_support_interactions",
-    }
     accepted = {}
     for name in ("customers", "transactions", "activity", "tickets"):
         annotated = getattr(conformed, name)
         if name == "customers":
             annotated = cf.with_customer_keys(annotated)
-        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
         store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/{name}", load_id)
-        rows = cf.accepted_rows(annotated)
-        if name == "customers":
-            accepted[name] = store.replace_snapshot(rows, tables[name], load_id)
-        elif name == "transactions":
-            store.write_monthly(rows.drop("month"), tables[name], "transaction_date", load_id)
-            accepted[name] = store.read_monthly(
-                conformed.payments.sparkSession, tables[name], rows.schema
-            )
-        else:
-            store.append_once(rows, tables[name], load_id)
-            accepted[name] = store.read_appended(
-                rows.sparkSession, tables[name], rows.schema, batch_prefix=load_id
-            )
-        annotated.unpersist()
+        accepted[name] = cf.accepted_rows(annotated)
+        store_accepted(name, accepted[name], warehouse, load_id)
     return Conformed(
         {
             "customers": lambda: conformed.customers,
@@ -163,6 +134,18 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
     )
 
 
+def store_accepted(name: str, rows: DataFrame, warehouse: str, load_id: str) -> None:
+    """Put a feed's accepted rows where the warehouse keeps them."""
+    if name == "customers":
+        store.replace_snapshot(rows, f"{warehouse}/dim_customers", load_id)
+    elif name == "transactions":
+        store.write_monthly(rows.drop("month"), f"{warehouse}/fact_transactions", "transaction_date", load_id)
+    elif name == "activity":
+        store.append_new(rows, f"{warehouse}/fact_customer_activity", "activity_id", load_id)
+    else:
+        store.append_new(rows, f"{warehouse}/fact_support_interactions", "ticket_id", load_id)
+
+
 def queue_table(warehouse: str) -> str:
     """Path of the warehouse's action queue."""
     return f"{warehouse}/retention_interventions"
@@ -218,7 +201,7 @@ def nightly_retention_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Run the nightly job on the feeds in ``feeds_dir``; returns the
     published feature table."""
     feeds = load_feeds(spark, feeds_dir)
-    out = run_nightly(spark, feeds, warehouse_for(spark, feeds_dir), load_id_for(feeds_dir))
+    out = run_nightly(spark, feeds, warehouse_for(spark, feeds_dir), delivery_id(spark, feeds_dir))
     return out.features
 
 
@@ -331,10 +314,9 @@ def export_report_csvs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     under the warehouse's ``exports``; returns the summary file's rows."""
     feeds = load_feeds(spark, feeds_dir)
     warehouse = warehouse_for(spark, feeds_dir)
-    features = store.replace_snapshot(
-        nightly_features(feeds), f"{warehouse}/exports/_features", load_id_for(feeds_dir)
-    )
-    out = f"{warehouse}/exports/{load_id_for(feeds_dir)}-{uuid.uuid4().hex[:12]}"
+    load_id = delivery_id(spark, feeds_dir)
+    features = store.replace_snapshot(nightly_features(feeds), f"{warehouse}/exports/_features", load_id)
+    out = f"{warehouse}/exports/{load_id}-{uuid.uuid4().hex[:12]}"
     summary = rp.dashboard_csv_rows(rp.executive_dashboard(features))
     store.export_csv(summary.orderBy("risk_level"), f"{out}/executive_summary")
     store.export_csv(rp.at_risk_customers(features).orderBy("position"), f"{out}/at_risk_customers")

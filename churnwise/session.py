@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise import __version__
 
@@ -49,10 +50,20 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def warehouse_for(spark: SparkSession, feeds_dir: str) -> str:
     """A warehouse folder of its own for each input folder, so runs over
-    different inputs never mix their tables."""
-    name = os.path.basename(os.path.normpath(feeds_dir)) or "feeds"
-    digest = hashlib.sha1(os.path.abspath(feeds_dir).encode()).hexdigest()[:10]
-    return f"{warehouse_root(spark)}/{name}-{digest}"
+    different inputs never mix their tables. A path with a scheme means the
+    same folder wherever the job is started."""
+    where = feeds_dir.rstrip("/") if ":/" in feeds_dir else os.path.abspath(feeds_dir)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:10]
+    return f"{warehouse_root(spark)}/{os.path.basename(where) or 'feeds'}-{digest}"
+
+
+def delivery_id(spark: SparkSession, feeds_dir: str) -> str:
+    """Identity of what now lies in ``feeds_dir``: it changes with any file's
+    name, size or modification time. Only the listing is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(feeds_dir)
+             .select(F.xxhash64(F.regexp_extract("path", "[^/]*$", 0), "length", "modificationTime").alias("file")))
+    total = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("file").alias("files")).first()
+    return hashlib.sha1(f"{total['n']}-{total['files']}".encode()).hexdigest()[:12]
 
 
 def build_session(app_name: str = "churnwise", master: str | None = None) -> SparkSession:

@@ -13,8 +13,8 @@ pattern that keeps reruns harmless and readers consistent:
   table's ``_batches`` log; a batch already recorded is skipped, a batch that
   failed part-way is replaced on retry (dynamic partition overwrite), and
   readers only see recorded batches;
-* payments are stored by ``month=`` partition, so a date-range read lists
-  only the months it overlaps; each load is recorded and loads once.
+* payments are a snapshot split by ``month=`` partition, so a date-range read
+  lists only the months it overlaps.
 
 The logs hold one small row per write, so they grow with the number of
 runs and batches, never with the data.
@@ -133,6 +133,13 @@ def append_once(df: DataFrame, table_path: str, batch_id: str) -> bool:
     return True
 
 
+def append_new(df: DataFrame, table_path: str, key: str, batch_id: str) -> bool:
+    """``append_once`` for the rows whose ``key`` no other batch has stored:
+    of an id delivered again, the row stored first stays."""
+    stored = read_appended(df.sparkSession, table_path, T.StructType([df.schema[key]]), exclude_batch=batch_id)
+    return append_once(df.join(stored, key, "left_anti").select(*df.columns), table_path, batch_id)
+
+
 def read_appended(
     spark: SparkSession,
     table_path: str,
@@ -161,37 +168,45 @@ def read_appended(
 
 
 def write_monthly(df: DataFrame, table_path: str, date_col: str, load_id: str) -> bool:
-    """Store rows by the month of ``date_col`` (``month=YYYY-MM-01``).
-
-    A load already recorded is skipped; a new load replaces the months it
-    holds (it carries their full history), so no month is ever doubled.
-    Callers reject dates outside the store's calendar first. The rebalance
-    hint clusters rows by month, so each task writes few files, while
-    adaptive execution splits a month too large for one task.
+    """Publish ``df`` as the store's rows, split by the month of ``date_col``
+    (``month=YYYY-MM-01``); returns whether it wrote.
+
+    All months appear together, once the whole version is written. The load
+    that is current already is not written again. Callers reject dates
+    outside the store's calendar first. The rebalance hint clusters rows by
+    month, so each task writes few files, while adaptive execution splits a
+    month too large for one task.
     """
     spark = df.sparkSession
-    log = f"{table_path}/_loads"
-    if is_committed(spark, log, load_id):
+    if (current_version(spark, table_path) or "").startswith(f"{load_id}-"):
         return False
+    version = f"{load_id}-{uuid.uuid4().hex[:12]}"
     (
         df.withColumn("month", month_of(date_col))
         .hint("rebalance", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
+        .write.partitionBy("month")
+        .parquet(f"{table_path}/version={version}")
     )
-    _commit(spark, log, load_id)
+    commit = spark.createDataFrame([(load_id, version, _now())], _COMMIT_SCHEMA)
+    commit.write.mode("append").parquet(f"{table_path}/_commits")
     return True
 
 
+def _read_months(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """The current version of a monthly store, ``month`` last (empty if it
+    holds no rows)."""
+    full = T.StructType([f for f in schema.fields if f.name != "month"] + [T.StructField("month", T.DateType())])
+    version = current_version(spark, table_path)
+    if version is None:
+        raise FileNotFoundError(f"no committed load under {table_path}")
+    return spark.read.schema(full).parquet(f"{table_path}/version={version}")
+
+
 def read_monthly(
     spark: SparkSession, table_path: str, schema: T.StructType
 ) -> DataFrame:
     """Every stored row of a monthly store, with ``month`` as stored."""
-    fields = [f for f in schema.fields if f.name != "month"]
-    full = T.StructType(fields + [T.StructField("month", T.DateType())])
-    return spark.read.schema(full).parquet(table_path).select(*[f.name for f in schema.fields])
+    return _read_months(spark, table_path, schema).select(*schema.names)
 
 
 def scan_date_range(
@@ -203,10 +218,9 @@ def scan_date_range(
     The filter on the ``month`` partition column lets Spark list only the
     overlapping months; the date filter alone would scan every month.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("month", T.DateType())])
     first_month = dt.date(lo.year, lo.month, 1)
     return (
-        spark.read.schema(full).parquet(table_path)
+        _read_months(spark, table_path, schema)
         .where(F.col("month").between(F.lit(first_month), F.lit(hi)))
         .where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
     )

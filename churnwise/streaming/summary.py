@@ -2,17 +2,14 @@
 
 Each fact feed (sessions, tickets, payments) is its own stream. A
 micro-batch conforms its rows, sets aside ids that earlier batches already
-delivered (the first version wins), and folds the accepted facts into a
-per-customer state table of algebraic partials: latest session date,
-minute sum and count, ticket count, failure count, amount sum and count.
-
-The state table is partitioned into hash buckets of customers; a batch
-rewrites only the buckets its customers fall into (dynamic partition
-overwrite), so its cost follows the batch, not the whole customer base.
-Every merge records its epoch, and a replayed epoch whose merge already
-landed is skipped, so no fact is counted twice across restarts. The summary
-itself is the dimension joined to the three states, with the nightly
-defaults, so it matches the batch summary exactly.
+delivered (the first version wins), and stores the per-customer partial sums
+of the accepted facts: latest session date, minute sum and count, ticket
+count, failure count, amount sum and count.
+
+Partial sums are appended as the epoch's batch, and a replayed epoch finds or
+replaces its own, so no fact is counted twice across restarts. They are
+totalled on reading. The summary itself is the dimension joined to the three
+totals, with the nightly defaults, so it matches the batch summary exactly.
 """
 
 from __future__ import annotations
@@ -30,8 +27,6 @@ from churnwise.sources import store
 from churnwise.streaming.common import ids_seen_before, run_to_end, stream_feed
 from churnwise.session import materialize
 
-STATE_BUCKETS = 64
-_TAG_SCHEMA = T.StructType([T.StructField("tag", T.StringType())])
 
 # kind -> (feed, id column)
 FEEDS = {
@@ -47,64 +42,27 @@ def _paths(warehouse: str, kind: str) -> dict[str, str]:
         "seen": f"{base}/seen_{kind}",
         "facts": f"{base}/facts_{kind}",
         "state": f"{base}/state_{kind}",
-        "applied": f"{base}/state_{kind}/_applied",
         "checkpoint": f"{base}/checkpoints/{kind}",
     }
 
 
-def _partials(kind: str, accepted: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """Per-customer partials of one batch, and how two partials merge."""
-    keyed = accepted.where(F.col("customer_id").isNotNull()).withColumn(
-        "customer_id", norm_id("customer_id")
-    )
-    if kind == "activity":
-        parts = {
+def _partials(kind: str, accepted: DataFrame) -> DataFrame:
+    """Per-customer partial sums of one batch."""
+    keyed = accepted.where(F.col("customer_id").isNotNull()).withColumn("customer_id", norm_id("customer_id"))
+    parts = {
+        "activity": {
             "last_date": F.max("activity_date"),
             "minutes_sum": F.sum(F.col("session_duration_minutes").cast("decimal(12,2)")).cast("decimal(24,2)"),
             "minutes_n": F.count("session_duration_minutes"),
-        }
-        merge = {"last_date": F.max("last_date"), "minutes_sum": F.sum("minutes_sum").cast("decimal(24,2)"),
-                 "minutes_n": F.sum("minutes_n")}
-    elif kind == "tickets":
-        parts = {"tickets": F.count(F.lit(1))}
-        merge = {"tickets": F.sum("tickets")}
-    else:
-        parts = {
+        },
+        "tickets": {"tickets": F.count(F.lit(1))},
+        "payments": {
             "failed": F.count_if(F.col("payment_status") == "FAILED"),
             "amount_sum": F.sum("amount").cast("decimal(24,2)"),
             "amount_n": F.count("amount"),
-        }
-        merge = {"failed": F.sum("failed"), "amount_sum": F.sum("amount_sum").cast("decimal(24,2)"),
-                 "amount_n": F.sum("amount_n")}
-    delta = keyed.groupBy("customer_id").agg(*[e.alias(n) for n, e in parts.items()])
-    return delta, merge
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("customer_id"), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def merge_state(delta: DataFrame, merge: dict[str, Column], paths: dict[str, str], tag: str) -> None:
-    """Fold a batch's partials into the bucketed state, once per tag."""
-    spark = delta.sparkSession
-    applied = store.try_read(spark, paths["applied"], _TAG_SCHEMA)
-    if applied is not None and applied.where(F.col("tag") == tag).limit(1).count():
-        return
-    delta = materialize(delta.withColumn("bucket", _bucket()))
-    buckets = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-    if buckets:
-        full = T.StructType(list(delta.schema.fields))
-        old = store.try_read(spark, paths["state"], full)
-        rows = delta if old is None else delta.unionByName(old.where(F.col("bucket").isin(buckets)))
-        merged = rows.groupBy("customer_id", "bucket").agg(*[e.alias(n) for n, e in merge.items()])
-        merged = materialize(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(paths["state"])
-        )
-    spark.createDataFrame([(tag,)], _TAG_SCHEMA).write.mode("append").parquet(paths["applied"])
+        },
+    }[kind]
+    return keyed.groupBy("customer_id").agg(*[e.alias(n) for n, e in parts.items()])
 
 
 def fold_batch(kind: str, batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: str) -> None:
@@ -121,13 +79,16 @@ def fold_batch(kind: str, batch: DataFrame, epoch: int, dimension: DataFrame, wa
     elif kind == "tickets":
         annotated = cf.conform_tickets(batch)
     else:
+        # A customer may be delivered after the payment; the summary drops
+        # payments whose customer never comes.
         annotated = cf.conform_transactions(batch, dimension)
+        waiting = F.col("reasons") == F.array(F.lit("unknown_customer"))
+        annotated = annotated.withColumn("accepted", F.col("accepted") | waiting)
     fresh = materialize(annotated.join(seen_before, key, "left_anti"))
     store.append_once(fresh.select(key).distinct(), paths["seen"], tag)
     accepted = cf.accepted_rows(fresh)
     store.append_once(accepted, paths["facts"], tag)
-    delta, merge = _partials(kind, accepted)
-    merge_state(delta, merge, paths, tag)
+    store.append_once(_partials(kind, accepted), paths["state"], tag)
 
 
 # Columns and types of each state table.
@@ -139,15 +100,13 @@ STATE_COLUMNS = {
 }
 
 
-def _state(spark: SparkSession, warehouse: str, kind: str) -> DataFrame | None:
+def _state(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
+    """The partial sums of all recorded batches, totalled per customer."""
     cols = STATE_COLUMNS[kind]
-    schema = T.StructType(
-        [T.StructField("customer_id", T.StringType())]
-        + [T.StructField(c, t) for c, t in cols.items()]
-        + [T.StructField("bucket", T.IntegerType())]
-    )
-    state = store.try_read(spark, _paths(warehouse, kind)["state"], schema)
-    return None if state is None else state.select("customer_id", *cols)
+    schema = T.StructType([T.StructField("customer_id", T.StringType()), *(T.StructField(c, t) for c, t in cols.items())])
+    parts = store.read_appended(spark, _paths(warehouse, kind)["state"], schema)
+    total = {c: (F.max(c) if c == "last_date" else F.sum(c).cast(t)).alias(c) for c, t in cols.items()}
+    return parts.groupBy("customer_id").agg(*total.values())
 
 
 def current_summary(
@@ -155,12 +114,8 @@ def current_summary(
 ) -> DataFrame:
     """The risk summary from the streamed state, with the nightly defaults."""
     customers = dimension.select(norm_id("customer_id").alias("customer_id"))
-    for kind, cols in STATE_COLUMNS.items():
-        state = _state(spark, warehouse, kind)
-        if state is None:
-            customers = customers.withColumns({c: F.lit(None).cast(t) for c, t in cols.items()})
-        else:
-            customers = customers.join(state, "customer_id", "left")
+    for kind in STATE_COLUMNS:
+        customers = customers.join(_state(spark, warehouse, kind), "customer_id", "left")
     zero = F.lit(0).cast("decimal(12,2)")
 
     def mean(total: str, n: str, out: str) -> Column:
