@@ -81,8 +81,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     them; reads only the columns that the caller goes on to use."""
     stored = spark.read.schema(FILE_SCHEMA).parquet(path)
     slices = stored.groupBy("slice").agg(F.sum("n_tokens").alias("ids"))
-    # One row for each task that wrote: a table of the size of a file listing.
+    # One row for each task that wrote, no more than there are files: small enough to broadcast.
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("slice", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("slice_offset"))
-    return stored.join(slices, "slice").select(
+    return stored.join(F.broadcast(slices), "slice").select(
         "doc_id", (F.col("slice_offset") + F.col("slice_start")).alias("start"), "n_tokens", "token_ids")
