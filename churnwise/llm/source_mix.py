@@ -119,7 +119,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     # The seeded order is cut into 65,536 slices; only the slice in which a
     # group's share ends is looked at document by document.
     partly = plan.where("rest > 0").select(F.col("members").alias("group"), "rest")
-    sliced = docs.join(partly, F.col("members").eqNullSafe(F.col("group"))).withColumn("slice", F.shiftright("order", 48))
+    sliced = docs.join(F.broadcast(partly), F.col("members").eqNullSafe(F.col("group"))).withColumn("slice", F.shiftright("order", 48))
     so_far = Window.partitionBy("group").orderBy("slice")
     ends = (sliced.groupBy("group", "slice", "rest").agg(F.sum("size").alias("size"))
             .withColumn("until", F.sum("size").over(so_far))
@@ -151,7 +151,8 @@ def mix_sources(docs: DataFrame, members: Column, size: Column, row_id: Column,
                        F.xxhash64(F.lit(seed), row_id).alias("order"))
     plan = plan_mix(materialize(rows.drop("doc")), weights, max_repeats).withColumnRenamed("members", "planned")
     extra = F.coalesce((F.col("order") <= F.col("extra_until")).cast("long"), F.lit(0))
-    return rows.join(plan, F.col("members").eqNullSafe(F.col("planned"))).select(
+    # At most MAX_GROUPS short rows, so texts need not move to meet them.
+    return rows.join(F.broadcast(plan), F.col("members").eqNullSafe(F.col("planned"))).select(
         "doc", "size", (F.col("repeats") + extra).alias("copies"), "source_size", "target")
 
 
