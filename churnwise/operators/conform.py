@@ -221,19 +221,25 @@ def accepted_customers(raw_customers: DataFrame) -> DataFrame:
     return accepted_rows(conform_customers(raw_customers))
 
 
-def accepted_transactions(raw_transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+def accepted_transactions(raw_transactions: DataFrame, dimension: DataFrame | None) -> DataFrame:
     """Accepted payments without annotating the rejected ones: the original
     version of each id that names a known customer, has a date inside the
-    calendar, no negative amount and no over-long text."""
-    # A semi-join never multiplies rows, so the ids need no distinct.
-    known = dimension.select(norm_id("customer_id").alias("_known_id"))
+    calendar, no negative amount and no over-long text.
+
+    Without a dimension, any customer passes. Sums per customer are cheaper
+    that way: they are compared with the customers once they are small, so a
+    customer with a large share of the payments never has to meet in one task.
+    """
     date = F.col("transaction_date")
     rows = first_versions(raw_transactions, "transaction_id").where(
         date.between(F.lit(CALENDAR_FIRST_DAY), F.lit(CALENDAR_LAST_DAY))
         & F.coalesce(F.col("amount") >= 0, F.lit(True))
         & ~too_long(LENGTH_LIMITS["raw_transactions"])
     )
-    kept = rows.join(known, norm_id(rows["customer_id"]) == known["_known_id"], "left_semi")
+    kept = rows
+    if dimension is not None:  # a semi-join never multiplies rows, so the ids need no distinct
+        known = dimension.select(norm_id("customer_id").alias("_known_id"))
+        kept = rows.join(known, norm_id(rows["customer_id"]) == known["_known_id"], "left_semi")
     return kept.select(
         "transaction_id", norm_id("customer_id").alias("customer_id"), "transaction_date",
         month_of("transaction_date").alias("month"), "amount", "payment_status",

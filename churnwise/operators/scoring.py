@@ -23,8 +23,8 @@ from churnwise.operators.keys import assign_surrogate_keys
 def score_expr(weights: ScoreWeights = ScoreWeights()) -> Column:
     """min(cap, round(w_days*days + w_fail*failures + w_ticket*tickets, 2)).
 
-    No lower clamp: activity dated after ``as_of`` gives a negative score,
-    which the run's range check then rejects. Spend and session length do
+    Activity dated after ``as_of`` gives a negative score, which the run's
+    range check then rejects; one too low for the column shows its lowest value. Spend and session length do
     not count.
     """
     raw = (
@@ -33,7 +33,7 @@ def score_expr(weights: ScoreWeights = ScoreWeights()) -> Column:
         + dec(weights.per_support_ticket, 10, 4)
         * F.col("support_ticket_count").cast("decimal(20,0)")
     )
-    return F.least(dec(weights.cap, 10, 4), F.round(raw, 2)).cast("decimal(5,2)")
+    return F.greatest(dec("-999.99", 10, 4), F.least(dec(weights.cap, 10, 4), F.round(raw, 2))).cast("decimal(5,2)")
 
 
 def band_expr(cutoffs: BandCutoffs = BandCutoffs(), score: str = "churn_risk_score") -> Column:

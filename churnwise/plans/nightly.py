@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import DEFAULT_AS_OF, DEFAULT_CONFIG, DEFAULT_RUN_TS, RetentionConfig
+from churnwise.functions import norm_id
 from churnwise.operators import conform as cf
 from churnwise.operators import interventions as iv
 from churnwise.operators import reports as rp
@@ -39,7 +40,8 @@ class Conformed:
     distinct landed row annotated with ``accepted`` and ``reasons`` (for
     quarantine and reports); ``dimension``, ``payments``, ``sessions`` and
     ``support`` hold only the accepted rows, planned without annotating the
-    rejected ones (one shuffle per feed fewer).
+    rejected ones (one shuffle per feed fewer). ``any_payments`` also holds
+    payments of unknown customers, for sums that are matched with them later.
     """
 
     def __init__(self, build: dict) -> None:
@@ -56,6 +58,7 @@ class Conformed:
     tickets = property(lambda self: self._get("tickets"))
     dimension = property(lambda self: self._get("dimension"))
     payments = property(lambda self: self._get("payments"))
+    any_payments = property(lambda self: self._get("any_payments"))
     sessions = property(lambda self: self._get("sessions"))
     support = property(lambda self: self._get("support"))
 
@@ -70,6 +73,7 @@ def conform_feeds(feeds: Feeds) -> Conformed:
         tickets=lambda: cf.conform_tickets(feeds.tickets),
         dimension=lambda: cf.accepted_rows(c.customers),
         payments=lambda: cf.accepted_transactions(feeds.transactions, c.dimension),
+        any_payments=lambda: cf.accepted_transactions(feeds.transactions, None),
         sessions=lambda: cf.accepted_activity(feeds.activity),
         support=lambda: cf.accepted_tickets(feeds.tickets),
     )
@@ -79,7 +83,7 @@ def conform_feeds(feeds: Feeds) -> Conformed:
 def summary_from(conformed: Conformed, as_of: dt.date) -> DataFrame:
     """The risk summary of conformed feeds on ``as_of``."""
     return rollups.customer_risk_summary(
-        conformed.dimension, conformed.sessions, conformed.support, conformed.payments, as_of
+        conformed.dimension, conformed.sessions, conformed.support, conformed.any_payments, as_of
     )
 
 
@@ -128,6 +132,7 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
             "tickets": lambda: conformed.tickets,
             "dimension": lambda: accepted["customers"],
             "payments": lambda: accepted["transactions"],
+            "any_payments": lambda: accepted["transactions"],
             "sessions": lambda: accepted["activity"],
             "support": lambda: accepted["tickets"],
         }
@@ -249,7 +254,9 @@ def support_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def payment_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Failed payments and exact mean amount per customer."""
-    return rollups.payment_rollup(conform_feeds(load_feeds(spark, feeds_dir)).payments)
+    conformed = conform_feeds(load_feeds(spark, feeds_dir))
+    customers = conformed.dimension.select(norm_id("customer_id").alias("customer_id"))
+    return rollups.payment_rollup(conformed.any_payments).join(customers, "customer_id", "left_semi")
 
 
 def churn_score(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from churnwise.plans import ingest
+from churnwise.plans import ingest, quality
 from churnwise.plans.nightly import conform_feeds, nightly_retention_run, summary_from
 from churnwise.session import delivery_id, warehouse_for
 from churnwise.sources import store
@@ -103,3 +103,9 @@ def test_replayed_batches_count_once_and_early_payments_count(spark, feeds, monk
     as_of = dt.date(2026, 10, 1)
     got = summary.current_summary(spark, conformed.dimension, warehouse, as_of)
     assert sorted(got.collect()) == sorted(summary_from(conformed, as_of).select(*got.columns).collect())
+
+
+def test_far_out_scores_are_reported(spark, feeds):
+    _add(feeds, "raw_customer_activity", "activity_id", activity_date=dt.date(2040, 1, 1))
+    row = quality.dq_score_range(spark, feeds).first()
+    assert not row["passed"] and row["violations"] > 0
