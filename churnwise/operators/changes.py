@@ -220,6 +220,50 @@ def apply_customer_changes(dimension: DataFrame, outcomes: DataFrame) -> DataFra
     return untouched.unionByName(changed).select(*DIMENSION_COLUMNS)
 
 
+def dimension_history(dimension: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every version of every customer record with its period of validity.
+
+    A version starts with the landed customer (``from_seq`` NULL) or with an
+    applied INSERT or UPDATE, and ends with the next applied change that finds
+    the record under its key. Versions without an end are the rows of
+    ``apply_customer_changes``.
+    """
+    applied = outcomes.where(F.col("outcome") == APPLIED)
+    landed = dimension.select(
+        norm_id("customer_id").alias("customer_id"),
+        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(True).alias("_starts"),
+        *CUSTOMER_ATTRIBUTES,
+    )
+    started = applied.where(F.col("op") != "DELETE").select(
+        F.col("_new").alias("customer_id"), "seq", "changed_at", F.lit(True).alias("_starts"), *CUSTOMER_ATTRIBUTES
+    )
+    # An UPDATE that keeps its key ends a version with the row that starts the next.
+    ended = applied.where((F.col("op") == "DELETE") | _moves_key()).select(
+        F.col("_old").alias("customer_id"), "seq", "changed_at", F.lit(False).alias("_starts")
+    )
+    events = landed.unionByName(started).unionByName(ended, allowMissingColumns=True)
+    later = (
+        Window.partitionBy("customer_id")
+        .orderBy(F.col("seq").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    change = F.when(F.col("seq").isNotNull(), F.struct("seq", "changed_at"))
+    return (
+        events.withColumn("_end", F.last(change, ignorenulls=True).over(later))
+        .where("_starts")
+        .select(
+            "customer_id",
+            F.col("seq").alias("from_seq"),
+            F.col("_end.seq").alias("to_seq"),
+            F.col("changed_at").alias("valid_from"),
+            F.col("_end.changed_at").alias("valid_to"),
+            *CUSTOMER_ATTRIBUTES,
+        )
+    )
+
+
 def audit_changes(outcomes: DataFrame, table: str = "dim_customers") -> DataFrame:
     """One audit row per applied change: the unqualified table name, the
     operation, who and when, and the customer key (the old key of a DELETE,

@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.config import DEFAULT_AS_OF
+from churnwise.config import DEFAULT_AS_OF, STORE_FIRST_MONTH
 from churnwise.operators import analytics as an
+from churnwise.operators import lifecycle as lc
 from churnwise.operators import model as ml
 from churnwise.operators.history import month_starts, point_in_time_summary
 from churnwise.plans.nightly import conform_feeds, nightly_features, summary_from
@@ -23,6 +24,8 @@ MIGRATION_FROM = dt.date(2026, 7, 1)
 MIGRATION_TO = dt.date(2026, 10, 1)
 # The day after the churn labels' snapshot.
 LABEL_AS_OF = dt.date(2026, 7, 1)
+# The last month that the feeds cover in full.
+LAST_FULL_MONTH = dt.date(2026, 9, 1)
 
 
 def banded_history(spark: SparkSession, feeds_dir: str, dates: list[dt.date]) -> DataFrame:
@@ -113,3 +116,22 @@ def churn_model_calibration(spark: SparkSession, feeds_dir: str) -> DataFrame:
     model = ml.fit_churn_model(train)
     scored = ml.churn_probability(model, train).join(train.select("customer_id", "label"), "customer_id")
     return ml.calibration(scored)
+
+
+def failed_payment_recovery(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every failed payment and the day its customer next paid."""
+    c = conform_feeds(load_feeds(spark, feeds_dir))
+    return lc.failed_payment_recovery(c.any_payments, c.dimension)
+
+
+def monthly_revenue_movements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each month's revenue change by new, returning, growing, shrinking and
+    lost customers."""
+    c = conform_feeds(load_feeds(spark, feeds_dir))
+    return lc.monthly_revenue_movements(c.any_payments, c.dimension, STORE_FIRST_MONTH, LAST_FULL_MONTH)
+
+
+def signup_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Share of each month's new customers who use the product in later months."""
+    c = conform_feeds(load_feeds(spark, feeds_dir))
+    return lc.signup_cohort_retention(c.dimension, c.sessions, STORE_FIRST_MONTH, LAST_FULL_MONTH)

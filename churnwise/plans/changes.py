@@ -62,6 +62,12 @@ def apply_customer_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return ch.apply_customer_changes(dimension, outcomes)
 
 
+def customer_dimension_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every version of each customer record with its period of validity."""
+    dimension, outcomes = _outcomes(spark, feeds_dir)
+    return ch.dimension_history(dimension, outcomes)
+
+
 def audit_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """One audit row per change that touched a customer row."""
     _, outcomes = _outcomes(spark, feeds_dir)

@@ -433,3 +433,61 @@ SELECT risk_level, count(*) AS customers,
             AS DECIMAL(18,0)) * 0.01 AS avg_churn_probability
 FROM priced GROUP BY 1
 """
+
+FAILED_PAYMENT_RECOVERY = "WITH " + CONFORMED_CTE + """,
+recovered AS (
+    SELECT f.transaction_id, f.customer_id, f.transaction_date AS failed_on, f.amount,
+           (SELECT min(s.transaction_date) FROM payments s
+            WHERE s.customer_id = f.customer_id AND s.payment_status = 'SUCCESS'
+              AND s.transaction_date >= f.transaction_date) AS recovered_on
+    FROM payments f WHERE f.payment_status = 'FAILED'
+)
+SELECT *, recovered_on - failed_on AS days_to_recover FROM recovered
+"""
+
+MONTHLY_REVENUE_MOVEMENTS = "WITH " + CONFORMED_CTE + """,
+months AS (
+    SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-09-01', INTERVAL 1 MONTH)) AS DATE) AS month
+),
+paid AS (
+    SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(amount) AS amount
+    FROM payments WHERE payment_status = 'SUCCESS' GROUP BY 1, 2
+),
+grid AS (
+    SELECT m.month, c.customer_id, coalesce(p.amount, 0) AS now
+    FROM months m CROSS JOIN (SELECT DISTINCT customer_id FROM paid) c
+    LEFT JOIN paid p ON p.month = m.month AND p.customer_id = c.customer_id
+),
+steps AS (
+    SELECT month, now, coalesce(lag(now) OVER w, 0) AS before, coalesce(sum(now) OVER (
+               PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ), 0) AS ever
+    FROM grid WINDOW w AS (PARTITION BY customer_id ORDER BY month)
+)
+SELECT m.month, coalesce(sum(before), 0) AS opening,
+       coalesce(sum(now) FILTER (ever = 0), 0) AS new_revenue,
+       coalesce(sum(now) FILTER (before = 0 AND ever > 0), 0) AS returning,
+       coalesce(sum(now - before) FILTER (before > 0 AND now > before), 0) AS expansion,
+       coalesce(sum(before - now) FILTER (now > 0 AND now < before), 0) AS contraction,
+       coalesce(sum(before) FILTER (now = 0), 0) AS lost, coalesce(sum(now), 0) AS closing
+FROM months m LEFT JOIN steps s ON s.month = m.month GROUP BY 1
+"""
+
+SIGNUP_COHORT_RETENTION = "WITH " + CONFORMED_CTE + """,
+members AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month
+    FROM customers_ok WHERE signup_date IS NOT NULL
+),
+months AS (
+    SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-09-01', INTERVAL 1 MONTH)) AS DATE)
+           AS active_month
+),
+used AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', activity_date) AS DATE) AS active_month FROM sessions
+)
+SELECT m.signup_month, a.active_month, count(*) AS cohort_customers, count(u.customer_id) AS active_customers,
+       count(u.customer_id)::DOUBLE / count(*) AS active_share
+FROM members m JOIN months a ON a.active_month >= m.signup_month
+LEFT JOIN used u ON u.customer_id = m.customer_id AND u.active_month = a.active_month
+GROUP BY 1, 2
+"""

@@ -40,6 +40,11 @@ CASES = {
     "backfill_risk_trend": (analytics.backfill_risk_trend, expected_sql.BACKFILL_RISK_TREND),
     "band_migration": (analytics.band_migration, expected_sql.BAND_MIGRATION),
     "score_backtest_by_band": (analytics.score_backtest_by_band, expected_sql.SCORE_BACKTEST_BY_BAND),
+    "failed_payment_recovery": (analytics.failed_payment_recovery, expected_sql.FAILED_PAYMENT_RECOVERY),
+    "monthly_revenue_movements": (
+        analytics.monthly_revenue_movements, expected_sql.MONTHLY_REVENUE_MOVEMENTS,
+    ),
+    "signup_cohort_retention": (analytics.signup_cohort_retention, expected_sql.SIGNUP_COHORT_RETENTION),
     "weighted_revenue_at_risk": (nightly.weighted_revenue_at_risk, expected_sql.WEIGHTED_REVENUE_AT_RISK),
 }
 
