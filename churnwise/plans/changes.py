@@ -14,7 +14,7 @@ from churnwise.operators import changes as ch
 from churnwise.operators import conform as cf
 from churnwise.operators.keys import apply_defaults, dimension_defaults
 from churnwise.session import delivery_id, warehouse_for
-from churnwise.sources import store
+from churnwise.sources import audit_log, store
 from churnwise.sources.feeds import load_feeds
 
 # Audit ids: a change-feed row uses its seq; the INSERT row written when a
@@ -37,17 +37,15 @@ def landing_audit_rows(dimension: DataFrame, actor: str, run_ts: dt.datetime) ->
     )
 
 
-def log_landed_customers(dimension: DataFrame, audit_log: str, load_id: str) -> None:
+def log_landed_customers(dimension: DataFrame, warehouse: str, load_id: str) -> None:
     """Log the landing of customers that no earlier delivery has landed; their
     audit ids go on after the last one given."""
+    batch = f"landing-{load_id}"
     rows = landing_audit_rows(dimension, LOADER, DEFAULT_RUN_TS)
-    logged = store.read_appended(dimension.sparkSession, audit_log, rows.schema, exclude_batch=f"landing-{load_id}")
-    logged = logged.where("seq IS NULL")
+    logged = audit_log.landings(dimension.sparkSession, warehouse, exclude_batch=batch)
     last = logged.agg(F.coalesce(F.max("audit_id") - LANDING_AUDIT_BASE, F.lit(0)).cast("bigint")).first()[0]
     new = rows.join(logged.select("record_reference"), "record_reference", "left_anti")
-    store.append_once(
-        new.withColumn("audit_id", F.col("audit_id") + last).select(*rows.columns), audit_log, f"landing-{load_id}"
-    )
+    audit_log.append_landings(new.withColumn("audit_id", F.col("audit_id") + last), warehouse, batch)
 
 
 def _outcomes(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +83,7 @@ def customer_change_capture(spark: SparkSession, feeds_dir: str) -> DataFrame:
     store.replace_snapshot(
         ch.apply_customer_changes(dimension, outcomes), f"{warehouse}/dim_customers_current", batch
     )
-    store.append_new(ch.audit_changes(outcomes), f"{warehouse}/audit_log", "seq", batch)
+    audit_log.append_changes(ch.audit_changes(outcomes), outcomes, warehouse, batch)
     store.append_once(
         outcomes.where(F.col("outcome") != ch.APPLIED).drop("_old", "_new"),
         f"{warehouse}/quarantine/customer_changes",

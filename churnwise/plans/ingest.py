@@ -74,7 +74,7 @@ def conform_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     dimension = cf.accepted_rows(annotated)
     store.replace_snapshot(dimension, f"{warehouse}/dim_customers", load_id)
     store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/customers", load_id)
-    log_landed_customers(dimension, f"{warehouse}/audit_log", load_id)
+    log_landed_customers(dimension, warehouse, load_id)
     return annotated
 
 

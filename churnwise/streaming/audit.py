@@ -7,58 +7,31 @@ changes to the stream's change store and recomputes the outcomes of the
 changes whose keys it touches: a change's outcome depends only on the
 earlier changes of its keys and of keys linked to them by key-changing
 updates, so every other outcome stands. Only the difference from what is
-already logged goes to the audit *changelog*: ``+1`` rows for newly applied
-changes and ``-1`` rows retracting any that no longer apply. Audit rows are
-never rewritten, and the net log (rows whose signs sum to one) equals the
-batch audit once the stream is drained. Audit ids are change seqs, so a
-replayed epoch reproduces its rows.
+already logged goes to the audit log, which the batch jobs share: rows for
+newly applied changes and withdrawals of any that no longer apply. The rows
+that stand equal the batch audit once the stream is drained. Audit ids are
+change seqs, so a replayed epoch reproduces its rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnwise.operators import changes as ch
-from churnwise.sources import store
+from churnwise.sources import audit_log, store
 from churnwise.sources.schemas import CUSTOMER_CHANGES
 from churnwise.streaming.common import run_to_end, stream_feed
 from churnwise.session import materialize
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("audit_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("operation_type", T.StringType()),
-        T.StructField("changed_by", T.StringType()),
-        T.StructField("changed_at", T.TimestampNTZType()),
-        T.StructField("record_reference", T.StringType()),
-    ]
-)
-CHANGELOG_SCHEMA = T.StructType(list(AUDIT_SCHEMA.fields) + [T.StructField("sign", T.IntegerType())])
-
 
 def _tables(warehouse: str) -> dict[str, str]:
     return {
         "changes": f"{warehouse}/stream/customer_changes",
-        "changelog": f"{warehouse}/stream/audit_changelog",
         "checkpoint": f"{warehouse}/stream/checkpoints/customer_audit",
     }
 
 
-def net_audit(changelog: DataFrame) -> DataFrame:
-    """Audit rows whose additions outnumber their retractions."""
-    net = changelog.groupBy("seq").agg(F.sum("sign").alias("_net"))
-    return (
-        changelog.where(F.col("sign") > 0)
-        .dropDuplicates(["seq"])
-        .join(net.where(F.col("_net") > 0), "seq", "left_semi")
-        .select(*[f.name for f in AUDIT_SCHEMA.fields])
-    )
-
-
 def _keys(changes: DataFrame) -> DataFrame:
     old = changes.select(F.lower("old_customer_id").alias("key"))
     new = changes.select(F.lower("customer_id").alias("key"))
@@ -105,17 +78,7 @@ def audit_batch(batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: s
     received = store.read_appended(spark, t["changes"], CUSTOMER_CHANGES)
     touched = materialize(affected_changes(received, batch))
     current = materialize(ch.audit_changes(ch.change_outcomes(dimension, touched)))
-    logged = net_audit(
-        store.read_appended(spark, t["changelog"], CHANGELOG_SCHEMA, exclude_batch=tag)
-    ).join(touched.select("seq").distinct(), "seq", "left_semi")
-    added = current.join(logged, "seq", "left_anti").withColumn("sign", F.lit(1))
-    retracted = logged.join(current, "seq", "left_anti").withColumn("sign", F.lit(-1))
-    store.append_once(added.unionByName(retracted), t["changelog"], tag)
-
-
-def audit_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The net audit rows written so far."""
-    return net_audit(store.read_appended(spark, _tables(warehouse)["changelog"], CHANGELOG_SCHEMA))
+    audit_log.append_changes(current, touched, warehouse, f"stream-{tag}")
 
 
 def stream_customer_audit(
@@ -125,7 +88,7 @@ def stream_customer_audit(
     warehouse: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Drain the change stream into the audit changelog; returns the net log.
+    """Drain the change stream into the audit log; returns the changes that stand.
 
     ``dimension`` is the customer dimension the changes apply to.
     """
@@ -136,4 +99,4 @@ def stream_customer_audit(
         lambda batch, epoch: audit_batch(batch, epoch, dimension, warehouse),
         _tables(warehouse)["checkpoint"],
     )
-    return audit_log(spark, warehouse)
+    return audit_log.standing_changes(spark, warehouse)

@@ -10,6 +10,8 @@ import pytest
 from churnwise.operators import changes as ch
 from churnwise.operators import lifecycle as lc
 from churnwise.plans import changes as change_jobs
+from churnwise.plans import ingest, streams
+from churnwise.session import WAREHOUSE_CONF
 from churnwise.sources.schemas import CUSTOMER_CHANGES, RAW_CUSTOMERS
 from tests.compare import diff, rows_of
 from tests.conftest import data_dir
@@ -108,3 +110,24 @@ def test_open_versions_are_the_current_customers(spark):
     open_versions = change_jobs.customer_dimension_history(spark, folder).where("to_seq IS NULL")
     left, right = rows_of(open_versions.select(*current.columns).collect()), rows_of(current.collect())
     assert left == right, diff(left, right)
+
+
+@pytest.mark.parametrize("stream_first", [False, True])
+def test_batch_and_stream_log_each_change_once(spark, tmp_path, stream_first):
+    folder, usual = data_dir("odd"), spark.conf.get(WAREHOUSE_CONF)
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path))
+    try:
+        if stream_first:
+            streams.stream_customer_audit(spark, folder)
+        trail = streams.customer_audit_trail(spark, folder).collect()
+        again = streams.customer_audit_trail(spark, folder).collect()
+    finally:
+        spark.conf.set(WAREHOUSE_CONF, usual)
+    assert rows_of(trail) == rows_of(again)
+    landed = ingest.conform_customers(spark, folder).where("accepted").count()
+    changes = change_jobs.audit_changes(spark, folder).collect()
+    assert sum(r["inserts"] + r["updates"] + r["deletes"] for r in trail) == landed + len(changes)
+    last = {}
+    for c in changes:
+        last[c["record_reference"]] = max(last.get(c["record_reference"], (0, "")), (c["seq"], c["changed_by"]))
+    assert {r["record_reference"]: (r["last_seq"], r["last_changed_by"]) for r in trail if r["last_seq"]} == last
