@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.config import PRIORITIES, RISK_LEVELS
+from churnwise.config import PRIORITIES, RISK_LEVELS, STATUSES
 from churnwise.functions import norm_id
 from churnwise.operators.calendar import month_calendar
-from churnwise.sources.schemas import FEED_KEYS, LENGTH_LIMITS, NOT_NULL
+from churnwise.operators.conform import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
+from churnwise.sources.schemas import FEED_KEYS, LENGTH_LIMITS, NOT_NULL, UNIQUE_KEYS
 from churnwise.session import materialize
 
 
@@ -65,6 +66,37 @@ def check_constraints(feeds: dict[str, DataFrame], strict: bool = False) -> Data
     return result
 
 
+def breaks_rule(table: str) -> Column:
+    """Whether a row breaks a declared rule of its table on its own: a NULL or
+    over-long column, a payment outside the store's calendar, or an unknown
+    priority or status in the action queue. NULL passes all but the first."""
+    broken = [F.col(c).isNull() for c in NOT_NULL.get(table, ())]
+    broken += [F.char_length(F.col(c)) > n for c, n in LENGTH_LIMITS.get(table, ())]
+    if table == "raw_transactions":
+        broken.append(~F.col("transaction_date").between(F.lit(CALENDAR_FIRST_DAY), F.lit(CALENDAR_LAST_DAY)))
+    if table == "retention_interventions":
+        broken.append(~F.col("intervention_priority").isin(*PRIORITIES))
+        broken.append(~F.col("intervention_status").isin(*STATUSES))
+    return reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in broken], F.lit(False))
+
+
+def count_breaking_rows(rows: DataFrame, table: str) -> tuple[int, int]:
+    """Rows of a load, and those that break a rule of ``table``. Where the
+    table's key is unique, every row of a repeated key breaks it."""
+    key = UNIQUE_KEYS.get(table)
+    checked = rows.select(F.col(key) if key else F.lit(None).alias("_none"), breaks_rule(table).alias("_breaks"))
+    totals = (F.count(F.lit(1)).alias("offered"), F.count_if("_breaks").alias("breaking"))
+    if key:
+        repeated = F.col(key).isNotNull() & (F.col("offered") > 1)
+        checked = checked.groupBy(key).agg(*totals)
+        totals = (
+            F.coalesce(F.sum("offered"), F.lit(0)),
+            F.coalesce(F.sum(F.when(repeated, F.col("offered")).otherwise(F.col("breaking"))), F.lit(0)),
+        )
+    offered, breaking = checked.agg(*totals).first()
+    return offered, breaking
+
+
 def _result(agg: DataFrame, check_id: str, passed: Column, violations: Column, detail: Column) -> DataFrame:
     return agg.select(
         F.lit(check_id).alias("check_id"),

@@ -173,9 +173,22 @@ def run_nightly(
     """
     run_id = f"{as_of:%Y%m%d}-{load_id}"
     landed = land_conformed(conform_feeds(feeds), warehouse, load_id)
-    summary = store.replace_snapshot(
-        summary_from(landed, as_of), f"{warehouse}/mv_customer_risk_summary", run_id
-    )
+    return publish_run(spark, summary_from(landed, as_of), feeds.queue, warehouse, run_id, run_ts, config)
+
+
+def publish_run(
+    spark: SparkSession,
+    summary: DataFrame,
+    queue: DataFrame | None,
+    warehouse: str,
+    run_id: str,
+    run_ts: dt.datetime,
+    config: RetentionConfig,
+) -> NightlyOutputs:
+    """Publish the summary, features and revenue at risk of one run and queue
+    its new actions, the run's last write. ``queue`` is the delivered queue,
+    if any; actions of earlier runs in the warehouse suppress repeats too."""
+    summary = store.replace_snapshot(summary, f"{warehouse}/mv_customer_risk_summary", run_id)
     features = store.replace_snapshot(
         scoring.with_feature_ids(scoring.feature_table(summary, run_ts, config)),
         f"{warehouse}/customer_churn_features",
@@ -190,7 +203,7 @@ def run_nightly(
     )
     batch = f"nightly-{run_id}"
     earlier = store.read_appended(spark, queue_table(warehouse), INTERVENTIONS, exclude_batch=batch)
-    queue = earlier if feeds.queue is None else feeds.queue.unionByName(earlier)
+    queue = earlier if queue is None else queue.unionByName(earlier)
     actions = iv.new_interventions(features, queue, run_ts, rules=config.rules)
     # Materialize before appending: evaluated after the append, the
     # anti-join would see the new rows and come out empty.

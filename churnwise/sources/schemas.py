@@ -51,6 +51,12 @@ INTERVENTION_OUTCOMES = _schema(
     ("outcome_date", D), ("revenue_90d", MONEY),
 )
 
+
+
+def _later(feed: T.StructType) -> T.StructType:
+    return T.StructType([*feed.fields, T.StructField("delivered_on", D)])
+
+
 # Feed name -> declared schema. The four raw_* feeds are the nightly inputs.
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "raw_customers": RAW_CUSTOMERS,
@@ -61,6 +67,17 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "retention_interventions": INTERVENTIONS,
     "churn_labels": CHURN_LABELS,
     "intervention_outcomes": INTERVENTION_OUTCOMES,
+    "later_customers": _later(RAW_CUSTOMERS),
+    "later_transactions": _later(RAW_TRANSACTIONS),
+    "later_customer_activity": _later(RAW_ACTIVITY),
+    "later_support_tickets": _later(RAW_TICKETS),
+}
+# Deliveries after the first, told apart by their date.
+LATER_FEEDS = {
+    "customers": "later_customers",
+    "transactions": "later_transactions",
+    "activity": "later_customer_activity",
+    "tickets": "later_support_tickets",
 }
 RAW_FEEDS = ("raw_customers", "raw_transactions", "raw_customer_activity", "raw_support_tickets")
 
@@ -80,6 +97,7 @@ LENGTH_LIMITS: dict[str, tuple[tuple[str, int], ...]] = {
     "raw_support_tickets": (
         ("issue_category", 255), ("priority_level", 50), ("resolution_status", 50),
     ),
+    "retention_interventions": (("intervention_type", 255),),
 }
 # Columns that the warehouse declares NOT NULL beyond each feed's key.
 NOT_NULL: dict[str, tuple[str, ...]] = {
@@ -88,6 +106,12 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "raw_customer_activity": (),
     "raw_support_tickets": (),
 }
+# Tables that refuse a load holding their key more than once.
+UNIQUE_KEYS = {
+    "raw_customers": "customer_id",
+    "raw_customer_activity": "activity_id",
+    "raw_support_tickets": "ticket_id",
+}
 # Business key (first column) of each feed.
 FEED_KEYS = {name: schema.fields[0].name for name, schema in FEED_SCHEMAS.items()}
 
