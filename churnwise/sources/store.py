@@ -135,9 +135,14 @@ def append_once(df: DataFrame, table_path: str, batch_id: str) -> bool:
 
 def append_new(df: DataFrame, table_path: str, key: str, batch_id: str) -> bool:
     """``append_once`` for the rows whose ``key`` no other batch has stored:
-    of an id delivered again, the row stored first stays."""
+    of an id delivered again, the row stored first stays.
+
+    The stored ids are only matched with the batch's own, which adaptive
+    execution broadcasts when they are few, so a small batch does not shuffle
+    the table's history."""
     stored = read_appended(df.sparkSession, table_path, T.StructType([df.schema[key]]), exclude_batch=batch_id)
-    return append_once(df.join(stored, key, "left_anti").select(*df.columns), table_path, batch_id)
+    repeated = stored.join(df.select(key).distinct(), key, "left_semi").distinct()
+    return append_once(df.join(repeated, key, "left_anti").select(*df.columns), table_path, batch_id)
 
 
 def read_appended(
