@@ -2,7 +2,8 @@
 
 A tokenizer never joins text across the start of a word's own leading space, nor
 letters with marks. So a text is cut there, and each different piece is encoded
-once per worker.
+once per worker. Names of special tokens, such as an end of text, are found
+first, as the tokenizer does; they have ids of their own.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = {token.content: pack("<I", i) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.special_names = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.with_space = self._encode(" a") != self._encode("a")
 
@@ -78,7 +81,12 @@ class PieceEncoder(dict):
 
     def ids(self, text: str | None, end_id: int | None = None) -> np.ndarray:
         """Ids of a whole text (none for null), then ``end_id`` if given."""
-        found = b"".join(map(self.__getitem__, _PIECES.findall(text or "")))
+        text = text or ""
+        if any(name in text for name in self.special):
+            found = b"".join(self.special.get(part) or b"".join(map(self.__getitem__, _PIECES.findall(part)))
+                             for part in self.special_names.split(text))
+        else:
+            found = b"".join(map(self.__getitem__, _PIECES.findall(text)))
         if end_id is not None:
             found += np.array([end_id], "<u4").tobytes()
         return np.frombuffer(found, "<u4")
