@@ -24,11 +24,13 @@ from churnwise.session import materialize
 #: Elements that never belong to the main text.
 CUT = frozenset("""head title script style noscript template svg math iframe object canvas audio video nav aside footer
     header form button select textarea menu dialog""".split())
-#: The same, said by a word of a class, an id or a role.
-CUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav
-    navbar navigation menu breadcrumb breadcrumbs sidebar header footer masthead comment comments disqus replies
-    respond notice notices notification cookie cookies consent popup modal newsletter subscribe subscription share
-    sharing social related recommended pagination pager toolbar widget search login complementary contentinfo""".split())
+#: The same, said by a whole class name or id, and by a role. Names that may
+#: as well belong to content, such as a header or a notice, are left to the style tree.
+CUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo nav navbar navigation menu
+    breadcrumb breadcrumbs sidebar comments disqus cookies newsletter pagination pager toolbar""".split())
+CUT_ROLES = frozenset("banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+#: Elements that hold the main text whatever they are called.
+_KEPT = frozenset("html body main article".split())
 #: Elements that start a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr
@@ -38,7 +40,7 @@ _LEAVES = frozenset("p li dd dt h1 h2 h3 h4 h5 h6 hr td th tr tbody thead tfoot"
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "template")}
 
 
@@ -86,8 +88,10 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
             continue
         if stack and stack[-1][0] == tag and tag in _LEAVES:
             close(len(stack) - 1)
-        named = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower() if found[3] else ""
-        is_cut = tag in CUT and not (tag == "header" and main) or not CUT_NAMES.isdisjoint(re.split(r"[\s_-]+", named))
+        names = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(found[3])] if found[3] else []
+        named = " ".join(name for _, name in names)
+        is_cut = tag in CUT and not (tag == "header" and main) or tag not in _KEPT and any(
+            not (CUT_ROLES if kind == "role" else CUT_NAMES).isdisjoint(name.split()) for kind, name in names)
         if is_cut and tag not in BLOCKS:
             words.append(" ")
         if is_cut or tag in BLOCKS and tag not in _LEAVES:
