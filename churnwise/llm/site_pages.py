@@ -46,12 +46,10 @@ _RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "te
 
 def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
     """The text blocks of a page in order, each with the branch it lies on
-    (element and class names from the top), without what is always cut. If
-    the page has an article or main element, only what lies in one."""
+    (element and class names from the top), without what is always cut."""
     html, blocks, words, at = html or "", [], [], 0
     stack: list[tuple[str, str, bool]] = []  # open elements: tag, name in the branch, whether it is cut
     cut = main = 0
-    has_main = False
 
     def close(upto: int) -> None:
         nonlocal cut, main
@@ -62,7 +60,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
 
     def flush() -> None:
         if words and (text := " ".join(unescape("".join(words)).split())):
-            blocks.append((text, tuple(name for _, name, _ in stack), main > 0))
+            blocks.append((text, tuple(name for _, name, _ in stack)))
         words.clear()
 
     while at < len(html):
@@ -97,14 +95,12 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
         if is_cut or tag in BLOCKS and tag not in _LEAVES:
             stack.append((tag, f"{tag}.{named}" if named else tag, is_cut))
             cut += is_cut
-            if tag in ("article", "main"):
-                main += 1
-                has_main = has_main or not cut
+            main += tag in ("article", "main")
         if tag in _RAW_END:
             end = _RAW_END[tag].search(html, at)
             at = end.start() if end else len(html)
     flush()
-    return [(text, branch) for text, branch, in_main in blocks if in_main or not has_main]
+    return blocks
 
 
 def _host(url: str = "url") -> F.Column:
