@@ -4,7 +4,7 @@ its layout.
 The branches of all pages of a host are merged into one style tree. A branch
 that looks and reads the same on page after page carries no information, so
 its importance, an entropy over layouts and contents, is near zero, and it is
-cut from each page. What its element or class name declares as a menu, an
+cut from each page. So is a single block of text that most pages have there. What its element or class name declares as a menu, an
 advert and the like is cut in any case.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import sha1
 from html import unescape
 from zlib import crc32
 
@@ -50,6 +51,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
     html, blocks, words, at = html or "", [], [], 0
     stack: list[tuple[str, str, bool]] = []  # open elements: tag, name in the branch, whether it is cut
     cut = main = 0
+    leaf: tuple[str, ...] = ()  # name of the open block that holds text of its own
 
     def close(upto: int) -> None:
         nonlocal cut, main
@@ -60,7 +62,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
 
     def flush() -> None:
         if words and (text := " ".join(unescape("".join(words)).split())):
-            blocks.append((text, tuple(name for _, name, _ in stack)))
+            blocks.append((text, tuple(name for _, name, _ in stack) + leaf))
         words.clear()
 
     while at < len(html):
@@ -75,6 +77,7 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
         tag = found[2].lower()
         if tag in BLOCKS:
             flush()
+            leaf = ()
         if found[1]:
             upto = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if upto is not None:
@@ -87,15 +90,19 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
         if stack and stack[-1][0] == tag and tag in _LEAVES:
             close(len(stack) - 1)
         names = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(found[3])] if found[3] else []
-        named = " ".join(name for _, name in names)
+        # Ids and numbers differ from page to page.
+        named = re.sub(r"\d+", "", " ".join(name for kind, name in names if kind != "id"))
+        named = f"{tag}.{named}" if named else tag
         is_cut = tag in CUT and not (tag == "header" and main) or tag not in _KEPT and any(
             not (CUT_ROLES if kind == "role" else CUT_NAMES).isdisjoint(name.split()) for kind, name in names)
         if is_cut and tag not in BLOCKS:
             words.append(" ")
         if is_cut or tag in BLOCKS and tag not in _LEAVES:
-            stack.append((tag, f"{tag}.{named}" if named else tag, is_cut))
+            stack.append((tag, named, is_cut))
             cut += is_cut
             main += tag in ("article", "main")
+        elif tag in _LEAVES:
+            leaf = (named,)
         if tag in _RAW_END:
             end = _RAW_END[tag].search(html, at)
             at = end.start() if end else len(html)
@@ -103,6 +110,11 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...]]]:
     return blocks
 
 
+def _with_text(branch: tuple[str, ...], text: str) -> str:
+    """Name of a single block of text on a branch."""
+    return f"{'>'.join(branch)}={sha1(text.encode('utf-8')).hexdigest()[:16]}"
+
+
 def _host(url: str = "url") -> F.Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
@@ -116,6 +128,10 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, importance: flo
     it, and with the rest of the weight that of its layouts, each 0 if all
     pages agree and 1 if none do. Pages of equal text count once, and a
     branch needs ``least_pages`` of them to be judged.
+
+    Each block of text is also judged by itself: its importance is 1 if one of
+    the pages with its branch has it there, and 0 if all do. What is cut then
+    is named by branch and text.
     """
 
     def branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,23 +145,31 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, importance: flo
                         layout, content = below.get(branch[:depth], (0, 0))
                         below[branch[:depth]] = (crc32("".join(branch[depth:depth + 1]).encode("utf-8"), layout),
                                                  crc32(text.encode("utf-8"), content))
-                out += [(host, ">".join(branch), whole, *seen) for branch, seen in below.items()]
+                out += [(host, ">".join(branch), whole, *seen, None) for branch, seen in below.items()]
+                out += [(host, ">".join(branch), whole, None, None, _with_text(branch, text))
+                        for text, branch in dict.fromkeys(blocks) if branch]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(zip(*out) if out else [[]] * 5,
-                                                      [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()])],
-                names=["host", "branch", "page", "layout", "content"])
+                [pa.array(c, kind) for c, kind in zip(
+                    zip(*out) if out else [[]] * 6,
+                    [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()])],
+                names=["host", "branch", "page", "layout", "content", "text"])
 
-    seen = (pages.select(_host().alias("host"), "html").where("host != ''")
-            .mapInArrow(branches, "host string, branch string, page long, layout long, content long").distinct())
+    seen = materialize(pages.select(_host().alias("host"), "html").where("host != ''").mapInArrow(
+        branches, "host string, branch string, page long, layout long, content long, text string").distinct())
+    whole, texts = seen.where("text IS NULL"), seen.where("text IS NOT NULL")
 
     def entropy(of: str) -> DataFrame:
-        counts = seen.groupBy("host", "branch", of).agg(F.count(F.lit(1)).alias("n"))
+        counts = whole.groupBy("host", "branch", of).agg(F.count(F.lit(1)).alias("n"))
         total = F.sum("n")
         value = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
         return counts.groupBy("host", "branch").agg(total.alias("pages"), value.alias(of)).where(F.col("pages") >= least_pages)
 
     both = entropy("content").join(entropy("layout").drop("pages"), ["host", "branch"])
     low = both.where(content_weight * F.col("content") + (1 - content_weight) * F.col("layout") < importance)
+    on_pages = texts.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    common = on_pages.join(both.select("host", "branch", "pages"), ["host", "branch"]).where(
+        1 - F.log("n") / F.log("pages") < importance)
+    low = low.select("host", "branch").unionByName(common.select("host", F.col("text").alias("branch")))
     return low.groupBy("host").agg(F.collect_set("branch").alias("cut"))
 
 
@@ -168,7 +192,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = 5, importance: float
                 gone = set(branches or ())
                 found.append("\n\n".join(
                     text for text, branch in page_blocks(html.as_py())
-                    if not gone or not any(">".join(branch[:d]) in gone for d in range(1, len(branch) + 1))))
+                    if not gone or _with_text(branch, text) not in gone
+                    and not any(">".join(branch[:d]) in gone for d in range(1, len(branch) + 1))))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("page_id"), rows.column("url"), pa.array(found, pa.string()),
                  pa.array(map(len, found), pa.int64())], names=["page_id", "url", "text", "n_chars"])
