@@ -60,16 +60,17 @@ def _listed(spans: Column) -> Column:
 
 
 def _near(a: Column, b: Column, scope: int) -> Column:
-    return F.abs(a["start"] - b["start"]) <= scope
+    """Whether at most ``scope`` characters lie between two spans."""
+    return F.greatest(a["start"], b["start"]) - F.least(a["end"], b["end"]) <= scope
 
 
 def find_credentials(docs: DataFrame, scope: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, the number of matches of each certain
     kind, ``base_sha256`` over their spans and ``spans``, all spans found.
 
-    A weak secret is reported, with its counterparts, if an access identifier
-    starts within ``scope`` characters of it; endpoints within that distance
-    of such a secret are reported too. A null text counts as empty; repeated
+    A weak secret is reported if at most ``scope`` characters lie between it and
+    an access identifier. Identifiers and endpoints within that distance of a
+    certain or reported secret are reported too. A null text counts as empty; repeated
     rows are all reported; other columns are not read.
     """
     text = F.col("text")
@@ -84,26 +85,31 @@ def find_credentials(docs: DataFrame, scope: int = 200, id_column: str = "doc_id
         _spans(text, ENDPOINT, "endpoint", text.contains("://")).alias("endpoint"))
     scanned = materialize(scanned.withColumn("base", F.array_sort(F.concat("assign", "access", "hex"))))
 
-    # What is certain already needs no counterpart.
+    # What is certain already needs no counterpart, but its counterparts are looked for.
     fresh = F.filter("secret", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    parts = scanned.withColumns({"secret": fresh, "identifier": F.concat("access", "identifier")})
-    parts = parts.where((F.size("secret") > 0) & (F.size("identifier") > 0)).select(
+    parts = scanned.withColumns({"secret": F.concat("assign", "hex", fresh), "identifier": F.concat("access", "identifier")})
+    parts = parts.where((F.size("secret") > 0) & (F.size("identifier") + F.size("endpoint") > 0)).select(
         "doc_id", "text_hash", "secret", "identifier", "endpoint").distinct()  # repeated rows hold the same parts
 
-    def placed(column: str, around: bool) -> DataFrame:
-        """A row per part and stretch of ``scope`` characters that it can meet others in."""
+    def stretches(span: Column, around: int) -> Column:
+        """The stretches of ``scope`` characters that a span and ``around`` more on either side reach."""
+        return F.explode(F.sequence(F.floor((span["start"] - around) / scope), F.floor((span["end"] + around) / scope)))
+
+    def placed(column: str, around: int = 0) -> DataFrame:
+        """A row per part and stretch that it can meet others in."""
         rows = parts.select("doc_id", "text_hash", F.explode(column).alias(column))
-        at = F.floor(F.col(column)["start"] / scope)
-        return rows.withColumn("stretch", F.explode(F.array(at - 1, at, at + 1)) if around else at)
+        return rows.withColumn("stretch", stretches(F.col(column), around))
 
     def same_place(a: DataFrame, b: DataFrame) -> Column:
         return (a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"]) & (a["stretch"] == b["stretch"]))
 
-    secrets, identifiers, endpoints = placed("secret", True), placed("identifier", False), placed("endpoint", False)
+    secrets, identifiers, endpoints = placed("secret", scope), placed("identifier"), placed("endpoint")
     pairs = secrets.join(identifiers, same_place(secrets, identifiers) & _near(F.col("secret"), F.col("identifier"), scope))
     pairs = pairs.select(secrets["doc_id"], secrets["text_hash"], "secret", "identifier")
-    linked = pairs.select("doc_id", "text_hash", "secret").distinct().withColumn(
-        "stretch", F.explode(F.array(*[F.floor(F.col("secret")["start"] / scope) + k for k in (-1, 0, 1)])))
+    certain = parts.select("doc_id", "text_hash", F.explode(
+        F.filter("secret", lambda s: s["kind"] != KINDS.index("secret"))).alias("secret"))
+    linked = pairs.select("doc_id", "text_hash", "secret").unionByName(certain).distinct().withColumn(
+        "stretch", stretches(F.col("secret"), scope))
     served = linked.join(endpoints, same_place(linked, endpoints) & _near(F.col("secret"), F.col("endpoint"), scope))
     added = (pairs.select("doc_id", "text_hash", F.explode(F.array("secret", "identifier")).alias("span"))
              .unionByName(served.select(linked["doc_id"], linked["text_hash"], F.col("endpoint").alias("span")))
