@@ -225,7 +225,7 @@ _ORDER = ["turn", "role", "opening", "digest"]
 _STRETCH = "stretch long, faults array<long>, steps array<int>, costs array<long>, audits array<string>"
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterable[pa.RecordBatch], id_type: pa.DataType, block: int) -> Iterator[pa.RecordBatch]:
     """Turns in order to one row for each conversation and block of a task, with
     the stretch's faults by kind and its matrix."""
     part, number = TaskContext.get().partitionId() << 32, 0
@@ -247,7 +247,7 @@ def _stretches(batches: Iterable[pa.RecordBatch], id_type: pa.DataType) -> Itera
 
     for batch in batches:
         for conv, turn, role, digest, blank, symbol, repeated in zip(*(c.to_pylist() for c in batch.columns)):
-            if held >= BLOCK:
+            if held >= block:
                 yield flush()
                 ids, sequences, faults, held = [], [], [], 0
             if not ids or ids[-1] != conv:
@@ -359,7 +359,7 @@ def _finish(batches: Iterable[pa.RecordBatch], id_type: pa.DataType) -> Iterator
         yield flush()
 
 
-def repair_conversations(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+def repair_conversations(turns: DataFrame, conversations: DataFrame | None = None, block: int = BLOCK) -> DataFrame:
     """Faults and cheapest repair of every conversation in ``turns`` (``conv_id,
     turn, role, text``; other columns are ignored).
 
@@ -385,7 +385,7 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     marked = materialize(_mark_repeats(_slim(turns)))
     ordered = marked.repartitionByRange("conv_id", *_ORDER).sortWithinPartitions("conv_id", *_ORDER)
     stretches = ordered.select("conv_id", "turn", "role", "digest", "blank", "symbol", "repeated").mapInArrow(
-        lambda batches: _stretches(batches, id_type), f"conv_id {id_sql}, {_STRETCH}")
+        lambda batches: _stretches(batches, id_type, block), f"conv_id {id_sql}, {_STRETCH}")
 
     def kind(number: int) -> Column:
         return F.lit(number).alias("kind")

@@ -65,7 +65,7 @@ def plain_repair(turns: list[tuple]) -> tuple:
 
 
 @pytest.mark.parametrize("block", [1 << 16, 7])
-def test_repairs_equal_a_plain_search(spark, monkeypatch, block):
+def test_repairs_equal_a_plain_search(spark, block):
     pick = random.Random(5)
     # Turns made up for this test: odd roles, no text, no number, repeats, cut sentences.
     texts = ["Yes.", "Well", "No!  \n", "", None, "  ", "Why?", "And so on", "x. ", "日本。"]
@@ -75,10 +75,9 @@ def test_repairs_equal_a_plain_search(spark, monkeypatch, block):
         turns = [(pick.choice([*range(9), None]), pick.choice(roles), pick.choice(texts)) for _ in range(pick.randint(1, 7))]
         plain[conv] = plain_repair(turns)
         rows += [(conv, *turn, 0) for turn in turns]
-    monkeypatch.setattr(cr, "BLOCK", block)
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, cost int").repartition(5)
     ids = spark.createDataFrame([(i,) for i in (1, 2, 2, 900)], "conv_id long")
-    found = {r[0]: tuple(r[1:]) for r in cr.repair_conversations(turns, ids).collect()}
+    found = {r[0]: tuple(r[1:]) for r in cr.repair_conversations(turns, ids, block).collect()}
     plain[900] = (0, 0, 0, 0, 0, 0, "", hashlib.sha256(b"").hexdigest())
     assert found == plain
     assert cr.repair_conversations(turns.limit(0)).count() == 0
