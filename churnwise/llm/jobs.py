@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm import (credentials, exact_copies, katz, line_labels, packing, quality_classifier, simhash, site_pages,
-                           source_mix, token_files)
+                           source_mix, token_files, vector_search)
 from churnwise.llm.text import read_table
 from churnwise.session import checkpoint_dir, materialize
 
@@ -102,3 +102,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/token-files/{uuid.uuid4().hex}"
     token_files.write_token_files(read_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"))
     return with_checksums(token_files.read_token_files(spark, path))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    return vector_search.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
