@@ -18,8 +18,9 @@ import numpy as np
 # White space as Unicode defines it, which is what tokenizer patterns split at.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters and marks that fill most texts. Between a run of one and a run of the
-# other no token goes on; an apostrophe is no such mark, as it may start "'s".
-_LETTERS, _MARKS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"""!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"""
+# other no token goes on; an apostrophe is no such mark, as it may start "'s". Nor
+# is U+0130 such a letter: in lower case it ends in a mark that joins what follows.
+_LETTERS, _MARKS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f", r"""!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~"""
 _PIECES = re.compile(
     f" ?[{_LETTERS}]++(?![^{_SPACE}{_MARKS}'])|[{_MARKS}]++(?=[{_SPACE}{_LETTERS}]|\\Z)"
     f"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
