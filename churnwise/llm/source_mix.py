@@ -5,22 +5,28 @@ routed to the sources' quotas at least cost, where each further repetition of
 the same documents costs more than the one before; so nothing is repeated
 while fresh text could fill the quota. Documents are then selected in a
 seeded order until each group's share is filled.
+
+A source that shares no document takes its quota from its own group. The others
+fall into sets linked by common documents; each set has a flow of its own.
 """
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnwise.llm.text import WORD, text_or_empty
+from churnwise.operators.components import connected_components
+from churnwise.operators.ordering import global_position
 from churnwise.session import materialize
 
-#: Groups of documents with the same sources, and sources, that a mix may have:
-#: one row for each reaches the driver.
-MAX_GROUPS = 100_000
+#: A plan of more rows than this is joined by a shuffle instead of a broadcast.
+BROADCAST_ROWS = 200_000
 
 
 def word_count(text_column: str = "text") -> Column:
@@ -28,22 +34,18 @@ def word_count(text_column: str = "text") -> Column:
     return F.regexp_count(text_or_empty(text_column), F.lit(WORD)).cast("long")
 
 
-def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: int, total: int) -> list[float]:
-    """Share out ``total`` by weight, no part above ``max_repeats`` times its
-    own size; what is cut off there is shared out again."""
-    targets, open_parts, left = [0.0] * len(sizes), set(range(len(sizes))), float(total)
-    while open_parts:
-        unit = left / sum(weights[i] for i in open_parts)
-        over = {i for i in open_parts if unit * weights[i] > max_repeats * sizes[i]}
-        for i in over:
-            targets[i] = float(max_repeats * sizes[i])
-        if not over:
-            for i in open_parts:
-                targets[i] = unit * weights[i]
-            break
-        left -= sum(targets[i] for i in over)
-        open_parts -= over
-    return targets
+def source_targets(sources: DataFrame, total: int, max_repeats: int) -> DataFrame:
+    """Add ``target``: ``total`` shared out by ``weight``, no part above
+    ``max_repeats`` times its source's ``size``; what is cut off there is shared
+    out again. Only the amount for each unit of weight is searched for."""
+    unit, most = 0.0, F.col("size") * max_repeats
+    while True:
+        full = most < F.col("weight") * F.lit(unit)
+        row = sources.agg(F.sum(F.when(full, most)).alias("cut"), F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
+        found = (total - (row["cut"] or 0)) / row["weight"] if row["weight"] else math.inf
+        if found <= unit or found == math.inf:
+            return sources.withColumn("target", F.least(F.col("weight") * F.lit(max(unit, found)), most.cast("double")))
+        unit = found
 
 
 def min_cost_flow(groups: dict[tuple, int], quotas: dict[str | None, int], max_repeats: int) -> dict[tuple, int]:
@@ -51,42 +53,81 @@ def min_cost_flow(groups: dict[tuple, int], quotas: dict[str | None, int], max_r
     filled as far as possible at the least cost. The first ``size`` tokens of
     a group cost 0 each, the next 1 each, then 2, up to ``max_repeats``.
 
-    Successive shortest paths: each step fills the source that can be served
-    most cheaply, diverting earlier flow of a group where that helps.
+    All that is free is taken first, diverting earlier flow where that helps,
+    then all that costs 1, and so on: what a cheaper pass could not bring to a
+    source, a later one does not make reachable.
     """
-    flow = {(group, source): 0 for group in groups for source in group}
-    taken, left = dict.fromkeys(groups, 0), dict(quotas)
-    while True:
-        by_group = {g: taken[g] // size for g, size in groups.items() if size and taken[g] < max_repeats * size}
-        by_source: dict[str | None, int] = {}
-        feeds: dict[str | None, tuple] = {}  # the group that brings a source its next token
-        freed: dict[tuple, str | None] = {}  # the source that gives a group its tokens back
-        changed = True
-        while changed:  # Bellman-Ford: costs fall along the arcs until they settle
-            changed = False
-            for (group, source), amount in flow.items():
-                if by_group.get(group, max_repeats) < by_source.get(source, max_repeats):
-                    by_source[source], feeds[source], changed = by_group[group], group, True
-                if amount and by_source.get(source, max_repeats) < by_group.get(group, max_repeats):
-                    by_group[group], freed[group], changed = by_source[source], source, True
-        hungry = [s for s in quotas if left[s] > 0 and s in by_source]
-        if not hungry:
-            return taken
-        source = min(hungry, key=by_source.get)
-        amount, steps, at = left[source], [], source
+    members: dict = {}
+    flow: dict = {source: {} for source in quotas}
+    spare, left = dict.fromkeys(groups, 0), dict(quotas)
+    for group in groups:
+        members[group] = list(group)
+    for _ in range(max_repeats):
+        for group, size in groups.items():
+            spare[group] += size
         while True:
-            group = feeds[at]
-            steps.append((group, at, 1))
-            if group not in freed:
+            # Steps from a group with tokens to spare, over sources that give theirs back.
+            depth = {g: 0 for g in groups if spare[g]}
+            queue, reached = deque(depth), False
+            while queue:
+                node = queue.popleft()
+                for near in members.get(node, ()) if isinstance(node, tuple) else flow[node]:
+                    if near not in depth:
+                        depth[near] = depth[node] + 1
+                        reached = reached or (not isinstance(near, tuple) and left[near] > 0)
+                        queue.append(near)
+            if not reached:
                 break
-            at = freed[group]
-            steps.append((group, at, -1))
-            amount = min(amount, flow[group, at])
-        amount = min(amount, groups[group] - taken[group] % groups[group])
-        for step_group, step_source, sign in steps:
-            flow[step_group, step_source] += sign * amount
-        taken[group] += amount
-        left[source] -= amount
+            untried = {n: iter(members[n] if isinstance(n, tuple) else list(flow[n])) for n in depth}
+            for start in [g for g in groups if spare[g]]:
+                path = [start]
+                while path and spare[start]:
+                    end = path[-1]
+                    if not isinstance(end, tuple) and left[end] > 0:
+                        back = [flow[path[i]].get(path[i + 1], 0) for i in range(1, len(path) - 1, 2)]
+                        amount = min([spare[start], left[end], *back])
+                        for i in range(0, len(path) - 1, 2):
+                            flow[path[i + 1]][path[i]] = flow[path[i + 1]].get(path[i], 0) + amount
+                        for i in range(1, len(path) - 1, 2):
+                            flow[path[i]][path[i + 1]] -= amount
+                            if not flow[path[i]][path[i + 1]]:
+                                del flow[path[i]][path[i + 1]]
+                        spare[start] -= amount
+                        left[end] -= amount
+                        if amount:
+                            path = [start] if back else path[:1]
+                            continue
+                    step = next((n for n in untried[end] if depth.get(n) == depth[end] + 1
+                                 and (isinstance(end, tuple) or flow[end].get(n))), None)
+                    if step is None:
+                        path.pop()
+                    else:
+                        path.append(step)
+    return {g: max_repeats * size - spare[g] for g, size in groups.items()}
+
+
+def _linked_flows(shared: DataFrame, max_repeats: int) -> DataFrame:
+    """``group_no`` and ``taken`` of groups whose sources (``parts``, with number
+    and target) are linked by common documents; one task for each linked set."""
+    pairs = F.transform(F.sequence(F.lit(1), F.size("parts")), lambda i: F.struct(
+        F.element_at("parts", 1)["source_no"].alias("a"), F.element_at("parts", i)["source_no"].alias("b")))
+    links = shared.where(F.size("parts") > 1).select(F.explode(pairs).alias("link")).select("link.a", "link.b")
+    sets = connected_components(links)
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        # Sources of one group alone differ from it by being plain numbers.
+        names = [tuple(int(p["source_no"]) for p in parts) for parts in rows["parts"]]
+        quotas = {int(p["source_no"]): round(p["target"]) for parts in rows["parts"] for p in parts}
+        taken = min_cost_flow(dict(zip(names, map(int, rows["size"]))), quotas, max_repeats)
+        return pd.DataFrame({"group_no": rows["group_no"], "taken": [taken[n] for n in names]})
+
+    placed = shared.withColumn("node", F.element_at("parts", 1)["source_no"]).join(sets, "node")
+    return placed.groupBy("component").applyInPandas(solve, "group_no long, taken long")
+
+
+def _checked_broadcast(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast if they are few."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
@@ -99,27 +140,30 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     seeded number. Sources take the weights in turn, ordered by code point,
     null last.
     """
-    spark = docs.sparkSession
-    found = docs.groupBy("members").agg(F.sum("size").alias("size")).limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups of documents with the same sources")
-    groups = {tuple(row.members): row.size for row in found}
-    names = sorted({s for g in groups for s in g}, key=lambda s: (s is None, s or ""))
-    size_of = {s: sum(size for g, size in groups.items() if s in g) for s in names}
-    sizes = [size_of[s] for s in names]
-    shares = [weights[i % len(weights)] for i in range(len(names))]
-    target_of = dict(zip(names, target_sizes(sizes, shares, max_repeats, sum(groups.values()))))
-    taken = min_cost_flow(groups, {s: round(t) for s, t in target_of.items()}, max_repeats)
-    rows = [(list(g), taken[g] // size if size else 0, taken[g] % size if size else 0,
-             [size_of[s] for s in g], [target_of[s] for s in g]) for g, size in groups.items()]
-    plan = spark.createDataFrame(rows, T.StructType([
-        docs.schema["members"], T.StructField("repeats", T.LongType()), T.StructField("rest", T.LongType()),
-        T.StructField("source_size", T.ArrayType(T.LongType())), T.StructField("target", T.ArrayType(T.DoubleType()))]))
+    groups = materialize(docs.groupBy("members").agg(F.sum("size").alias("size")).withColumn("group_no", F.monotonically_increasing_id()))
+    parts = groups.select("group_no", F.posexplode("members").alias("place", "source"), "size", (F.size("members") > 1).alias("shared"))
+    sources = parts.groupBy("source").agg(F.sum("size").alias("size"), F.max("shared").alias("shared"))
+    sources = global_position(sources, [F.col("source").isNull(), F.col("source")], "source_no")
+    turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("source_no") - 1) % len(weights) + 1).cast("int"))
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    sources = source_targets(materialize(sources.withColumn("weight", turn)), total, max_repeats)
+    of_source = sources.select(F.col("source").alias("named"), "source_no", F.col("size").alias("source_size"), "target", F.col("shared").alias("linked"))
+    known = parts.join(of_source, F.col("source").eqNullSafe(F.col("named"))).groupBy("group_no", "size").agg(
+        F.array_sort(F.collect_list(F.struct("place", "source_no", "source_size", "target"))).alias("parts"), F.max("linked").alias("linked"))
+    known = materialize(known)
+    own = F.least(F.rint(F.col("parts")[0]["target"]).cast("long"), max_repeats * F.col("size"))
+    flows = known.where("NOT linked").select("group_no", own.alias("taken"))
+    if not (shared := known.where("linked")).isEmpty():
+        flows = flows.unionByName(_linked_flows(shared, max_repeats))
+    share = F.when(F.col("size") > 0, F.col("taken"))
+    plan = materialize(groups.join(known.drop("size"), "group_no", "left").join(flows, "group_no", "left").select(
+        "members", F.coalesce(F.floor(share / F.col("size")), F.lit(0)).alias("repeats"), F.coalesce(share % F.col("size"), F.lit(0)).alias("rest"),
+        F.col("parts.source_size").alias("source_size"), F.col("parts.target").alias("target")))
 
     # The seeded order is cut into 65,536 slices; only the slice in which a
     # group's share ends is looked at document by document.
     partly = plan.where("rest > 0").select(F.col("members").alias("group"), "rest")
-    sliced = docs.join(F.broadcast(partly), F.col("members").eqNullSafe(F.col("group"))).withColumn("slice", F.shiftright("order", 48))
+    sliced = docs.join(_checked_broadcast(partly), F.col("members").eqNullSafe(F.col("group"))).withColumn("slice", F.shiftright("order", 48))
     so_far = Window.partitionBy("group").orderBy("slice")
     ends = (sliced.groupBy("group", "slice", "rest").agg(F.sum("size").alias("size"))
             .withColumn("until", F.sum("size").over(so_far))
@@ -151,8 +195,8 @@ def mix_sources(docs: DataFrame, members: Column, size: Column, row_id: Column,
                        F.xxhash64(F.lit(seed), row_id).alias("order"))
     plan = plan_mix(materialize(rows.drop("doc")), weights, max_repeats).withColumnRenamed("members", "planned")
     extra = F.coalesce((F.col("order") <= F.col("extra_until")).cast("long"), F.lit(0))
-    # At most MAX_GROUPS short rows, so texts need not move to meet them.
-    return rows.join(F.broadcast(plan), F.col("members").eqNullSafe(F.col("planned"))).select(
+    # If the plan is small, texts need not move to meet it.
+    return rows.join(_checked_broadcast(materialize(plan)), F.col("members").eqNullSafe(F.col("planned"))).select(
         "doc", "size", (F.col("repeats") + extra).alias("copies"), "source_size", "target")
 
 
