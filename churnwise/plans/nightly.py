@@ -28,7 +28,7 @@ from churnwise.operators import reports as rp
 from churnwise.operators import rollups, scoring
 from churnwise.operators.quality import assert_in_range
 from churnwise.session import delivery_id, materialize, warehouse_for
-from churnwise.sources import store
+from churnwise.sources import facts, queue, store
 from churnwise.sources.feeds import Feeds, load_feeds
 from churnwise.sources.schemas import INTERVENTIONS
 
@@ -42,6 +42,7 @@ class Conformed:
     ``support`` hold only the accepted rows, planned without annotating the
     rejected ones (one shuffle per feed fewer). ``any_payments`` also holds
     payments of unknown customers, for sums that are matched with them later.
+    ``raw_activity`` and ``raw_tickets`` are the feeds as delivered.
     """
 
     def __init__(self, build: dict) -> None:
@@ -61,6 +62,8 @@ class Conformed:
     any_payments = property(lambda self: self._get("any_payments"))
     sessions = property(lambda self: self._get("sessions"))
     support = property(lambda self: self._get("support"))
+    raw_activity = property(lambda self: self._get("raw_activity"))
+    raw_tickets = property(lambda self: self._get("raw_tickets"))
 
 
 def conform_feeds(feeds: Feeds) -> Conformed:
@@ -76,6 +79,8 @@ def conform_feeds(feeds: Feeds) -> Conformed:
         any_payments=lambda: cf.accepted_transactions(feeds.transactions, None),
         sessions=lambda: cf.accepted_activity(feeds.activity),
         support=lambda: cf.accepted_tickets(feeds.tickets),
+        raw_activity=lambda: feeds.activity,
+        raw_tickets=lambda: feeds.tickets,
     )
     return c
 
@@ -112,8 +117,8 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
     Each annotated feed is written once, and all else starts from that copy:
     rejected rows go to quarantine with their reasons, customers to the
     dimension snapshot, payments to the monthly store, and sessions and
-    tickets whose ids are not stored yet to their fact tables. Landing the
-    same delivery again adds nothing.
+    tickets to their fact tables. Landing the same delivery again adds nothing.
+    Tickets are read back from the support fact, which live jobs fill too.
     """
     accepted = {}
     for name in ("customers", "transactions", "activity", "tickets"):
@@ -121,9 +126,10 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
         if name == "customers":
             annotated = cf.with_customer_keys(annotated)
         annotated = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
-        store.append_once(cf.rejected_rows(annotated), f"{warehouse}/quarantine/{name}", load_id)
+        quarantine(annotated, warehouse, name, load_id)
         accepted[name] = cf.accepted_rows(annotated)
-        store_accepted(name, accepted[name], warehouse, load_id)
+        store_accepted(name, conformed, accepted[name], warehouse, load_id)
+    support = facts.read_facts(annotated.sparkSession, fact_table(warehouse, "tickets"), accepted["tickets"].schema, "ticket_id")
     return Conformed(
         {
             "customers": lambda: conformed.customers,
@@ -134,26 +140,40 @@ def land_conformed(conformed: Conformed, warehouse: str, load_id: str) -> Confor
             "payments": lambda: accepted["transactions"],
             "any_payments": lambda: accepted["transactions"],
             "sessions": lambda: accepted["activity"],
-            "support": lambda: accepted["tickets"],
+            "support": lambda: support,
         }
     )
 
 
-def store_accepted(name: str, rows: DataFrame, warehouse: str, load_id: str) -> None:
+def quarantine(annotated: DataFrame, warehouse: str, name: str, load_id: str) -> None:
+    """Set rejected rows aside with their reasons, each once however often it is
+    delivered."""
+    key = annotated.columns[0]
+    ignoring = ("accepted", "reasons")
+    store.append_unseen(cf.rejected_rows(annotated), f"{warehouse}/quarantine/{name}", key, load_id, ignoring)
+
+
+def fact_table(warehouse: str, name: str) -> str:
+    """Path of the fact that a feed's accepted rows are stored in."""
+    table = {"transactions": "fact_transactions", "activity": "fact_customer_activity", "tickets": "fact_support_interactions"}[name]
+    return f"{warehouse}/{table}"
+
+
+def store_accepted(name: str, conformed: Conformed, rows: DataFrame, warehouse: str, load_id: str) -> None:
     """Put a feed's accepted rows where the warehouse keeps them."""
     if name == "customers":
         store.replace_snapshot(rows, f"{warehouse}/dim_customers", load_id)
     elif name == "transactions":
-        store.write_monthly(rows.drop("month"), f"{warehouse}/fact_transactions", "transaction_date", load_id)
+        store.write_monthly(rows.drop("month"), fact_table(warehouse, name), "transaction_date", load_id)
     elif name == "activity":
-        store.append_new(rows, f"{warehouse}/fact_customer_activity", "activity_id", load_id)
+        facts.store_facts(conformed.raw_activity, rows, fact_table(warehouse, name), "activity_id", load_id)
     else:
-        store.append_new(rows, f"{warehouse}/fact_support_interactions", "ticket_id", load_id)
+        facts.store_facts(conformed.raw_tickets, rows, fact_table(warehouse, name), "ticket_id", load_id)
 
 
 def queue_table(warehouse: str) -> str:
     """Path of the warehouse's action queue."""
-    return f"{warehouse}/retention_interventions"
+    return queue.path(warehouse)
 
 
 def run_nightly(
@@ -179,15 +199,16 @@ def run_nightly(
 def publish_run(
     spark: SparkSession,
     summary: DataFrame,
-    queue: DataFrame | None,
+    delivered_queue: DataFrame | None,
     warehouse: str,
     run_id: str,
     run_ts: dt.datetime,
     config: RetentionConfig,
 ) -> NightlyOutputs:
     """Publish the summary, features and revenue at risk of one run and queue
-    its new actions, the run's last write. ``queue`` is the delivered queue,
-    if any; actions of earlier runs in the warehouse suppress repeats too."""
+    its new actions, the run's last write. ``delivered_queue`` is the delivered
+    queue, if any; standing actions in the warehouse, those of live jobs
+    included, suppress repeats too."""
     summary = store.replace_snapshot(summary, f"{warehouse}/mv_customer_risk_summary", run_id)
     features = store.replace_snapshot(
         scoring.with_feature_ids(scoring.feature_table(summary, run_ts, config)),
@@ -202,13 +223,14 @@ def publish_run(
         validate=lambda df: assert_in_range(df, "predicted_churn_probability", 0, 1),
     )
     batch = f"nightly-{run_id}"
-    earlier = store.read_appended(spark, queue_table(warehouse), INTERVENTIONS, exclude_batch=batch)
-    queue = earlier if queue is None else queue.unionByName(earlier)
-    actions = iv.new_interventions(features, queue, run_ts, rules=config.rules)
+    earlier = queue.read(spark, warehouse, exclude_batch=batch).select(*INTERVENTIONS.names)
+    standing = earlier if delivered_queue is None else delivered_queue.unionByName(earlier)
+    start_id = queue.last_nightly_id(standing)
+    actions = iv.new_interventions(features, standing, run_ts, start_id=start_id, rules=config.rules)
     # Materialize before appending: evaluated after the append, the
     # anti-join would see the new rows and come out empty.
     actions = materialize(actions)
-    store.append_once(actions, queue_table(warehouse), batch)
+    queue.append(actions, warehouse, batch)
     return NightlyOutputs(summary, features, revenue, actions)
 
 

@@ -114,35 +114,50 @@ def _commit(spark: SparkSession, log_path: str, batch_id: str) -> None:
     spark.createDataFrame([(batch_id, _now())], _BATCH_SCHEMA).write.mode("append").parquet(log_path)
 
 
-def append_once(df: DataFrame, table_path: str, batch_id: str) -> bool:
+def append_once(
+    df: DataFrame, table_path: str, batch_id: str,
+    partition_by: tuple[str, ...] = (), bloom_filter: str | None = None,
+) -> bool:
     """Append ``df`` as batch ``batch_id`` unless that batch is already
     recorded; returns whether it wrote. A retry after a failed attempt
-    replaces the partial batch."""
+    replaces the partial batch. ``bloom_filter`` names a column to look rows
+    up by."""
     spark = df.sparkSession
     log = f"{table_path}/_batches"
     if is_committed(spark, log, batch_id):
         return False
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table_path)
-    )
+    writer = df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    if bloom_filter:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{bloom_filter}", "true")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(table_path)
     _commit(spark, log, batch_id)
     return True
 
 
-def append_new(df: DataFrame, table_path: str, key: str, batch_id: str) -> bool:
-    """``append_once`` for the rows whose ``key`` no other batch has stored:
-    of an id delivered again, the row stored first stays.
+def append_unseen(df: DataFrame, table_path: str, key: str, batch_id: str, ignoring: tuple[str, ...] = ()) -> bool:
+    """``append_once`` for the rows that no other batch has stored as they are,
+    whatever the columns ``ignoring`` say. Only stored rows of the batch's own keys
+    are compared."""
+    stored = read_appended(df.sparkSession, table_path, df.schema, exclude_batch=batch_id)
+    compared = [c for c in df.columns if c not in ignoring]
+    digest = F.xxhash64(*compared)
+    seen = stored.select(key, digest.alias("_row")).join(df.select(key).distinct(), key, "left_semi").select("_row").distinct()
+    new = df.withColumn("_row", digest).join(seen, "_row", "left_anti").select(*df.columns)
+    return append_once(new, table_path, batch_id)
+
 
-    The stored ids are only matched with the batch's own, which adaptive
-    execution broadcasts when they are few, so a small batch does not shuffle
-    the table's history."""
-    stored = read_appended(df.sparkSession, table_path, T.StructType([df.schema[key]]), exclude_batch=batch_id)
-    repeated = stored.join(df.select(key).distinct(), key, "left_semi").distinct()
-    return append_once(df.join(repeated, key, "left_anti").select(*df.columns), table_path, batch_id)
+def withdraw(keys: DataFrame, table_path: str, batch_id: str) -> bool:
+    """Record that the stored rows with these keys no longer stand."""
+    return append_once(keys, f"{table_path}/_withdrawn", batch_id)
+
+
+def read_standing(
+    spark: SparkSession, table_path: str, schema: T.StructType, keys: list[str], **batches: str | None
+) -> DataFrame:
+    """``read_appended`` without the rows whose ``keys`` were withdrawn."""
+    rows = read_appended(spark, table_path, schema, **batches)
+    gone = read_appended(spark, f"{table_path}/_withdrawn", T.StructType([schema[k] for k in keys]))
+    return rows.join(gone.distinct(), keys, "left_anti").select(*schema.names)
 
 
 def read_appended(

@@ -1,12 +1,13 @@
 """Keeping the per-customer risk summary current from streaming fact feeds.
 
-Each fact feed (sessions, tickets, payments) is its own stream. A
-micro-batch conforms its rows, sets aside ids that earlier batches already
-delivered (the first version wins), and stores the per-customer partial sums
-of the accepted facts: latest session date, minute sum and count, ticket
-count, failure count, amount sum and count.
-
-Partial sums are appended as the epoch's batch, and a replayed epoch finds or
+Each fact feed (sessions, tickets, payments) is its own stream. A micro-batch
+conforms its rows and stores them as facts in which the version of an id created
+first counts, whichever arrives first. What the batch changed goes into per-customer
+sums: rows that now stand are added, rows that an earlier version rules out are taken
+off again. Sessions are summed by day, so that the last day with a session is known
+after one is taken off.
+
+The sums are appended as the epoch's batch, and a replayed epoch finds or
 replaces its own, so no fact is counted twice across restarts. They are
 totalled on reading. The summary itself is the dimension joined to the three
 totals, with the nightly defaults, so it matches the batch summary exactly.
@@ -23,10 +24,9 @@ from pyspark.sql import types as T
 from churnwise.config import NO_ACTIVITY_DAYS
 from churnwise.functions import norm_id
 from churnwise.operators import conform as cf
-from churnwise.sources import store
-from churnwise.streaming.common import ids_seen_before, run_to_end, stream_feed
 from churnwise.session import materialize
-
+from churnwise.sources import facts, store
+from churnwise.streaming.common import run_to_end, stream_feed
 
 # kind -> (feed, id column)
 FEEDS = {
@@ -34,79 +34,85 @@ FEEDS = {
     "tickets": ("raw_support_tickets", "ticket_id"),
     "payments": ("raw_transactions", "transaction_id"),
 }
+# A customer may be delivered after the payment; the summary drops payments whose
+# customer never comes.
+ACCEPT = {
+    "activity": cf.accepted_activity,
+    "tickets": cf.accepted_tickets,
+    "payments": lambda raw: cf.accepted_transactions(raw, None),
+}
 
 
 def _paths(warehouse: str, kind: str) -> dict[str, str]:
     base = f"{warehouse}/stream/summary"
     return {
-        "seen": f"{base}/seen_{kind}",
         "facts": f"{base}/facts_{kind}",
         "state": f"{base}/state_{kind}",
         "checkpoint": f"{base}/checkpoints/{kind}",
     }
 
 
-def _partials(kind: str, accepted: DataFrame) -> DataFrame:
-    """Per-customer partial sums of one batch."""
-    keyed = accepted.where(F.col("customer_id").isNotNull()).withColumn("customer_id", norm_id("customer_id"))
-    parts = {
+# Columns and types of each state table, after the customer.
+_SUM, _N = T.DecimalType(24, 2), T.LongType()
+STATE_COLUMNS = {
+    "activity": {"activity_date": T.DateType(), "sessions": _N, "minutes_sum": _SUM, "minutes_n": _N},
+    "tickets": {"tickets": _N},
+    "payments": {"failed": _N, "amount_sum": _SUM, "amount_n": _N},
+}
+
+
+def _sums(kind: str, rows: DataFrame, sign: int) -> DataFrame:
+    """Per-customer sums of rows that are added (1) or taken off (-1)."""
+    keyed = rows.where(F.col("customer_id").isNotNull()).withColumn("customer_id", norm_id("customer_id"))
+    found = {
         "activity": {
-            "last_date": F.max("activity_date"),
-            "minutes_sum": F.sum(F.col("session_duration_minutes").cast("decimal(12,2)")).cast("decimal(24,2)"),
+            "sessions": F.count(F.lit(1)),
+            "minutes_sum": F.sum(F.col("session_duration_minutes").cast("decimal(12,2)")),
             "minutes_n": F.count("session_duration_minutes"),
         },
         "tickets": {"tickets": F.count(F.lit(1))},
         "payments": {
             "failed": F.count_if(F.col("payment_status") == "FAILED"),
-            "amount_sum": F.sum("amount").cast("decimal(24,2)"),
+            "amount_sum": F.sum("amount"),
             "amount_n": F.count("amount"),
         },
     }[kind]
-    return keyed.groupBy("customer_id").agg(*[e.alias(n) for n, e in parts.items()])
-
-
-def fold_batch(kind: str, batch: DataFrame, epoch: int, dimension: DataFrame, warehouse: str) -> None:
-    """One micro-batch: conform, set aside seen ids, store, fold into the state."""
-    spark = batch.sparkSession
-    feed, key = FEEDS[kind]
-    paths = _paths(warehouse, kind)
-    tag = f"{kind}-{epoch}"
-    seen_schema = T.StructType([T.StructField(key, T.StringType())])
-    stored = store.read_appended(spark, paths["seen"], seen_schema, exclude_batch=tag)
-    seen_before = materialize(ids_seen_before(stored, batch, key))
-    if kind == "activity":
-        annotated = cf.conform_activity(batch)
-    elif kind == "tickets":
-        annotated = cf.conform_tickets(batch)
-    else:
-        # A customer may be delivered after the payment; the summary drops
-        # payments whose customer never comes.
-        annotated = cf.conform_transactions(batch, dimension)
-        waiting = F.col("reasons") == F.array(F.lit("unknown_customer"))
-        annotated = annotated.withColumn("accepted", F.col("accepted") | waiting)
-    fresh = materialize(annotated.join(seen_before, key, "left_anti"))
-    store.append_once(fresh.select(key).distinct(), paths["seen"], tag)
-    accepted = cf.accepted_rows(fresh)
-    store.append_once(accepted, paths["facts"], tag)
-    store.append_once(_partials(kind, accepted), paths["state"], tag)
-
-
-# Columns and types of each state table.
-_SUM, _N = T.DecimalType(24, 2), T.LongType()
-STATE_COLUMNS = {
-    "activity": {"last_date": T.DateType(), "minutes_sum": _SUM, "minutes_n": _N},
-    "tickets": {"tickets": _N},
-    "payments": {"failed": _N, "amount_sum": _SUM, "amount_n": _N},
-}
+    by = ["customer_id", *(c for c in STATE_COLUMNS[kind] if c not in found)]
+    return keyed.groupBy(*by).agg(*[(e * sign).cast(STATE_COLUMNS[kind][n]).alias(n) for n, e in found.items()])
+
+
+def fold_batch(kind: str, batch: DataFrame, epoch: int, warehouse: str) -> None:
+    """One micro-batch: conform, store, and add what changed to the sums."""
+    _, key = FEEDS[kind]
+    paths, tag = _paths(warehouse, kind), f"{kind}-{epoch}"
+    batch = materialize(batch)
+    accepted = materialize(ACCEPT[kind](batch))
+
+    def add_up(change: facts.Change) -> None:
+        sums = _sums(kind, change.added, 1)
+        if not change.withdrawn.isEmpty():
+            stored = store.read_appended(batch.sparkSession, paths["facts"], accepted.schema, exclude_batch=tag)
+            gone = stored.join(change.withdrawn, [key, "created_at"], "left_semi")
+            sums = sums.unionByName(_sums(kind, gone, -1))
+        store.append_once(sums, paths["state"], tag)
+
+    facts.store_facts(batch, accepted, paths["facts"], key, tag, add_up)
 
 
 def _state(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
-    """The partial sums of all recorded batches, totalled per customer."""
+    """The sums of all recorded batches, totalled per customer."""
     cols = STATE_COLUMNS[kind]
     schema = T.StructType([T.StructField("customer_id", T.StringType()), *(T.StructField(c, t) for c, t in cols.items())])
     parts = store.read_appended(spark, _paths(warehouse, kind)["state"], schema)
-    total = {c: (F.max(c) if c == "last_date" else F.sum(c).cast(t)).alias(c) for c, t in cols.items()}
-    return parts.groupBy("customer_id").agg(*total.values())
+
+    def totals(names: list[str]) -> list[Column]:
+        return [F.sum(c).cast(cols[c]).alias(c) for c in names]
+
+    if kind != "activity":
+        return parts.groupBy("customer_id").agg(*totals(list(cols)))
+    days = parts.groupBy("customer_id", "activity_date").agg(*totals(["sessions", "minutes_sum", "minutes_n"]))
+    last = F.max(F.when(F.col("sessions") > 0, F.col("activity_date"))).alias("last_date")
+    return days.groupBy("customer_id").agg(last, *totals(["minutes_sum", "minutes_n"]))
 
 
 def current_summary(
@@ -148,7 +154,7 @@ def stream_risk_summary(
     for kind, (feed, _) in FEEDS.items():
         run_to_end(
             stream_feed(spark, feeds_dir, feed, max_files_per_trigger),
-            lambda batch, epoch, kind=kind: fold_batch(kind, batch, epoch, dimension, warehouse),
+            lambda batch, epoch, kind=kind: fold_batch(kind, batch, epoch, warehouse),
             _paths(warehouse, kind)["checkpoint"],
         )
     return current_summary(spark, dimension, warehouse, as_of)

@@ -26,7 +26,7 @@ def feeds() -> str:
     folder = tempfile.mkdtemp(prefix="churnwise-deliveries-")
     for name in os.listdir(data_dir("sf0.001")):
         if name.startswith(("raw_", "retention_")):
-            shutil.copy(os.path.join(data_dir("sf0.001"), name), folder)
+            shutil.copyfile(os.path.join(data_dir("sf0.001"), name), os.path.join(folder, name))
     return folder
 
 
@@ -81,11 +81,10 @@ def test_replayed_batches_count_once_and_early_payments_count(spark, feeds, monk
     """Stop the job before each of its writes in turn; customers come last."""
     loaded = load_feeds(spark, feeds)
     conformed, warehouse = conform_feeds(loaded), tempfile.mkdtemp(prefix="churnwise-replay-")
-    nobody = conformed.dimension.limit(0)
     write = store.append_once
     rows = {"activity": loaded.activity, "tickets": loaded.tickets, "payments": loaded.transactions}
     for kind, batch in rows.items():
-        for stop_at in (1, 2, 3):
+        for stop_at in (1, 2, 3, 4):
             calls = []
 
             def stopping(*args, **kwargs):
@@ -96,10 +95,10 @@ def test_replayed_batches_count_once_and_early_payments_count(spark, feeds, monk
 
             monkeypatch.setattr(store, "append_once", stopping)
             with pytest.raises(RuntimeError, match="stopped"):
-                summary.fold_batch(kind, batch, 0, nobody, warehouse)
+                summary.fold_batch(kind, batch, 0, warehouse)
         monkeypatch.setattr(store, "append_once", write)
-        summary.fold_batch(kind, batch, 0, nobody, warehouse)
-        summary.fold_batch(kind, batch, 0, nobody, warehouse)
+        summary.fold_batch(kind, batch, 0, warehouse)
+        summary.fold_batch(kind, batch, 0, warehouse)
     as_of = dt.date(2026, 10, 1)
     got = summary.current_summary(spark, conformed.dimension, warehouse, as_of)
     assert sorted(got.collect()) == sorted(summary_from(conformed, as_of).select(*got.columns).collect())
@@ -109,3 +108,15 @@ def test_far_out_scores_are_reported(spark, feeds):
     _add(feeds, "raw_customer_activity", "activity_id", activity_date=dt.date(2040, 1, 1))
     row = quality.dq_score_range(spark, feeds).first()
     assert not row["passed"] and row["violations"] > 0
+
+
+def test_rejected_rows_are_set_aside_once(spark, feeds):
+    def set_aside() -> int:
+        ingest.conform_transactions(spark, feeds)
+        path = f"{warehouse_for(spark, feeds)}/quarantine/transactions"
+        return store.read_appended(spark, path, spark.createDataFrame([], "transaction_id string").schema).count()
+
+    first = set_aside()
+    before = delivery_id(spark, feeds)
+    os.utime(os.path.join(feeds, "raw_customers.parquet"), (1, 1))
+    assert delivery_id(spark, feeds) != before and set_aside() == first > 0

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 import time
@@ -12,10 +14,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from churnwise.operators import changes as ch
+from churnwise.operators import conform as cf
 from churnwise.operators import interventions as iv
 from churnwise.plans.nightly import conform_feeds, summary_from
 from churnwise.config import DEFAULT_AS_OF
+from churnwise.sources import facts, queue
 from churnwise.sources.feeds import load_feeds
+from churnwise.sources.schemas import RAW_ACTIVITY, RAW_TICKETS
 from churnwise.streaming import audit, escalations, summary
 from tests.compare import diff, rows_of
 from tests.conftest import data_dir
@@ -36,7 +41,7 @@ def _drop(folder: str, name: str, piece: pa.Table, index: int) -> None:
 
 def _feeds_folder() -> str:
     folder = tempfile.mkdtemp(prefix="churnwise-stream-feeds-")
-    shutil.copy(os.path.join(data_dir(SOURCE), "raw_customers.parquet"), folder)
+    shutil.copyfile(os.path.join(data_dir(SOURCE), "raw_customers.parquet"), os.path.join(folder, "raw_customers.parquet"))
     return folder
 
 
@@ -57,7 +62,7 @@ def test_escalations_across_restart_equal_batch_and_ignore_redeliveries(spark):
     right = rows_of(batch.collect())
     assert left == right, diff(left, right)
     ids = [r["intervention_id"] for r in got.collect()]
-    assert len(set(ids)) == len(ids) and min(ids) >= escalations.STREAM_ID_BASE
+    assert len(set(ids)) == len(ids) and min(ids) >= queue.STREAM_ID_BASE
 
     # A later re-delivery of already escalated tickets opens nothing new.
     again = pieces[0].filter(pa.array([p == "HIGH" for p in pieces[0].column("priority_level").to_pylist()]))
@@ -137,3 +142,57 @@ def test_late_change_retracts_an_audited_one(spark):
     got = audit.stream_customer_audit(spark, folder, dimension, warehouse, max_files_per_trigger=1)
     # seq 3 claims k first, so seq 4 conflicts; seq 5 moves a to b, so seq 6 applies.
     assert sorted(r["seq"] for r in got.collect()) == [3, 5, 6]
+
+
+def _tickets(spark, *rows):
+    """Made-up tickets: id, customer, priority and the day of September they were created."""
+    return spark.createDataFrame(
+        [(t, c, dt.date(2026, 9, 1), "Billing", p, "Open", None, dt.datetime(2026, 9, day)) for t, c, p, day in rows], RAW_TICKETS)
+
+
+def test_an_earlier_version_withdraws_the_escalation(spark, tmp_path):
+    """In any order of arrival the queue ends as the batch job has it."""
+    versions = [("t1", "A", "HIGH", 5), ("t1", "a", "LOW", 3), ("t2", "b", "LOW", 5), ("t2", "b", "HIGH", 4),
+                ("t3", "c", "HIGH", 2), ("t3", "d", "HIGH", 1), ("t4", "e", "HIGH", 7), ("t4", "f", "HIGH", 7)]
+    batch = iv.support_escalations(cf.accepted_tickets(_tickets(spark, *versions)))
+    want = sorted(batch.collect())
+    assert [r.ticket_id for r in want] == ["t2", "t3"]
+    for order, rows in enumerate((versions, versions[::-1])):
+        warehouse = f"{tmp_path}/{order}"
+        if order:  # the nightly run has stored the tickets before
+            whole = _tickets(spark, *versions)
+            facts.store_facts(whole, cf.accepted_tickets(whole), f"{warehouse}/fact_support_interactions", "ticket_id", "night")
+        for epoch in (0, 1, 1):  # the last is a replay
+            escalations.escalate_batch(_tickets(spark, *rows[epoch::2], rows[epoch]), epoch, warehouse)
+        standing = escalations.escalations_written(spark, warehouse)
+        assert sorted(standing.select(*batch.columns).collect()) == want
+        stored = facts.read_facts(spark, f"{warehouse}/fact_support_interactions", RAW_TICKETS, "ticket_id")
+        assert sorted(r.ticket_id for r in stored.collect()) == ["t1", "t2", "t3"]
+        features = spark.createDataFrame([("a", "HIGH RISK", 0, 0, 0), ("d", "HIGH RISK", 0, 0, 0)],
+                                         "customer_id string, risk_level string, failed_payments int, inactivity_days int, support_ticket_count int")
+        actions = iv.new_interventions(features, queue.read(spark, warehouse), dt.datetime(2026, 10, 1), start_id=0).collect()
+        assert [r.customer_id for r in actions] == ["a"]
+
+
+def test_sums_follow_withdrawn_sessions(spark, tmp_path):
+    def sessions(*rows):  # made-up sessions: id, day of the session, minutes and day of creation
+        return spark.createDataFrame(
+            [(a, "C", dt.date(2026, 9, day), minutes, 1, None, dt.datetime(2026, 9, made)) for a, day, minutes, made in rows], RAW_ACTIVITY)
+
+    for epoch, batch in enumerate([[("s1", 20, 90, 25), ("s2", 10, 30, 25)], [("s1", 5, 10, 24)]]):
+        summary.fold_batch("activity", sessions(*batch), epoch, str(tmp_path))
+    dimension = spark.createDataFrame([("c",)], "customer_id string")
+    found = summary.current_summary(spark, dimension, str(tmp_path), dt.date(2026, 10, 1)).first()
+    assert (found.inactivity_days, found.avg_session_duration) == (21, 20)
+
+
+def test_a_small_batch_opens_few_index_files(spark, tmp_path, capsys):
+    table, ids = f"{tmp_path}/facts", [f"t{i}" for i in range(3000)]
+    facts.store_facts(*[_tickets(spark, *[(i, "a", "LOW", 2) for i in ids])] * 2, table, "ticket_id", "first")
+    one = spark.createDataFrame([("t7",)], "ticket_id string").selectExpr(
+        "ticket_id", f"cast(pmod(xxhash64(ticket_id), {facts.INDEX_PARTS}) as int) part")
+    known = facts.known_versions(spark, f"{table}/_index", one, "ticket_id", "second")
+    assert known.count() == 1
+    known.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ (=|IN)", plan) and re.search(r"PushedFilters: \[.*ticket_id", plan)
