@@ -11,10 +11,12 @@ from churnwise.config import DEFAULT_AS_OF, STORE_FIRST_MONTH
 from churnwise.operators import analytics as an
 from churnwise.operators import lifecycle as lc
 from churnwise.operators import model as ml
+from churnwise.operators import periods, timeline
 from churnwise.operators.history import month_starts, point_in_time_summary
 from churnwise.plans.nightly import conform_feeds, nightly_features, summary_from
+from churnwise.session import delivery_id, materialize, warehouse_for
+from churnwise.sources import store
 from churnwise.sources.feeds import load_feeds
-from churnwise.session import materialize
 
 # The backfill scores the first day of every month of the feeds' span.
 BACKFILL_FIRST = dt.date(2024, 2, 1)
@@ -135,3 +137,20 @@ def signup_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Share of each month's new customers who use the product in later months."""
     c = conform_feeds(load_feeds(spark, feeds_dir))
     return lc.signup_cohort_retention(c.dimension, c.sessions, STORE_FIRST_MONTH, LAST_FULL_MONTH)
+
+
+def kpis_for_any_period(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Active customers and typical payments of every run of full months, from one
+    stored summary per month."""
+    c = conform_feeds(load_feeds(spark, feeds_dir))
+    table = f"{warehouse_for(spark, feeds_dir)}/monthly_summaries"
+    stored = store.replace_snapshot(periods.monthly_summaries(c.sessions, c.payments), table, delivery_id(spark, feeds_dir))
+    return periods.period_kpis(spark, stored, STORE_FIRST_MONTH, LAST_FULL_MONTH)
+
+
+def customer_timeline(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store every customer's dated history in order of customer and date."""
+    feeds = load_feeds(spark, feeds_dir)
+    c = conform_feeds(feeds)
+    events = timeline.customer_timeline(c.dimension, c.payments, c.sessions, c.support, feeds.queue)
+    return timeline.store_timeline(events, f"{warehouse_for(spark, feeds_dir)}/customer_timeline", delivery_id(spark, feeds_dir))

@@ -64,6 +64,7 @@ def replace_snapshot(
     table_path: str,
     run_id: str,
     validate: Callable[[DataFrame], None] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as the new current version of a snapshot table.
 
@@ -74,7 +75,7 @@ def replace_snapshot(
     spark = df.sparkSession
     version = f"{run_id}-{uuid.uuid4().hex[:12]}"
     target = f"{table_path}/version={version}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").options(**(options or {})).parquet(target)
     written = spark.read.schema(df.schema).parquet(target)
     if validate is not None:
         validate(written)
