@@ -4,8 +4,10 @@ its layout.
 The branches of all pages of a host are merged into one style tree. A branch
 that looks and reads the same on page after page carries no information, so
 its importance, an entropy over layouts and contents, is near zero, and it is
-cut from each page. So is a single block of text that most pages have there. What its element or class name declares as a menu, an
-advert and the like is cut in any case.
+cut from each page. So is a single block of text that most pages have there. Only
+what most pages of the site have can be boilerplate: a heading that some stories share
+stays. What its element or class name declares as a menu, an advert and the like is
+cut in any case.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from churnwise.session import materialize
 
 #: Elements that never belong to the main text.
-CUT = frozenset("""head title script style noscript template svg math iframe object canvas audio video nav aside footer
+CUT = frozenset("""head title script style noscript template svg iframe object canvas audio video nav aside footer
     header form button select textarea menu dialog""".split())
 #: The same, said by a whole class name or id, and by a role. Names that may
 #: as well belong to content, such as a header or a notice, are left to the style tree.
@@ -40,7 +42,7 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 _LEAVES = frozenset("p li dd dt h1 h2 h3 h4 h5 h6 hr td th tr tbody thead tfoot".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _RAW_END = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "template")}
 
@@ -131,7 +133,8 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, importance: flo
 
     Each block of text is also judged by itself: its importance is 1 if one of
     the pages with its branch has it there, and 0 if all do. What is cut then
-    is named by branch and text.
+    is named by branch and text. Nothing is cut that half of the site's pages or
+    fewer have.
     """
 
     def branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +168,11 @@ def unimportant_branches(pages: DataFrame, least_pages: int = 5, importance: flo
         return counts.groupBy("host", "branch").agg(total.alias("pages"), value.alias(of)).where(F.col("pages") >= least_pages)
 
     both = entropy("content").join(entropy("layout").drop("pages"), ["host", "branch"])
-    low = both.where(content_weight * F.col("content") + (1 - content_weight) * F.col("layout") < importance)
+    # The top of the tree is on every page.
+    both = both.join(both.groupBy("host").agg((F.max("pages") / 2).alias("half")), "host")
+    low = both.where(F.col("pages") > F.col("half")).where(content_weight * F.col("content") + (1 - content_weight) * F.col("layout") < importance)
     on_pages = texts.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    common = on_pages.join(both.select("host", "branch", "pages"), ["host", "branch"]).where(
+    common = on_pages.join(both.select("host", "branch", "pages", "half"), ["host", "branch"]).where(F.col("n") > F.col("half")).where(
         1 - F.log("n") / F.log("pages") < importance)
     low = low.select("host", "branch").unionByName(common.select("host", F.col("text").alias("branch")))
     return low.groupBy("host").agg(F.collect_set("branch").alias("cut"))
