@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions import norm_id
 from churnwise.sources.schemas import CUSTOMER_ATTRIBUTES
+from churnwise.operators.components import connected_components
 from churnwise.session import materialize
 
 APPLIED, MISSING_KEY, KEY_CONFLICT = "applied", "missing_key", "key_conflict"
@@ -64,31 +65,8 @@ def _moves_key() -> Column:
 
 def _linked_components(moves: DataFrame) -> DataFrame:
     """``key, component`` for keys joined by key-changing updates; the
-    component is the smallest key reachable. Iterates to a fixed point, one
-    join per step, checkpointing each step to keep the plan short."""
-    edges = moves.select(F.col("_old").alias("a"), F.col("_new").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = materialize(edges)
-    labels = edges.select(F.col("a").alias("key")).distinct().withColumn("component", F.col("key"))
-    while True:
-        spread = (
-            edges.join(labels.withColumnRenamed("key", "b"), "b")
-            .groupBy(F.col("a").alias("key"))
-            .agg(F.min("component").alias("via"))
-        )
-        updated = materialize(
-            labels.join(spread, "key", "left")
-            .select("key", F.least("component", F.coalesce("via", "component")).alias("component"))
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "before"), "key")
-            .where(F.col("component") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if not changed:
-            return labels
+    component is the smallest key reachable."""
+    return connected_components(moves.select("_old", "_new")).toDF("key", "component")
 
 
 def _window_outcomes(changes: DataFrame, present: DataFrame) -> DataFrame:
