@@ -1,5 +1,6 @@
 """How customers' revenue and use develop: recovery of failed payments,
-monthly revenue movements and retention of sign-up cohorts.
+monthly revenue movements, retention and revenue of sign-up cohorts, and what
+customers do after a retention action.
 
 A customer may hold any share of the payments or sessions, so each report
 first reduces the facts to one row per customer and day or month. What a
@@ -111,6 +112,14 @@ def monthly_revenue_movements(
     )
 
 
+def _cohort_members(dimension: DataFrame) -> DataFrame:
+    return (
+        dimension.where("signup_date IS NOT NULL")
+        .select(norm_id("customer_id").alias("customer_id"), month_of("signup_date").alias("signup_month"))
+        .distinct()
+    )
+
+
 def signup_cohort_retention(
     dimension: DataFrame, sessions: DataFrame, first: dt.date, last: dt.date
 ) -> DataFrame:
@@ -119,11 +128,7 @@ def signup_cohort_retention(
     One row per sign-up month and month from then on, within ``first``..``last``;
     months without any session of the cohort are there with zero.
     """
-    members = (
-        dimension.where("signup_date IS NOT NULL")
-        .select(norm_id("customer_id").alias("customer_id"), month_of("signup_date").alias("signup_month"))
-        .distinct()
-    )
+    members = _cohort_members(dimension)
     in_use = (
         sessions.where(F.col("activity_date").between(F.lit(first), F.last_day(F.lit(last))))
         .select(norm_id("customer_id").alias("customer_id"), month_of("activity_date").alias("active_month"))
@@ -150,3 +155,89 @@ def signup_cohort_retention(
         users.alias("active_customers"),
         (users / F.col("cohort_customers")).alias("active_share"),
     )
+
+
+def revenue_cohorts(
+    dimension: DataFrame, sessions: DataFrame, payments: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """What each month's new customers pay in every later month, beside the
+    share of them who use the product.
+
+    Has the rows of ``signup_cohort_retention``. ``revenue`` sums the cohort's
+    ``SUCCESS`` payments of the month, users or not, and is 0.00 without any;
+    ``revenue_kept`` is its ratio to the cohort's first month listed, NULL if
+    nothing was paid then.
+    """
+    paid = (
+        payments.where(F.col("payment_status") == "SUCCESS")
+        .groupBy(norm_id("customer_id").alias("customer_id"), month_of("transaction_date").alias("active_month"))
+        .agg(F.sum("amount").alias("paid"))
+    )
+    revenue = _cohort_members(dimension).join(paid, "customer_id").groupBy("signup_month", "active_month").agg(
+        F.sum("paid").alias("revenue")
+    )
+    rows = signup_cohort_retention(dimension, sessions, first, last).join(
+        revenue, ["signup_month", "active_month"], "left"
+    )
+    rows = rows.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY_TOTAL))
+    at_first = F.first("revenue").over(Window.partitionBy("signup_month").orderBy("active_month")).cast("double")
+    return rows.select(
+        "signup_month",
+        "active_month",
+        "cohort_customers",
+        "active_share",
+        "revenue",
+        F.try_divide(F.col("revenue").cast("double"), at_first).alias("revenue_kept"),
+    )
+
+
+def action_response(
+    actions: DataFrame, dimension: DataFrame, sessions: DataFrame, payments: DataFrame, last: dt.date, days: int = 30
+) -> DataFrame:
+    """Each action created by the day ``last`` with its customer's sessions and
+    ``SUCCESS`` payments in the ``days`` before and after its own day.
+
+    ``came_back`` tells that only the days after have sessions. Facts are
+    summed per customer and day, and actions look their day up there, so a
+    customer with very many facts or actions never multiplies them. Payments
+    of unknown customers and undated facts do not count.
+    """
+    def day(column: str) -> Column:
+        return F.unix_date(F.to_date(column)).alias("day")
+
+    customer = norm_id("customer_id").alias("customer_id")
+    used = sessions.where("activity_date IS NOT NULL").groupBy(customer, day("activity_date")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    paid = (
+        payments.where((F.col("payment_status") == "SUCCESS") & F.col("transaction_date").isNotNull())
+        .groupBy(customer, day("transaction_date"))
+        .agg(F.sum("amount").alias("paid"))
+    )
+    listed = actions.where(F.to_date("created_at") <= F.lit(last)).select(
+        "intervention_id", customer, "intervention_type", day("created_at")
+    )
+    by_day = (
+        used.unionByName(_known(paid, dimension), allowMissingColumns=True)
+        .unionByName(listed.select("customer_id", "day").distinct(), allowMissingColumns=True)
+        .groupBy("customer_id", "day")
+        .agg(F.sum("sessions").alias("sessions"), F.sum("paid").alias("paid"))
+    )
+    around = Window.partitionBy("customer_id").orderBy("day")
+    spans = {"before": around.rangeBetween(-days, -1), "after": around.rangeBetween(1, days)}
+    totals = by_day.select(
+        "customer_id",
+        "day",
+        *[F.coalesce(F.sum("sessions").over(w), F.lit(0)).alias(f"sessions_{name}") for name, w in spans.items()],
+        *[F.coalesce(F.sum("paid").over(w), F.lit(0)).cast(MONEY_TOTAL).alias(f"paid_{name}") for name, w in spans.items()],
+    )
+    return listed.join(totals, ["customer_id", "day"]).select(
+        "intervention_id",
+        "customer_id",
+        "intervention_type",
+        "sessions_before",
+        "sessions_after",
+        "paid_before",
+        "paid_after",
+        ((F.col("sessions_before") == 0) & (F.col("sessions_after") > 0)).alias("came_back"),
+    )

@@ -11,12 +11,17 @@ multiply customer rows.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import NO_ACTIVITY_DAYS
 from churnwise.functions import exact_mean, norm_id
+from churnwise.operators.quality import assert_in_range
+
+#: The largest value of a ``decimal(10,2)`` column.
+LONGEST_MEAN = Decimal("99999999.99")
 
 
 def activity_rollup(sessions: DataFrame) -> DataFrame:
@@ -37,6 +42,15 @@ def activity_rollup(sessions: DataFrame) -> DataFrame:
     )
 
 
+def check_session_means(sessions: DataFrame) -> None:
+    """Raise when any customer's mean session length, known customer or not, does
+    not fit its column."""
+    means = sessions.where(F.col("customer_id").isNotNull()).groupBy(norm_id("customer_id")).agg(
+        exact_mean("session_duration_minutes").cast("decimal(20,2)").alias("avg_session_duration")
+    )
+    assert_in_range(means, "avg_session_duration", -LONGEST_MEAN, LONGEST_MEAN)
+
+
 def support_rollup(tickets: DataFrame) -> DataFrame:
     """``customer_id, support_ticket_count``: every ticket, any priority or status."""
     return (

@@ -28,6 +28,8 @@ MIGRATION_TO = dt.date(2026, 10, 1)
 LABEL_AS_OF = dt.date(2026, 7, 1)
 # The last month that the feeds cover in full.
 LAST_FULL_MONTH = dt.date(2026, 9, 1)
+# The last day of actions whose following month the feeds cover in full.
+LAST_ACTION_DAY = dt.date(2026, 8, 31)
 
 
 def banded_history(spark: SparkSession, feeds_dir: str, dates: list[dt.date]) -> DataFrame:
@@ -139,6 +141,20 @@ def signup_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return lc.signup_cohort_retention(c.dimension, c.sessions, STORE_FIRST_MONTH, LAST_FULL_MONTH)
 
 
+def revenue_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What each month's new customers pay in every later month, and how many of
+    them stay."""
+    c = conform_feeds(load_feeds(spark, feeds_dir))
+    return lc.revenue_cohorts(c.dimension, c.sessions, c.any_payments, STORE_FIRST_MONTH, LAST_FULL_MONTH)
+
+
+def action_response(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Use and payments in the 30 days before and after each retention action."""
+    feeds = load_feeds(spark, feeds_dir)
+    c = conform_feeds(feeds)
+    return lc.action_response(feeds.queue, c.dimension, c.sessions, c.any_payments, LAST_ACTION_DAY)
+
+
 def kpis_for_any_period(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Active customers and typical payments of every run of full months, from one
     stored summary per month."""

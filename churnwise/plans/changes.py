@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.functions import timestamp_ntz
+from churnwise.functions import norm_id, timestamp_ntz
 
 from churnwise.config import DEFAULT_RUN_TS
+from churnwise.operators import carry
 from churnwise.operators import changes as ch
 from churnwise.operators import conform as cf
 from churnwise.operators.keys import apply_defaults, dimension_defaults
-from churnwise.session import delivery_id, warehouse_for
+from churnwise.plans.nightly import conform_feeds
+from churnwise.session import delivery_id, materialize, warehouse_for
 from churnwise.sources import audit_log, store
 from churnwise.sources.feeds import load_feeds
 
@@ -92,6 +94,29 @@ def customer_change_capture(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return ch.change_capture_report(outcomes)
 
 
+def carry_changes_to_facts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store payments, sessions and tickets under the keys that their customers
+    have after the change feed, without those of deleted customers. Returns each
+    landed customer with its final key and the facts it had at the start.
+
+    The feeds as delivered are the starting point every time, so running it again
+    stores the same rows.
+    """
+    warehouse, run_id = warehouse_for(spark, feeds_dir), f"carried-{delivery_id(spark, feeds_dir)}"
+    feeds = load_feeds(spark, feeds_dir)
+    c = conform_feeds(feeds)
+    dimension = materialize(c.dimension.select(norm_id("customer_id").alias("customer_id")).distinct())
+    moved = materialize(carry.final_keys(dimension, ch.change_outcomes(dimension, feeds.changes)))
+    report = dimension.join(moved.withColumn("_moved", F.lit(True)), "customer_id", "left").select(
+        "customer_id", F.when(F.col("_moved"), F.col("final_customer_id")).otherwise(F.col("customer_id")).alias("final_customer_id"))
+    for name, rows in {"transactions": c.payments, "sessions": c.sessions, "tickets": c.support}.items():
+        rows = materialize(rows)
+        store.replace_snapshot(carry.carry_to_facts(rows, moved), f"{warehouse}/carried/{name}", run_id)
+        counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
+        report = report.join(counts, "customer_id", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
+    return report
+
+
 def apply_column_defaults(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct INSERT changes entering the dimension, with the table
     defaults for the columns they omit (status and load time)."""

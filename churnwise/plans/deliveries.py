@@ -8,6 +8,7 @@ stays. ``load_table`` takes a whole load or none of it.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,18 @@ from churnwise.functions import norm_id
 from churnwise.operators import conform as cf
 from churnwise.operators import quality as qa
 from churnwise.plans.nightly import publish_run, queue_table
-from churnwise.operators.rollups import customer_risk_summary
+from churnwise.operators.rollups import check_session_means, customer_risk_summary
 from churnwise.session import delivery_id, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import Feeds, load_feeds, read_feed
 from churnwise.sources.schemas import FEED_KEYS, INTERVENTIONS, LATER_FEEDS, RAW_FEEDS
 
 STORED_BEFORE = "stored_before"
+_NIGHTS = (
+    "run_date date, customer_id string, features_as_of date, inactivity_days int, avg_monthly_spend decimal(12,2), "
+    "failed_payments int, support_ticket_count int, avg_session_duration decimal(10,2), churn_risk_score decimal(5,2), "
+    "risk_level string"
+)
 
 
 def _store(annotated: DataFrame, warehouse: str, name: str, key: str, load_id: str) -> DataFrame:
@@ -48,6 +54,53 @@ def _store(annotated: DataFrame, warehouse: str, name: str, key: str, load_id: s
     return store.read_appended(spark, table, schema)
 
 
+@dataclass(frozen=True)
+class Stored:
+    """All accepted rows that the deliveries of a warehouse have brought so far."""
+
+    customers: DataFrame
+    payments: DataFrame
+    sessions: DataFrame
+    tickets: DataFrame
+
+
+def store_sessions(activity: DataFrame, warehouse: str, run_id: str) -> DataFrame:
+    """Store delivered sessions; returns all sessions stored so far."""
+    return _store(cf.conform_activity(activity), warehouse, "activity", "activity_id", run_id)
+
+
+def store_delivery(feeds: Feeds, warehouse: str, run_id: str) -> Stored:
+    """Store a delivery of all four feeds; returns everything stored so far."""
+    customers = _store(cf.conform_customers(feeds.customers), warehouse, "customers", "customer_id", run_id)
+    payments = cf.conform_transactions(feeds.transactions, customers)
+    return Stored(
+        customers,
+        _store(payments, warehouse, "transactions", "transaction_id", run_id),
+        store_sessions(feeds.activity, warehouse, run_id),
+        _store(cf.conform_tickets(feeds.tickets), warehouse, "tickets", "ticket_id", run_id),
+    )
+
+
+def _run_id(as_of: dt.date) -> str:
+    return f"{as_of:%Y%m%d}"
+
+
+def _is_complete(spark: SparkSession, warehouse: str, as_of: dt.date) -> bool:
+    return store.is_committed(spark, f"{queue_table(warehouse)}/_batches", f"nightly-{_run_id(as_of)}")
+
+
+def run_stored(
+    stored: Stored, queue: DataFrame | None, warehouse: str, as_of: dt.date, config: RetentionConfig = DEFAULT_CONFIG
+) -> None:
+    """The nightly job over everything stored. It publishes nothing and raises
+    ``QualityCheckFailed`` when a mean session length outgrows its column or a
+    score lies outside its range."""
+    check_session_means(stored.sessions)
+    summary = customer_risk_summary(stored.customers, stored.sessions, stored.tickets, stored.payments, as_of)
+    run_ts = dt.datetime.combine(as_of, DEFAULT_RUN_TS.time())
+    publish_run(summary.sparkSession, summary, queue, warehouse, _run_id(as_of), run_ts, config)
+
+
 def run_delivery(
     spark: SparkSession,
     feeds: Feeds,
@@ -57,17 +110,48 @@ def run_delivery(
 ) -> None:
     """Store the delivery of day ``as_of`` and run the nightly job over
     everything stored. A delivery whose run is complete changes nothing."""
-    run_id = f"{as_of:%Y%m%d}"
-    if store.is_committed(spark, f"{queue_table(warehouse)}/_batches", f"nightly-{run_id}"):
-        return
-    customers = _store(cf.conform_customers(feeds.customers), warehouse, "customers", "customer_id", run_id)
-    payments = cf.conform_transactions(feeds.transactions, customers)
-    payments = _store(payments, warehouse, "transactions", "transaction_id", run_id)
-    sessions = _store(cf.conform_activity(feeds.activity), warehouse, "activity", "activity_id", run_id)
-    tickets = _store(cf.conform_tickets(feeds.tickets), warehouse, "tickets", "ticket_id", run_id)
-    summary = customer_risk_summary(customers, sessions, tickets, payments, as_of)
-    run_ts = dt.datetime.combine(as_of, DEFAULT_RUN_TS.time())
-    publish_run(spark, summary, feeds.queue, warehouse, run_id, run_ts, config)
+    if not _is_complete(spark, warehouse, as_of):
+        run_stored(store_delivery(feeds, warehouse, _run_id(as_of)), feeds.queue, warehouse, as_of, config)
+
+
+def nightly_runs_by_session_delivery(
+    spark: SparkSession, first: Feeds, daily: DataFrame, warehouse: str, first_day: dt.date
+) -> DataFrame:
+    """Run the nightly job on ``first_day`` and again after each day's delivery of
+    sessions (``delivered_on``); returns the feature table as it stood after each
+    run, with the day of the run that wrote it.
+
+    A run that fails a check is logged in ``refused_runs`` and leaves the features
+    of the last good run. Its sessions stay stored and count in later runs. Nights
+    that are over, refused ones included, are not run again.
+    """
+    days = daily.select("delivered_on").distinct().where("delivered_on IS NOT NULL").collect()  # one value a delivery
+    stored, refused = store_delivery(first, warehouse, _run_id(first_day)), f"{warehouse}/refused_runs"
+    table, nights = f"{warehouse}/customer_churn_features", spark.createDataFrame([], _NIGHTS)
+    for day in [first_day, *sorted(row[0] for row in days)]:
+        run_id = _run_id(day)
+        if day != first_day:
+            delivered = daily.where(F.col("delivered_on") == F.lit(day)).drop("delivered_on")
+            stored = replace(stored, sessions=store_sessions(delivered, warehouse, run_id))
+        if not _is_complete(spark, warehouse, day) and not store.is_committed(spark, f"{refused}/_batches", run_id):
+            try:
+                run_stored(stored, first.queue, warehouse, day)
+            except qa.QualityCheckFailed as failed:
+                store.append_once(spark.createDataFrame([(day, str(failed))], "run_date date, reason string"), refused, run_id)
+        version = store.current_version(spark, table, until_run=run_id)
+        if version is not None:
+            features = spark.read.parquet(f"{table}/version={version}").withColumns({
+                "run_date": F.lit(day), "features_as_of": F.to_date(F.lit(version[:8]), "yyyyMMdd")})
+            nights = nights.union(features.select(*[F.col(f.name).cast(f.dataType) for f in nights.schema]))
+    return nights
+
+
+def nightly_run_with_long_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The features after each night of the days that follow the first delivery, on
+    some of which sessions are too long for their column."""
+    warehouse = f"{warehouse_for(spark, feeds_dir)}/daily_sessions/{delivery_id(spark, feeds_dir)}"
+    daily = read_feed(spark, feeds_dir, "daily_customer_activity")
+    return nightly_runs_by_session_delivery(spark, load_feeds(spark, feeds_dir), daily, warehouse, DEFAULT_AS_OF)
 
 
 def multi_delivery_nightly_run(spark: SparkSession, feeds_dir: str) -> DataFrame:

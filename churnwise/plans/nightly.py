@@ -205,18 +205,20 @@ def publish_run(
     run_ts: dt.datetime,
     config: RetentionConfig,
 ) -> NightlyOutputs:
-    """Publish the summary, features and revenue at risk of one run and queue
-    its new actions, the run's last write. ``delivered_queue`` is the delivered
-    queue, if any; standing actions in the warehouse, those of live jobs
-    included, suppress repeats too."""
-    summary = store.replace_snapshot(summary, f"{warehouse}/mv_customer_risk_summary", run_id)
-    features = store.replace_snapshot(
+    """Publish the summary, features, revenue at risk and new actions of one run
+    together, or none of them when a check fails. ``delivered_queue`` is the
+    delivered queue, if any; standing actions in the warehouse, those of live
+    jobs included, suppress repeats too."""
+    staged_summary = store.stage_snapshot(summary, f"{warehouse}/mv_customer_risk_summary", run_id)
+    summary = staged_summary.rows
+    staged_features = store.stage_snapshot(
         scoring.with_feature_ids(scoring.feature_table(summary, run_ts, config)),
         f"{warehouse}/customer_churn_features",
         run_id,
         validate=lambda df: assert_in_range(df, "churn_risk_score", 0, 100),
     )
-    revenue = store.replace_snapshot(
+    features = staged_features.rows
+    revenue = store.stage_snapshot(
         scoring.revenue_at_risk(features),
         f"{warehouse}/revenue_at_risk",
         run_id,
@@ -230,8 +232,11 @@ def publish_run(
     # Materialize before appending: evaluated after the append, the
     # anti-join would see the new rows and come out empty.
     actions = materialize(actions)
-    queue.append(actions, warehouse, batch)
-    return NightlyOutputs(summary, features, revenue, actions)
+    staged = [staged_summary, staged_features, revenue]
+    if not store.is_committed(spark, f"{queue_table(warehouse)}/_batches", batch):
+        staged.append(queue.stage(actions, warehouse, batch))
+    store.publish(spark, warehouse, staged)
+    return NightlyOutputs(summary, features, revenue.rows, actions)
 
 
 # --- runnable jobs over a feeds folder -------------------------------------

@@ -71,6 +71,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "later_transactions": _later(RAW_TRANSACTIONS),
     "later_customer_activity": _later(RAW_ACTIVITY),
     "later_support_tickets": _later(RAW_TICKETS),
+    "daily_customer_activity": _later(RAW_ACTIVITY),
 }
 # Deliveries after the first, told apart by their date.
 LATER_FEEDS = {

@@ -13,6 +13,9 @@ pattern that keeps reruns harmless and readers consistent:
   table's ``_batches`` log; a batch already recorded is skipped, a batch that
   failed part-way is replaced on retry (dynamic partition overwrite), and
   readers only see recorded batches;
+* what one run writes to several tables is published together: one entry in the
+  warehouse's ``_published`` log, written last, names all of its versions and
+  batches, so a run stopped anywhere before it changes nothing for readers;
 * payments are a snapshot split by ``month=`` partition, so a date-range read
   lists only the months it overlaps.
 
@@ -25,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +48,18 @@ _BATCH_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.StringType()), T.StructField("committed_at", T.TimestampNTZType())]
 )
 
+_PUBLISHED_SCHEMA = T.StructType([T.StructField("table", T.StringType()), *_COMMIT_SCHEMA.fields])
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows written to a table but not published: a snapshot's version or a batch."""
+
+    table_path: str
+    run_id: str
+    version: str
+    rows: DataFrame
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -72,6 +88,20 @@ def replace_snapshot(
     to stop the run; the previous version then stays current. Returns the
     written rows, read back (lineage cut at the write).
     """
+    staged = stage_snapshot(df, table_path, run_id, validate, options)
+    commit = df.sparkSession.createDataFrame([(run_id, staged.version, _now())], _COMMIT_SCHEMA)
+    commit.write.mode("append").parquet(f"{table_path}/_commits")
+    return staged.rows
+
+
+def stage_snapshot(
+    df: DataFrame,
+    table_path: str,
+    run_id: str,
+    validate: Callable[[DataFrame], None] | None = None,
+    options: dict[str, str] | None = None,
+) -> Staged:
+    """``replace_snapshot`` up to the point of publishing."""
     spark = df.sparkSession
     version = f"{run_id}-{uuid.uuid4().hex[:12]}"
     target = f"{table_path}/version={version}"
@@ -79,16 +109,36 @@ def replace_snapshot(
     written = spark.read.schema(df.schema).parquet(target)
     if validate is not None:
         validate(written)
-    commit = spark.createDataFrame([(run_id, version, _now())], _COMMIT_SCHEMA)
-    commit.write.mode("append").parquet(f"{table_path}/_commits")
-    return written
+    return Staged(table_path, run_id, version, written)
 
 
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """The last committed version of a snapshot table (one small read)."""
-    commits = try_read(spark, f"{table_path}/_commits", _COMMIT_SCHEMA)
+def publish(spark: SparkSession, warehouse: str, staged: list[Staged]) -> None:
+    """Publish staged tables of one warehouse folder together, by one file."""
+    now = _now()
+    entries = [(s.table_path.rsplit("/", 1)[1], s.run_id, s.version, now) for s in staged]
+    entry = spark.createDataFrame(entries, _PUBLISHED_SCHEMA).coalesce(1)
+    entry.write.mode("append").parquet(f"{warehouse}/_published")
+
+
+def _published(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """What ``publish`` recorded for one table."""
+    warehouse, table = table_path.rsplit("/", 1)
+    log = try_read(spark, f"{warehouse}/_published", _PUBLISHED_SCHEMA)
+    return None if log is None else log.where(F.col("table") == table).drop("table")
+
+
+def _both(first: DataFrame | None, second: DataFrame | None) -> DataFrame | None:
+    return first if second is None else second if first is None else first.unionByName(second)
+
+
+def current_version(spark: SparkSession, table_path: str, until_run: str | None = None) -> str | None:
+    """The last committed version of a snapshot table, or the last one of the runs
+    up to ``until_run`` where run ids sort by time (one small read)."""
+    commits = _both(try_read(spark, f"{table_path}/_commits", _COMMIT_SCHEMA), _published(spark, table_path))
     if commits is None:
         return None
+    if until_run is not None:
+        commits = commits.where(F.col("run_id") <= until_run)
     last = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     return None if last is None else last["version"]
 
@@ -102,7 +152,10 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _committed(spark: SparkSession, log_path: str) -> DataFrame | None:
-    return try_read(spark, log_path, _BATCH_SCHEMA)
+    published = _published(spark, log_path.removesuffix("/_batches"))
+    if published is not None:
+        published = published.select(F.col("version").alias("batch_id"), "committed_at")
+    return _both(try_read(spark, log_path, _BATCH_SCHEMA), published)
 
 
 def is_committed(spark: SparkSession, log_path: str, batch_id: str) -> bool:
@@ -123,16 +176,24 @@ def append_once(
     recorded; returns whether it wrote. A retry after a failed attempt
     replaces the partial batch. ``bloom_filter`` names a column to look rows
     up by."""
-    spark = df.sparkSession
     log = f"{table_path}/_batches"
-    if is_committed(spark, log, batch_id):
+    if is_committed(df.sparkSession, log, batch_id):
         return False
+    stage_batch(df, table_path, batch_id, partition_by, bloom_filter)
+    _commit(df.sparkSession, log, batch_id)
+    return True
+
+
+def stage_batch(
+    df: DataFrame, table_path: str, batch_id: str,
+    partition_by: tuple[str, ...] = (), bloom_filter: str | None = None,
+) -> Staged:
+    """``append_once`` up to the point of recording the batch."""
     writer = df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
     if bloom_filter:
         writer = writer.option(f"parquet.bloom.filter.enabled#{bloom_filter}", "true")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(table_path)
-    _commit(spark, log, batch_id)
-    return True
+    return Staged(table_path, batch_id, batch_id, df)
 
 
 def append_unseen(df: DataFrame, table_path: str, key: str, batch_id: str, ignoring: tuple[str, ...] = ()) -> bool:

@@ -81,6 +81,48 @@ def test_cohorts_have_a_row_for_every_later_month(spark, customers):
     }
 
 
+def test_cohorts_keep_paying_without_using(spark, customers):
+    sessions = spark.createDataFrame([("a", D(2024, 1, 9))], "customer_id string, activity_date date")
+    rows = [
+        payment("t1", "A", D(2024, 1, 2), "10", "SUCCESS"),
+        payment("t2", "a", D(2024, 3, 2), "15", "SUCCESS"),
+        payment("t3", "a", D(2024, 3, 2), "99", "FAILED"),
+        payment("t4", "a", D(2024, 3, 3), None, "SUCCESS"),
+        payment("t5", "b", D(2024, 3, 3), "8", "SUCCESS"),
+        payment("t6", "b", D(2024, 1, 3), "8", "SUCCESS"),  # before sign-up
+        payment("t7", "stranger", D(2024, 1, 3), "8", "SUCCESS"),
+    ]
+    got = lc.revenue_cohorts(customers, sessions, spark.createDataFrame(rows, PAYMENTS), D(2024, 1, 1), D(2024, 3, 1))
+    assert {(r[0].month, r[1].month): (r[2], r[3], int(r[4]), r[5]) for r in got.collect()} == {
+        (1, 1): (1, 1.0, 10, 1.0), (1, 2): (1, 0.0, 0, 0.0), (1, 3): (1, 0.0, 15, 1.5),
+        (2, 2): (1, 0.0, 0, None), (2, 3): (1, 0.0, 8, None),
+    }
+
+
+def test_response_counts_the_days_on_both_sides(spark, customers):
+    at = dt.datetime(2024, 3, 1, 23, 59)
+    actions = [
+        (1, "A", "x", at), (2, "a", None, at + dt.timedelta(days=30)), (3, "b", "x", at), (4, "a", "x", dt.datetime(2024, 9, 1)),
+        (5, "stranger", "x", at),
+    ]
+    days = [D(2024, 1, 30), D(2024, 1, 31), D(2024, 2, 29), D(2024, 3, 1), D(2024, 3, 2), D(2024, 3, 31), D(2024, 4, 1), None]
+    sessions = [("a", day) for day in days] + [("b", D(2024, 3, 2)), ("B", D(2024, 3, 2)), (None, D(2024, 3, 2))]
+    payments = [payment(f"t{n}", "a", day, "1", "SUCCESS") for n, day in enumerate(days)] + [
+        payment("u1", "a", D(2024, 3, 2), "50", "FAILED"), payment("u2", "stranger", D(2024, 3, 2), "50", "SUCCESS"),
+    ]
+    got = lc.action_response(
+        spark.createDataFrame(actions, "intervention_id long, customer_id string, intervention_type string, created_at timestamp_ntz"),
+        customers, spark.createDataFrame(sessions, "customer_id string, activity_date date"),
+        spark.createDataFrame(payments, PAYMENTS), D(2024, 8, 31),
+    )
+    assert {r[0]: (r[1], r[2], r[3], r[4], int(r[5]), int(r[6]), r[7]) for r in got.collect()} == {
+        1: ("a", "x", 2, 2, 2, 2, False),
+        2: ("a", None, 2, 1, 2, 1, False),
+        3: ("b", "x", 0, 2, 0, 0, True),
+        5: ("stranger", "x", 0, 0, 0, 0, False),
+    }
+
+
 def test_each_applied_change_ends_a_version(spark):
     landed = spark.createDataFrame(
         [(c, None, None, None, None, f"{c}-0", None, None, None) for c in ("A", "b")], RAW_CUSTOMERS

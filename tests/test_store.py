@@ -77,3 +77,19 @@ def test_month_calendar(spark):
     assert len(cal) == 48
     assert (cal[0]["label"], cal[-1]["label"]) == ("2024_01", "2027_12")
     assert cal[-1]["month_end"] == dt.date(2028, 1, 1)
+
+
+def test_tables_of_a_run_are_published_together(spark, tmp_path):
+    rows = spark.createDataFrame([(1,)], "n int")
+    snapshot, log = f"{tmp_path}/totals", f"{tmp_path}/actions"
+    store.replace_snapshot(rows, snapshot, "run0")
+    store.append_once(rows, log, "batch0")
+    staged = [store.stage_snapshot(rows.union(rows), snapshot, "run1"), store.stage_batch(rows, log, "batch1")]
+
+    def seen():
+        return store.read_snapshot(spark, snapshot).count(), store.read_appended(spark, log, rows.schema).count()
+
+    assert seen() == (1, 1) and not store.is_committed(spark, f"{log}/_batches", "batch1")
+    store.publish(spark, str(tmp_path), staged)
+    assert seen() == (2, 2) and not store.append_once(rows, log, "batch1")
+    assert store.current_version(spark, snapshot, until_run="run0").startswith("run0-")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from churnwise.plans.deliveries import load_table, run_delivery
+from churnwise.plans.deliveries import load_table, nightly_runs_by_session_delivery, run_delivery
 from churnwise.plans.nightly import queue_table
 from churnwise.sources import store
-from churnwise.sources.feeds import Feeds
+from churnwise.sources.feeds import Feeds, load_feeds
 from churnwise.sources.schemas import (
-    INTERVENTIONS, RAW_ACTIVITY, RAW_CUSTOMERS, RAW_TICKETS, RAW_TRANSACTIONS,
+    FEED_SCHEMAS, INTERVENTIONS, RAW_ACTIVITY, RAW_CUSTOMERS, RAW_TICKETS, RAW_TRANSACTIONS,
 )
+from tests.conftest import data_dir
 
 NOON = dt.datetime(2026, 9, 1, 12)
 
@@ -72,3 +73,19 @@ def test_a_load_with_one_bad_row_is_refused_whole(spark, tmp_path):
     assert load(actions, INTERVENTIONS, "retention_interventions", "actions") == (2, 0, 2)
     actions.append((3, "a", "x", "High", "OPEN", None, NOON))
     assert load(actions, INTERVENTIONS, "retention_interventions", "priority") == (3, 1, 0)
+
+
+def test_a_mean_too_long_for_its_column_stops_the_night(spark, tmp_path):
+    first_day = dt.date(2026, 10, 1)
+    # Made-up sessions; the long ones belong to nobody known.
+    lengths = {1: [200_000_000], 2: [5], 3: [5, 5]}
+    rows = [
+        (f"s{day}-{n}", "stranger", first_day, minutes, 1, None, dt.datetime(2026, 10, 1), first_day + dt.timedelta(days=day))
+        for day, each in lengths.items() for n, minutes in enumerate(each)
+    ]
+    daily = spark.createDataFrame(rows, FEED_SCHEMAS["daily_customer_activity"])
+    first = load_feeds(spark, data_dir("sf0.001"))
+    for _ in range(2):  # the second time, all nights are over
+        got = nightly_runs_by_session_delivery(spark, first, daily, str(tmp_path), first_day)
+        nights = {(r["run_date"].day, r["features_as_of"].day) for r in got.select("run_date", "features_as_of").distinct().collect()}
+        assert nights == {(1, 1), (2, 1), (3, 1), (4, 4)}
