@@ -3,6 +3,11 @@
 Plain counts throw out texts that are too short or repeat themselves. For
 the rest, every line is labelled as content or boilerplate, taking its
 neighbours into account, and a text stays if enough of it is content.
+
+Only whole texts come labelled. A first field takes their labels for all of
+their lines and tells which lines of bad texts look bad themselves. Runs of
+those, put into good texts, show the second field what a menu or a notice
+inside a story looks like.
 """
 
 from __future__ import annotations
@@ -71,18 +76,19 @@ class LineModel:
         return np.array(labels[::-1])
 
 
-def fit_lines(sequences: list[np.ndarray], labels: list[int], steps: int = 150, rate: float = 0.3,
-              penalty: float = 1e-3) -> LineModel | None:
-    """Fit the field by gradient ascent on the likelihood of the labels; each
-    sequence's lines carry its text's label. None unless both labels occur."""
-    if len(set(labels)) < 2:
-        return None
+def fit_lines(sequences: list[np.ndarray], labels: list[np.ndarray], kinds: list[int], steps: int = 150,
+              rate: float = 0.3, penalty: float = 1e-3) -> LineModel:
+    """Fit the field by gradient ascent on the likelihood of the lines' labels.
+    All ``kinds`` of sequences weigh alike, however many there are of each."""
     n, longest, width = len(sequences), max(map(len, sequences)), sequences[0].shape[1] + 1
     x, there = np.zeros((n, longest, width)), np.zeros((n, longest), bool)
     for k, lines in enumerate(sequences):
         x[k, :len(lines), :-1], x[k, :len(lines), -1], there[k, :len(lines)] = lines, 1, True
-    y = np.array(labels)
-    share = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum()) / there.sum(axis=1)
+    y = np.full((n, longest), -1)
+    for k, marks in enumerate(labels):
+        y[k, :len(marks)] = marks
+    of_kind = np.bincount(kinds)
+    share = 1 / (np.count_nonzero(of_kind) * of_kind[kinds] * there.sum(axis=1))
     theta = np.zeros(width + 4)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
@@ -100,18 +106,45 @@ def fit_lines(sequences: list[np.ndarray], labels: list[int], steps: int = 150,
         total = np.logaddexp(forward[:, -1, 0], forward[:, -1, 1])
         content = np.exp(forward[:, :, 1] + backward[:, :, 1] - total[:, None]) * there
         slope = np.zeros_like(theta)
-        slope[:width] = np.einsum("n,nt,ntw->w", share, there * y[:, None] - content, x)
+        slope[:width] = np.einsum("n,nt,ntw->w", share, (y == 1) - content, x)
         both = there[:, 1:]
         for a in (0, 1):
             for b in (0, 1):
                 p = np.exp(forward[:, :-1, a] + moves[a, b] + emit[:, 1:, b] + backward[:, 1:, b] - total[:, None])
-                slope[width + 2 * a + b] = share @ (((y == a) & (a == b))[:, None] * both - p * both).sum(axis=1)
+                slope[width + 2 * a + b] = share @ (((y[:, :-1] == a) & (y[:, 1:] == b)) - p * both).sum(axis=1)
         slope -= penalty * theta
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         theta = theta + rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return LineModel(theta[:width], theta[width:].reshape(2, 2))
 
 
+def fit_texts(sequences: list[np.ndarray], quality: list[int], longest_run: int = 4) -> LineModel | None:
+    """Fit the field on lines of texts of known quality. None unless both good
+    and bad texts are there."""
+    if len(set(quality)) < 2:
+        return None
+    whole = [np.full(len(lines), q) for lines, q in zip(sequences, quality)]
+    first = fit_lines(sequences, whole, quality)
+    # Lines of a bad text that look as good as most lines of good texts count as content from here on.
+    looks = [lines @ first.weights[:-1] for lines in sequences]
+    usual = np.quantile(np.concatenate([gain for gain, q in zip(looks, quality) if q]), 0.25)
+    labels = [np.where(gain >= usual, 1, q) for gain, q in zip(looks, whole)]
+    bad = [lines[marks == 0] for lines, marks in zip(sequences, labels)]
+    bad = [lines for lines in bad if len(lines)]
+    if not bad:
+        return first
+    pick, mixed, marks = np.random.default_rng(0), [], []
+    for lines, q in zip(sequences, quality):
+        if q:
+            donor = bad[pick.integers(len(bad))]
+            start = pick.integers(len(donor))
+            run = donor[start:start + pick.integers(1, longest_run + 1)]
+            at = pick.integers(len(lines) + 1)
+            mixed.append(np.insert(lines, at, run, axis=0))
+            marks.append(np.insert(np.ones(len(lines), int), at, np.zeros(len(run), int)))
+    return fit_lines(sequences + mixed, labels + marks, quality + [2] * len(mixed))
+
+
 def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> LineModel | None:
     """Fit the field on at most ``sample`` labelled documents of each quality,
     chosen by a hash of their id; only their line features reach the driver."""
@@ -135,7 +168,7 @@ def train_lines(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> LineM
         for at in range(0, len(lines), BLOCK):
             sequences.append(lines[at:at + BLOCK])
             marks.append(row.quality)
-    return fit_lines(sequences, marks)
+    return fit_texts(sequences, marks)
 
 
 RESULT = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
