@@ -24,7 +24,7 @@ from churnwise.llm.text import SHAPE, shape
 
 _SYMBOLS, _SPACES = "#*$%&|<>", " \t\n\x0b\x0c\r"
 #: Lines of a training sequence; longer texts are cut into several.
-BLOCK = 64
+BLOCK = 32
 
 
 def repeated_words(words: list[bytes], window: int = 5) -> int:
