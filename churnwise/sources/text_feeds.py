@@ -28,7 +28,10 @@ def parse_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """``raw_text``, the typed columns and ``bad_columns``, the names of those whose
     text doesn't read as their type (all, if the line is no record)."""
     texts = T.StructType([*(T.StructField(f.name, T.StringType()) for f in schema), T.StructField(_BROKEN, T.StringType())])
-    parsed = lines.select(F.col("value").alias("raw_text"), F.from_json("value", texts, {"columnNameOfCorruptRecord": _BROKEN}).alias("r"))
+    record = F.from_json("value", texts, {"columnNameOfCorruptRecord": _BROKEN})
+    # Exploded, a record is read once; as a plain column Spark would read it again
+    # for every column and filter that looks into it.
+    parsed = lines.select(F.col("value").alias("raw_text"), F.explode(F.array(record)).alias("r"))
 
     def typed(field: T.StructField) -> Column:
         return F.col("r")[field.name].try_cast(field.dataType)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from churnwise.sources import store
 from churnwise.sources.schemas import RAW_TRANSACTIONS
-from churnwise.sources.text_feeds import land_text_feed, write_text_feed
+from churnwise.sources.text_feeds import land_text_feed, parse_records, write_text_feed
 
 
 def test_values_survive_and_bad_records_are_set_aside(spark, tmp_path):
@@ -28,3 +28,9 @@ def test_values_survive_and_bad_records_are_set_aside(spark, tmp_path):
     assert {(r.feed, r.row_key, tuple(r.bad_columns), r.raw_text) for r in aside} == {
         ("raw_transactions", "t3", ("transaction_date", "amount"), bad[0]),
         ("raw_transactions", None, tuple(RAW_TRANSACTIONS.names), bad[1])}
+
+
+def test_a_record_is_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([("{}",)], "value string")
+    parse_records(lines, RAW_TRANSACTIONS).where("size(bad_columns) = 0").select(*RAW_TRANSACTIONS.names).explain()
+    assert capsys.readouterr().out.lower().count("from_json") == 1
