@@ -15,7 +15,7 @@ from churnwise.operators import quality as qa
 from churnwise.operators.calendar import month_calendar
 from churnwise.plans.changes import log_landed_customers
 from churnwise.operators.interventions import support_escalations
-from churnwise.plans.nightly import conform_feeds, quarantine, store_accepted, summary_from
+from churnwise.plans.nightly import conform_feeds, land_feed, quarantine, summary_from
 from churnwise.session import delivery_id, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import load_feeds, read_feed
@@ -81,11 +81,7 @@ def conform_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def _conform_fact(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     warehouse = warehouse_for(spark, feeds_dir)
     load_id = delivery_id(spark, feeds_dir)
-    conformed = conform_feeds(load_feeds(spark, feeds_dir))
-    annotated = store.replace_snapshot(getattr(conformed, name), f"{warehouse}/conformed/{name}", load_id)
-    quarantine(annotated, warehouse, name, load_id)
-    store_accepted(name, conformed, cf.accepted_rows(annotated), warehouse, load_id)
-    return annotated
+    return land_feed(name, conform_feeds(load_feeds(spark, feeds_dir)), warehouse, load_id)
 
 
 def conform_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:

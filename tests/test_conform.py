@@ -144,3 +144,11 @@ def test_quarantine_report_counts_each_reason(spark):
     for reason in ("duplicate_key", "unknown_customer", "negative_amount", "date_outside_calendar"):
         expected = annotated.where(f"array_contains(reasons, '{reason}')").count()
         assert report.get(("raw_transactions", reason), 0) == expected
+
+
+def test_versions_move_once(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, 2), ("a", 1, 2), ("a", 2, 1)], "id string, created_at int, n int")
+    marked = cf.mark_versions(rows, "id")
+    marked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((r.n, r._duplicate) for r in marked.collect()) == [(1, True), (2, False)]

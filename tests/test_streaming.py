@@ -193,6 +193,24 @@ def test_a_small_batch_opens_few_index_files(spark, tmp_path, capsys):
         "ticket_id", f"cast(pmod(xxhash64(ticket_id), {facts.INDEX_PARTS}) as int) part")
     known = facts.known_versions(spark, f"{table}/_index", one, "ticket_id", "second")
     assert known.count() == 1
-    known.explain()
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # else long filters are cut off
+    try:
+        known.explain()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", shown)
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ (=|IN)", plan) and re.search(r"PushedFilters: \[.*ticket_id", plan)
+
+
+def test_new_ids_are_stored_without_comparing_them(spark, tmp_path, capsys):
+    rows = _tickets(spark, ("t1", "a", "LOW", 2), ("t2", "b", "LOW", 2), ("t2", "b", "HIGH", 3))
+    cf.conform_tickets(rows, with_version=True).write.parquet(f"{tmp_path}/conformed")
+    annotated = spark.read.parquet(f"{tmp_path}/conformed")
+    changes = []
+    facts.store_conformed(annotated, f"{tmp_path}/facts", "ticket_id", "first", changes.append)
+    changes[0].added.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+    assert sorted((r.ticket_id, r.priority_level) for r in facts.read_facts(spark, f"{tmp_path}/facts", RAW_TICKETS, "ticket_id").collect()) == [
+        ("t1", "LOW"), ("t2", "LOW")]
