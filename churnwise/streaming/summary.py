@@ -36,10 +36,10 @@ FEEDS = {
 }
 # A customer may be delivered after the payment; the summary drops payments whose
 # customer never comes.
-ACCEPT = {
-    "activity": cf.accepted_activity,
-    "tickets": cf.accepted_tickets,
-    "payments": lambda raw: cf.accepted_transactions(raw, None),
+CONFORM = {
+    "activity": lambda raw: cf.conform_activity(raw, with_version=True),
+    "tickets": lambda raw: cf.conform_tickets(raw, with_version=True),
+    "payments": lambda raw: cf.conform_transactions(raw, None, with_version=True),
 }
 
 
@@ -85,18 +85,18 @@ def fold_batch(kind: str, batch: DataFrame, epoch: int, warehouse: str) -> None:
     """One micro-batch: conform, store, and add what changed to the sums."""
     _, key = FEEDS[kind]
     paths, tag = _paths(warehouse, kind), f"{kind}-{epoch}"
-    batch = materialize(batch)
-    accepted = materialize(ACCEPT[kind](batch))
+    annotated = materialize(CONFORM[kind](batch))
 
     def add_up(change: facts.Change) -> None:
         sums = _sums(kind, change.added, 1)
         if not change.withdrawn.isEmpty():
-            stored = store.read_appended(batch.sparkSession, paths["facts"], accepted.schema, exclude_batch=tag)
+            schema = cf.accepted_rows(annotated).schema
+            stored = store.read_appended(batch.sparkSession, paths["facts"], schema, exclude_batch=tag)
             gone = stored.join(change.withdrawn, [key, "created_at"], "left_semi")
             sums = sums.unionByName(_sums(kind, gone, -1))
         store.append_once(sums, paths["state"], tag)
 
-    facts.store_facts(batch, accepted, paths["facts"], key, tag, add_up)
+    facts.store_conformed(annotated, paths["facts"], key, tag, add_up)
 
 
 def _state(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:
