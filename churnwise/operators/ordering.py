@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from churnwise.session import materialize
 
 
+def sliced_by_order(df: DataFrame, order_by: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` written in contiguous slices of an order, numbered by ``_slice``."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(max(n, 1), *order_by).withColumn("_slice", F.spark_partition_id()))
+
+
 def global_position(
     df: DataFrame,
     order_by: list[Column],
@@ -27,11 +33,7 @@ def global_position(
     ``order_by`` must be a total order (end it with a unique key) for the
     numbering to be reproducible.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = materialize(
-        df.repartitionByRange(max(n, 1), *order_by).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = sliced_by_order(df, order_by, partitions)
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
     offsets = sizes.select(
         "_slice",

@@ -64,7 +64,10 @@ def test_timeline_is_complete_and_found_by_customer_and_date(spark, tmp_path, ca
         position[customer] = position.get(customer, 0) + 1
         want.append((customer, position[customer], day, kind, source, detail))
     path = f"{tmp_path}/timeline"
-    found = timeline.store_timeline(timeline.customer_timeline(dimension, *frames, queue), path, "run")
+    history = timeline.customer_timeline(dimension, *frames, queue)
+    history.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(_slice") == 1  # events move once to be numbered
+    found = timeline.store_timeline(history, path, "run")
     assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == want
     mine = timeline.look_up(spark, path, "Machine", days[10], days[20])
     assert [tuple(r) for r in mine.collect()] == [w for w in want if w[0] == "machine" and days[10] <= w[2] <= days[20]]
