@@ -20,8 +20,8 @@ from churnwise.functions import norm_id
 from churnwise.operators import conform as cf
 from churnwise.operators import quality as qa
 from churnwise.plans.nightly import publish_run, queue_table
-from churnwise.operators.rollups import check_session_means, customer_risk_summary
-from churnwise.session import delivery_id, warehouse_for
+from churnwise.operators import rollups
+from churnwise.session import delivery_id, materialize, warehouse_for
 from churnwise.sources import store
 from churnwise.sources.feeds import Feeds, load_feeds, read_feed
 from churnwise.sources.schemas import FEED_KEYS, INTERVENTIONS, LATER_FEEDS, RAW_FEEDS
@@ -34,16 +34,20 @@ _NIGHTS = (
 )
 
 
+#: What is summed up per customer when a delivery is stored.
+_SUMS = {"transactions": rollups.payment_sums, "activity": rollups.session_sums, "tickets": rollups.support_rollup}
+
+
 def _store(annotated: DataFrame, warehouse: str, name: str, key: str, load_id: str) -> DataFrame:
-    """Store a delivery's accepted rows with new ids and quarantine the rest;
-    returns all rows stored so far."""
+    """Store a delivery's accepted rows with new ids and quarantine the rest; returns
+    all customers stored so far or, of facts, the sums per customer of each delivery."""
     spark, table = annotated.sparkSession, f"{warehouse}/stored/{name}"
     annotated = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
     schema = cf.accepted_rows(annotated).schema
     stored = store.read_appended(spark, table, schema, exclude_batch=load_id)
     # Only the delivery's own ids are looked up, so the history is never shuffled.
     delivered = annotated.where("accepted").select(key).distinct()
-    known = stored.join(delivered, key, "left_semi").select(key).distinct().withColumn("_known", F.lit(True))
+    known = materialize(stored.join(delivered, key, "left_semi").select(key).distinct().withColumn("_known", F.lit(True)))
     marked = annotated.join(known, key, "left")
     repeated = F.col("accepted") & F.col("_known").isNotNull()
     reasons = F.when(repeated, F.array(F.lit(STORED_BEFORE))).otherwise(F.col("reasons"))
@@ -51,12 +55,17 @@ def _store(annotated: DataFrame, warehouse: str, name: str, key: str, load_id: s
     marked = marked.select(*annotated.columns)
     store.append_once(cf.rejected_rows(marked), f"{warehouse}/quarantine/{name}", load_id)
     store.append_once(cf.accepted_rows(marked), table, load_id)
-    return store.read_appended(spark, table, schema)
+    if name not in _SUMS:
+        return store.read_appended(spark, table, schema)
+    sums = _SUMS[name](cf.accepted_rows(marked))
+    store.append_once(sums, f"{warehouse}/sums/{name}", load_id)
+    return store.read_appended(spark, f"{warehouse}/sums/{name}", sums.schema)
 
 
 @dataclass(frozen=True)
 class Stored:
-    """All accepted rows that the deliveries of a warehouse have brought so far."""
+    """What the deliveries of a warehouse have brought so far: the accepted customers,
+    and sums per customer and delivery of the accepted facts."""
 
     customers: DataFrame
     payments: DataFrame
@@ -65,7 +74,7 @@ class Stored:
 
 
 def store_sessions(activity: DataFrame, warehouse: str, run_id: str) -> DataFrame:
-    """Store delivered sessions; returns all sessions stored so far."""
+    """Store delivered sessions; returns the sums of all stored so far."""
     return _store(cf.conform_activity(activity), warehouse, "activity", "activity_id", run_id)
 
 
@@ -95,8 +104,10 @@ def run_stored(
     """The nightly job over everything stored. It publishes nothing and raises
     ``QualityCheckFailed`` when a mean session length outgrows its column or a
     score lies outside its range."""
-    check_session_means(stored.sessions)
-    summary = customer_risk_summary(stored.customers, stored.sessions, stored.tickets, stored.payments, as_of)
+    rollups.check_session_means(stored.sessions)
+    summary = rollups.risk_signals(
+        stored.customers, rollups.activity_from_sums(stored.sessions), rollups.support_from_sums(stored.tickets),
+        rollups.payments_from_sums(stored.payments), as_of)
     run_ts = dt.datetime.combine(as_of, DEFAULT_RUN_TS.time())
     publish_run(summary.sparkSession, summary, queue, warehouse, _run_id(as_of), run_ts, config)
 

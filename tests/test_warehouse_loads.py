@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from churnwise.plans.deliveries import load_table, nightly_runs_by_session_delivery, run_delivery
+from churnwise.plans.deliveries import load_table, nightly_runs_by_session_delivery, run_delivery, store_delivery
 from churnwise.plans.nightly import queue_table
 from churnwise.sources import store
 from churnwise.sources.feeds import Feeds, load_feeds
@@ -56,6 +56,13 @@ def test_later_deliveries_add_to_what_is_stored(spark, tmp_path):
     assert sorted((r["customer_id"], r["created_at"].day) for r in queue) == [("a", 1), ("b", 8)]
 
 
+def test_nights_read_one_sum_per_customer_and_delivery(spark, tmp_path):
+    for day, n in (("1", 5), ("2", 7)):
+        payments = [failed(f"{day}-{i}", "a") for i in range(n)]
+        stored = store_delivery(delivery(spark, ["a"], payments), str(tmp_path), day)
+    assert sorted(r.failed_payments for r in stored.payments.collect()) == [5, 7]
+
+
 def test_a_load_with_one_bad_row_is_refused_whole(spark, tmp_path):
     def load(rows, schema, name, case):
         path = f"{tmp_path}/{case}"
