@@ -85,18 +85,18 @@ def fold_batch(kind: str, batch: DataFrame, epoch: int, warehouse: str) -> None:
     """One micro-batch: conform, store, and add what changed to the sums."""
     _, key = FEEDS[kind]
     paths, tag = _paths(warehouse, kind), f"{kind}-{epoch}"
-    annotated = materialize(CONFORM[kind](batch))
+    conformed = CONFORM[kind](batch)
 
     def add_up(change: facts.Change) -> None:
         sums = _sums(kind, change.added, 1)
         if not change.withdrawn.isEmpty():
-            schema = cf.accepted_rows(annotated).schema
+            schema = cf.accepted_rows(conformed).schema
             stored = store.read_appended(batch.sparkSession, paths["facts"], schema, exclude_batch=tag)
             gone = stored.join(change.withdrawn, [key, "created_at"], "left_semi")
             sums = sums.unionByName(_sums(kind, gone, -1))
         store.append_once(sums, paths["state"], tag)
 
-    facts.store_conformed(annotated, paths["facts"], key, tag, add_up)
+    facts.store_conformed(conformed, paths["facts"], key, tag, add_up)
 
 
 def _state(spark: SparkSession, warehouse: str, kind: str) -> DataFrame:

@@ -214,3 +214,18 @@ def test_new_ids_are_stored_without_comparing_them(spark, tmp_path, capsys):
     assert "Join" not in plan and "Exchange" not in plan
     assert sorted((r.ticket_id, r.priority_level) for r in facts.read_facts(spark, f"{tmp_path}/facts", RAW_TICKETS, "ticket_id").collect()) == [
         ("t1", "LOW"), ("t2", "LOW")]
+
+
+def test_a_delivery_lies_in_the_index_with_its_whole_rows(spark, tmp_path, capsys):
+    # Made-up tickets; the second version of t2 is rejected.
+    conformed = cf.conform_tickets(_tickets(spark, ("t1", "a", "LOW", 2), ("t2", "b", "LOW", 2), ("t2", "b", "HIGH", 3)), with_version=True)
+    conformed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    for _ in range(2):  # the second time nothing is written
+        written = facts.store_conformed(conformed, f"{tmp_path}/facts", "ticket_id", "first")
+        assert sorted((r.ticket_id, r.priority_level, r.accepted) for r in written.collect()) == [
+            ("t1", "LOW", True), ("t2", "HIGH", False), ("t2", "LOW", True)]
+    # A later delivery that brings known versions changes nothing.
+    changes = []
+    facts.store_conformed(conformed, f"{tmp_path}/facts", "ticket_id", "second", changes.append)
+    assert changes[0].added.isEmpty() and changes[0].withdrawn.isEmpty() and changes[0].ruled_out.count() == 2
