@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from churnwise.plans.deliveries import load_table, nightly_runs_by_session_delivery, run_delivery, store_delivery
-from churnwise.plans.nightly import queue_table
+from churnwise.plans.nightly import conform_feeds, land_feed, queue_table
 from churnwise.sources import store
 from churnwise.sources.feeds import Feeds, load_feeds
 from churnwise.sources.schemas import (
@@ -96,3 +96,10 @@ def test_a_mean_too_long_for_its_column_stops_the_night(spark, tmp_path):
         got = nightly_runs_by_session_delivery(spark, first, daily, str(tmp_path), first_day)
         nights = {(r["run_date"].day, r["features_as_of"].day) for r in got.select("run_date", "features_as_of").distinct().collect()}
         assert nights == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
+def test_landed_tickets_are_written_once(spark, tmp_path):
+    feeds = delivery(spark, ["a"], [], [("t1", "A"), ("t2", "b")])
+    landed = land_feed("tickets", conform_feeds(feeds), str(tmp_path), "first")
+    assert sorted((r.ticket_id, r.customer_id, r.accepted) for r in landed.collect()) == [("t1", "a", True), ("t2", "b", True)]
+    assert not (tmp_path / "conformed").exists()
