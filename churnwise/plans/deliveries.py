@@ -42,21 +42,23 @@ def _store(annotated: DataFrame, warehouse: str, name: str, key: str, load_id: s
     """Store a delivery's accepted rows with new ids and quarantine the rest; returns
     all customers stored so far or, of facts, the sums per customer of each delivery."""
     spark, table = annotated.sparkSession, f"{warehouse}/stored/{name}"
-    annotated = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
-    schema = cf.accepted_rows(annotated).schema
-    stored = store.read_appended(spark, table, schema, exclude_batch=load_id)
-    # Only the delivery's own ids are looked up, so the history is never shuffled.
-    delivered = annotated.where("accepted").select(key).distinct()
-    known = materialize(stored.join(delivered, key, "left_semi").select(key).distinct().withColumn("_known", F.lit(True)))
-    marked = annotated.join(known, key, "left")
-    repeated = F.col("accepted") & F.col("_known").isNotNull()
-    reasons = F.when(repeated, F.array(F.lit(STORED_BEFORE))).otherwise(F.col("reasons"))
-    marked = marked.withColumns({"reasons": reasons, "accepted": F.col("accepted") & ~repeated})
-    marked = marked.select(*annotated.columns)
+    marked, schema = annotated, annotated.schema
+    if store.has_batches(spark, table, exclude_batch=load_id):
+        annotated = store.replace_snapshot(annotated, f"{warehouse}/conformed/{name}", load_id)
+        stored = cf.accepted_rows(store.read_appended(spark, table, schema, exclude_batch=load_id))
+        # Only the delivery's own ids are looked up, so the history is never shuffled.
+        delivered = annotated.where("accepted").select(key).distinct()
+        known = materialize(stored.join(delivered, key, "left_semi").select(key).distinct().withColumn("_known", F.lit(True)))
+        repeated = F.col("accepted") & F.col("_known").isNotNull()
+        reasons = F.when(repeated, F.array(F.lit(STORED_BEFORE))).otherwise(F.col("reasons"))
+        marked = annotated.join(known, key, "left").withColumns({"reasons": reasons, "accepted": F.col("accepted") & ~repeated})
+        marked = marked.select(*annotated.columns)
+    # Rejected rows are stored too, marked as such, so a delivery is written as soon as it is judged.
+    store.append_once(marked, table, load_id)
+    marked = store.read_batch(spark, table, schema, load_id)
     store.append_once(cf.rejected_rows(marked), f"{warehouse}/quarantine/{name}", load_id)
-    store.append_once(cf.accepted_rows(marked), table, load_id)
     if name not in _SUMS:
-        return store.read_appended(spark, table, schema)
+        return cf.accepted_rows(store.read_appended(spark, table, schema))
     sums = _SUMS[name](cf.accepted_rows(marked))
     store.append_once(sums, f"{warehouse}/sums/{name}", load_id)
     return store.read_appended(spark, f"{warehouse}/sums/{name}", sums.schema)

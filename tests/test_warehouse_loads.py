@@ -103,3 +103,11 @@ def test_landed_tickets_are_written_once(spark, tmp_path):
     landed = land_feed("tickets", conform_feeds(feeds), str(tmp_path), "first")
     assert sorted((r.ticket_id, r.customer_id, r.accepted) for r in landed.collect()) == [("t1", "a", True), ("t2", "b", True)]
     assert not (tmp_path / "conformed").exists()
+
+
+def test_a_first_delivery_is_written_once(spark, tmp_path):
+    feeds = delivery(spark, ["a"], [failed("p1", "A"), failed("p2", "b")], [("t1", "a")])
+    stored = store_delivery(feeds, str(tmp_path), "20261001")
+    assert [r.customer_id for r in stored.customers.collect()] == ["a"]
+    assert [(r.customer_id, r.failed_payments) for r in stored.payments.collect()] == [("a", 1)]
+    assert not (tmp_path / "conformed").exists()
