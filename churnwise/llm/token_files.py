@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from churnwise.llm.tokens import encoder
 
 FILE_SCHEMA = "doc_id long, slice int, slice_start long, n_tokens long, token_ids array<int>"
 
-#: Ids gathered before a batch goes to the writer.
-BATCH_IDS = 1 << 20
+#: Text that is tokenized at once and goes to the writer as one batch; a longer document goes alone.
+GROUP_BYTES = 8 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_column: str = "doc_id",
@@ -40,30 +41,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        slice_id, before, held = TaskContext.get().partitionId(), 0, []
-
-        def batch() -> pa.RecordBatch:
-            ends = np.cumsum([0, *(len(ids) for _, _, ids in held)], dtype="i4")
-            return pa.RecordBatch.from_arrays([
-                pa.array([doc_id for doc_id, _, _ in held], pa.int64()),
-                pa.array([slice_id] * len(held), pa.int32()),
-                pa.array([start for _, start, _ in held], pa.int64()),
-                pa.array(np.diff(ends), pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([x for _, _, x in held]).view("i4"))),
-            ], names=["doc_id", "slice", "slice_start", "n_tokens", "token_ids"])
-
-        size = 0
+        slice_id, before = TaskContext.get().partitionId(), 0
         for rows in batches:
-            for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                ids = encoder(tokenizer).ids(text.as_py(), end_id)
-                held.append((doc_id, before, ids))
-                before += len(ids)
-                size += len(ids)
-                if size >= BATCH_IDS:
-                    yield batch()
-                    held, size = [], 0
-        if held:
-            yield batch()
+            ends = np.cumsum(pc.binary_length(rows.column(1)).fill_null(0).to_numpy(), dtype="i8")
+            at = 0
+            while at < len(ends):
+                after = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + GROUP_BYTES, "right")))
+                texts = rows.column(1).slice(at, after - at).cast(pa.string())
+                ids, starts = encoder(tokenizer).ids_of_all(texts, end_id)
+                yield pa.RecordBatch.from_arrays([
+                    rows.column(0).slice(at, after - at), pa.array(np.full(len(texts), slice_id, "i4")),
+                    pa.array(starts[:-1] + before), pa.array(np.diff(starts)),
+                    pa.ListArray.from_arrays(pa.array(starts.astype("i4")), pa.array(ids.view("i4"))),
+                ], names=["doc_id", "slice", "slice_start", "n_tokens", "token_ids"])
+                before, at = before + int(starts[-1]), after
 
     (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
